@@ -1,0 +1,37 @@
+"""Size checks in front of broadcasts and driver-side lists.
+
+A side is broadcast only after its row count has been measured and found
+under a bound; above the bound the caller's plan falls back to a shuffle
+join, which Spark's adaptive execution may still turn into a broadcast once
+it has seen real sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows hinted for broadcast by the library.
+BROADCAST_MAX_ROWS = 2_000_000
+
+# Largest stopword list held as an in-memory hash set inside expressions.
+MAX_INLINE_WORDS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def small_values(df: DataFrame, column: str, max_rows: int = MAX_INLINE_WORDS) -> list:
+    """Collect the distinct values of one column after checking their number.
+
+    Used for reference lists (stopwords) that are inlined as hash sets;
+    raises rather than pull an unbounded list through the driver.
+    """
+    distinct = df.select(column).distinct()
+    head = distinct.limit(max_rows + 1).collect()
+    if len(head) > max_rows:
+        raise ValueError(f"{column}: more than {max_rows} values; use the join form instead")
+    return [r[0] for r in head]
