@@ -102,7 +102,7 @@ def cosine_from_terms(ta: Column, tb: Column) -> Column:
         f = _flush(acc)
         na = f["sa"] + F.lit(ONE_SIDED_WEIGHT_SQ) * f["oa"]
         nb = f["sb"] + F.lit(ONE_SIDED_WEIGHT_SQ) * f["ob"]
-        return F.when((na > 0) & (nb > 0), f["dot"] / F.sqrt(na * nb)).otherwise(F.lit(0.0))
+        return F.when((na > 0) & (nb > 0), F.try_divide(f["dot"], F.sqrt(na * nb))).otherwise(F.lit(0.0))
 
     cos = F.aggregate(tagged, init, step, finish)
     return F.when((F.size(ta) > 0) & (F.size(tb) > 0), cos).otherwise(F.lit(0.0))
@@ -111,7 +111,7 @@ def cosine_from_terms(ta: Column, tb: Column) -> Column:
 def jaccard_from_sets(ba: Column, bb: Column) -> Column:
     union = F.size(F.array_union(ba, bb))
     inter = F.size(F.array_intersect(ba, bb))
-    return F.when(union == 0, F.lit(1.0)).otherwise(inter / union)
+    return F.when(union == 0, F.lit(1.0)).otherwise(F.try_divide(inter, union))
 
 
 def with_score(df: DataFrame, reference: str, generated: str, prefix: str = "") -> DataFrame:
@@ -137,7 +137,7 @@ def with_score(df: DataFrame, reference: str, generated: str, prefix: str = "")
         & ((F.size(ta) > 0) | (F.size(tb) > 0))
     )
     la, lb = F.length(a), F.length(b)
-    ratio = F.least(la, lb) / F.greatest(la, lb)
+    ratio = F.try_divide(F.least(la, lb), F.greatest(la, lb))
     staged = staged.withColumns({
         f"{tmp}valid": F.coalesce(valid, F.lit(False)),
         f"{tmp}cos": cosine_from_terms(ta, tb),

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from answerscope.functions import payload as pl
 from answerscope.functions.scoring import with_score
 from answerscope.functions.text import is_blank
-from answerscope.functions.timeparts import seconds_between, utc_day, utc_hour
+from answerscope.functions.timeparts import seconds_between, utc_day
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
 from answerscope.operators.ordered_scan import offset_gaps as _offset_gaps
 from answerscope.operators.ordered_scan import prior_max
-from answerscope.operators.sizing import bounded_broadcast
 from answerscope.plans import duckdb_json as dj
 from answerscope.sources import tables
 
@@ -762,30 +761,6 @@ def retry_attempt_distribution(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / total)
 
 
-ERROR_KINDS_HOURLY_SQL = f"""
-WITH e AS (
-  SELECT created_at, coalesce({dj.jint('retries')}, 0) AS retries, coalesce({dj.jstr('error')}, 'Unknown') AS error
-  FROM {dj.records('error_topic')} WHERE is_obj
-)
-SELECT {dj.utc_hour('created_at')} AS hour_start, error, count(*) AS n_errors,
-       count(*) FILTER (WHERE retries >= 5) AS n_dead
-FROM e GROUP BY 1, 2
-"""
-
-REQUESTS_PER_HOUR_SQL = f"""
-WITH r AS (
-  SELECT created_at, is_obj, coalesce({dj.jint('retries')}, 0) AS retries,
-         coalesce({dj.jint('quality_retries')}, 0) AS quality_retries
-  FROM {dj.records('request_topic')}
-)
-SELECT {dj.utc_hour('created_at')} AS hour_start, count(*) AS n_records,
-       count(*) FILTER (WHERE is_obj AND retries = 0 AND quality_retries = 0) AS n_first_tries,
-       count(*) FILTER (WHERE is_obj AND quality_retries <= 0 AND NOT (retries = 0 AND quality_retries = 0)) AS n_retries,
-       count(*) FILTER (WHERE is_obj AND quality_retries > 0) AS n_reasks,
-       count(*) FILTER (WHERE NOT is_obj) AS n_undecodable
-FROM r GROUP BY 1
-"""
-
 TRIAGE_REQUESTS_SQL = f"""
 WITH r AS (SELECT topic_partition, msg_offset, {dj.jid()} AS id, lower({dj.jstr('question')}) AS q
            FROM {dj.records('request_topic')} WHERE is_obj)
