@@ -10,7 +10,6 @@ queries over Kafka or a landing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from answerscope.operators import vocabulary as voc
 from answerscope.plans import duckdb_json as dj

@@ -86,3 +86,9 @@ def replace_keys(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     """Rows of ``updates`` replace rows of ``current`` with the same key."""
     kept = current.join(updates.select(*keys), keys, "left_anti")
     return kept.unionByName(updates.select(*current.columns))
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, p, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))

@@ -376,3 +376,65 @@ def result_table(spark: SparkSession, paths: StreamPaths, snapshot: DataFrame |
     else:
         table = spark.createDataFrame([], RESULT_SCHEMA)
     return table.select("question", "score", "llm_response", "retries", "seq")
+
+
+# ------------------------------------------------------------------ model calls
+
+ERROR_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def decode_request_stream(requests: DataFrame) -> DataFrame:
+    """Typed request rows from a stream of request topic records (object payloads only)."""
+    v = F.col("__v")
+    rows = unique_stream(requests).select(*msg.RECORD_COLUMNS, pl.parse("payload").alias("__v")).where(
+        v.isNotNull())
+    return rows.select(*msg.RECORD_COLUMNS, *[c.alias(n) for n, c in msg.request_fields().items()])
+
+
+def answer_outcomes(requests: DataFrame, client_factory, rules=routing.TRIAGE_RULES,
+                    concurrency: int | None = None) -> DataFrame:
+    """One outcome per request: screened by keyword rules first, then sent to the model.
+
+    Adds ``answer`` and ``error``; exactly one of them is set.
+    """
+    from answerscope.operators.inference import generate_answers
+
+    labelled = requests.withColumn("__label", routing.triage_label(F.col("question"), rules))
+    screened = labelled.where(F.col("__label").isNotNull()).select(
+        *requests.columns, F.lit(None).cast("string").alias("answer"), F.col("__label").alias("error"))
+    asked = generate_answers(labelled.where(F.col("__label").isNull()).drop("__label"), client_factory,
+                             concurrency=concurrency)
+    return screened.unionByName(asked)
+
+
+def to_answer_messages(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("error").isNull()).select(
+        "request_id", "id", "question", "answer", "expected", "retries", "quality_retries")
+
+
+def to_error_messages(outcomes: DataFrame) -> DataFrame:
+    """Failed attempts with the counter raised by one and the failure time."""
+    return outcomes.where(F.col("error").isNotNull()).select(
+        "request_id", "id", "question", "error", (F.col("retries") + 1).alias("retries"), "expected",
+        "quality_retries", F.date_format(F.current_timestamp(), ERROR_TS_FORMAT).alias("ts"))
+
+
+def answer_handler(paths: StreamPaths, client_factory, rules=routing.TRIAGE_RULES,
+                   concurrency: int | None = None) -> Callable[[DataFrame, int], None]:
+    """Call the model once per request and batch, then publish answers and errors."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        out_dir = f"{paths.outcomes}/batch={batch_id:012d}"
+        if not versioned.is_committed(spark, out_dir):
+            answer_outcomes(batch, client_factory, rules, concurrency).write.mode("overwrite").parquet(out_dir)
+        outcomes = spark.read.parquet(out_dir)
+        publish(to_answer_messages(outcomes), paths.answer_topic, batch_id)
+        publish(to_error_messages(outcomes), paths.error_topic, batch_id)
+    return handle
+
+
+def answer_stream(requests: DataFrame, client_factory, paths: StreamPaths, rules=routing.TRIAGE_RULES,
+                  concurrency: int | None = None) -> None:
+    """Answer requests as they arrive; each attempt goes to exactly one of answers or errors."""
+    run_to_end(decode_request_stream(requests), answer_handler(paths, client_factory, rules, concurrency),
+               paths.checkpoint)
