@@ -1,0 +1,60 @@
+"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
+
+Each task keeps at most ``counters`` (word, count) pairs per group. A batch of
+tokens is merged into the running summary by adding its exact counts and,
+when more than ``counters`` words remain, subtracting the ``(counters+1)``-th
+largest count from every counter and dropping those that reach zero. A
+summary of ``n`` tokens undercounts any word by at most ``n / (counters+1)``
+and never overcounts (Agarwal et al., "Mergeable summaries", 2012).
+
+Task summaries are then added up by an ordinary Spark aggregation. Summing
+undercounts of at most ``n_p / (counters+1)`` per task gives an undercount
+of at most ``T / (counters+1)`` for a group of ``T`` tokens, so the error
+bound holds for any number of tasks without a second pruning pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_COUNTERS = 2000
+
+
+def _prune(summary: pd.Series, counters: int) -> pd.Series:
+    """Keep at most ``counters`` entries: subtract the next largest count, drop non-positive."""
+    if len(summary) <= counters:
+        return summary
+    cut = summary.nlargest(counters + 1).iloc[-1]
+    reduced = summary - cut
+    return reduced[reduced > 0]
+
+
+def misra_gries(tokens: DataFrame, group: str, item: str, counters: int = DEFAULT_COUNTERS) -> DataFrame:
+    """Per-task summaries: ``group, item, count`` with at most ``counters`` items per group and task."""
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict[str, pd.Series] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            exact = pdf.groupby([group, item]).size()
+            for g, counts in exact.groupby(level=0):
+                counts = counts.droplevel(0)
+                current = summaries.get(g)
+                merged = counts if current is None else current.add(counts, fill_value=0)
+                summaries[g] = _prune(merged.astype("int64"), counters)
+        for g, s in summaries.items():
+            if len(s):
+                yield pd.DataFrame({group: g, item: s.index.astype(str), "count": s.values.astype("int64")})
+
+    schema = f"{group} string, {item} string, count long"
+    return tokens.select(group, item).mapInPandas(summarize, schema)
+
+
+def approx_counts(tokens: DataFrame, group: str, item: str, counters: int = DEFAULT_COUNTERS) -> DataFrame:
+    """``group, item, approx_count``: merged summaries, each count at most ``T/(counters+1)`` low."""
+    partial = misra_gries(tokens, group, item, counters)
+    return partial.groupBy(group, item).agg(F.sum("count").cast("long").alias("approx_count"))

@@ -326,6 +326,17 @@ def conversation_qa_pairs(spark: SparkSession, root: str) -> DataFrame:
     return j.select((F.col("conv_id") * 100 + F.col("u_turn") + 1).alias("id"), "question", "expected")
 
 
+RESCORE_RESULTS_TABLE_SQL = f"""
+WITH pairs AS (
+  SELECT s.question, q.record_no, s.score AS stored_score, q.best_answer_text AS a, s.llm_response AS b
+  FROM answered_snapshot s JOIN qa_records q ON q.question_text = s.question
+),
+{dj.score_ctes('pairs', ['question', 'record_no'])}
+SELECT p.question, p.record_no, p.stored_score, s.score AS new_score, s.score - p.stored_score AS delta
+FROM pairs p JOIN scored s USING (question, record_no)
+"""
+
+
 def rescore_results_table(spark: SparkSession, root: str) -> DataFrame:
     """Re-score each stored model answer against the expected answer of its listed question."""
     qa = tables.qa_records(spark, root).select("record_no", "question_text", "best_answer_text")

@@ -146,3 +146,22 @@ UNION ALL
 SELECT s.question, s.score, s.llm_response, s.retries, NULL FROM answered_snapshot s
 WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.question = s.question)
 """
+
+
+VALIDATE_ANSWERS_SQL = f"""
+WITH ans AS (
+  SELECT topic_partition, msg_offset, {dj.jstr('request_id')} AS request_id, {dj.jid()} AS id,
+         {dj.jstr('question')} AS question, {dj.jstr('expected')} AS a, {dj.jstr('answer')} AS b,
+         coalesce({dj.jint('quality_retries')}, 0) AS quality_retries
+  FROM {dj.records('answer_topic')} WHERE is_obj
+),
+{dj.score_ctes('ans', ['topic_partition', 'msg_offset'])}
+, routed AS (
+  SELECT a.topic_partition, a.msg_offset, a.request_id, a.id, a.question, s.score, a.quality_retries,
+         CASE WHEN s.score >= 0.5 THEN 'accept' WHEN a.quality_retries < 2 THEN 'reask' ELSE 'dead' END AS route
+  FROM ans a JOIN scored s USING (topic_partition, msg_offset)
+)
+SELECT topic_partition, msg_offset, request_id, id, question, score, route,
+       CAST(CASE WHEN route = 'reask' THEN quality_retries + 1 ELSE quality_retries END AS INTEGER) AS next_quality_retries
+FROM routed
+"""

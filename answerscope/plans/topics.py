@@ -693,6 +693,31 @@ def approx_score_quantiles_daily(spark: SparkSession, root: str, accuracy: int =
     ).select("day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+_ANSWER_PAIRS_SQL_CTE = f"""
+WITH ans AS (
+  SELECT topic_partition, msg_offset, {dj.jid()} AS id, {dj.jstr('expected')} AS a, {dj.jstr('answer')} AS b,
+         coalesce({dj.jint('quality_retries')}, 0) AS quality_retries
+  FROM {dj.records('answer_topic')} WHERE is_obj
+),
+{dj.score_ctes('ans', ['topic_partition', 'msg_offset'])}
+"""
+
+SCORE_ANSWER_TOPIC_SQL = _ANSWER_PAIRS_SQL_CTE + """
+SELECT a.topic_partition, a.msg_offset, a.id, s.cosine, s.jaccard, s.length_ratio, s.score
+FROM ans a JOIN scored s USING (topic_partition, msg_offset)
+"""
+
+QUALITY_GATE_SUMMARY_SQL = _ANSWER_PAIRS_SQL_CTE + """
+, routed AS (
+  SELECT s.score, CASE WHEN s.score >= 0.5 THEN 'accept' WHEN a.quality_retries < 2 THEN 'reask' ELSE 'dead' END AS route
+  FROM ans a JOIN scored s USING (topic_partition, msg_offset)
+)
+SELECT r.route, count(x.score) AS n, avg(x.score) AS mean_score
+FROM (SELECT unnest(['accept', 'reask', 'dead']) AS route) r LEFT JOIN routed x ON x.route = r.route
+GROUP BY r.route
+"""
+
+
 def _scored_answers(spark: SparkSession, root: str) -> DataFrame:
     ans = msg.decode_answers(_topic(spark, root, "answer_topic"))
     return with_score(ans, "expected", "answer")

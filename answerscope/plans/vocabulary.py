@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from answerscope.functions.text import split_ws
 from answerscope.operators import vocabulary as voc
 from answerscope.operators.sizing import bounded_broadcast
+from answerscope.operators.sketches import approx_counts
 from answerscope.sources import tables
 
 # ---------------------------------------------------------------- shared SQL
@@ -427,3 +428,16 @@ def top_words_overlap(spark: SparkSession, root: str) -> DataFrame:
         shared.alias("n_shared"), h_only.alias("n_human_only"), l_only.alias("n_llm_only"),
         F.when(union == 0, F.lit(None).cast("double")).otherwise(shared / union).alias("jaccard"),
     )
+
+
+def approx_top_words(spark: SparkSession, root: str, counters: int = 2000) -> DataFrame:
+    """Top 50 words per corpus from bounded-memory frequent-item summaries.
+
+    Every ``approx_count`` is at most ``T / (counters + 1)`` below the exact
+    count of a corpus of ``T`` tokens (0.05% of ``T`` with the default), and
+    never above it; so any word whose count beats the 50th largest by more
+    than twice that margin is listed.
+    """
+    counts = approx_counts(_corpus_tokens(spark, root), "corpus", "word", counters)
+    return voc.top_k(counts, voc.TOP_K, ["corpus"], value="approx_count").select(
+        "corpus", "word", "approx_count", "rank")

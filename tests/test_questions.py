@@ -110,3 +110,9 @@ def test_validation_writes_clean_and_quarantine(spark, scratch_dir):
     quarantine = spark.read.parquet(f"{scratch_dir}/quarantine")
     assert clean.count() + quarantine.count() == qa.count()
     assert quarantine.where(F.size("reasons") == 0).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_rescore_matches_sql(spark, sf):
+    root = sf_dir(sf)
+    assert_same(plans.rescore_results_table(spark, root), root, plans.RESCORE_RESULTS_TABLE_SQL)

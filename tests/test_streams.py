@@ -18,6 +18,7 @@ CASES = [
     (streams.requests_per_hour, streams.REQUESTS_PER_HOUR_SQL),
     (streams.llm_word_count_stream, streams.LLM_WORD_COUNT_STREAM_SQL),
     (streams.persist_validated_answers, streams.PERSIST_VALIDATED_ANSWERS_SQL),
+    (streams.validate_answers, streams.VALIDATE_ANSWERS_SQL),
 ]
 
 

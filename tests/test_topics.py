@@ -103,3 +103,16 @@ def test_approx_quantiles_within_rank_error(spark):
             positions = [i + 1 for i, s in enumerate(scores) if s == value]
             assert positions and min(abs(p - target) for p in positions) <= tol
         assert got[day].n == n
+
+
+SCORE_CASES = [
+    (plans.score_answer_topic, plans.SCORE_ANSWER_TOPIC_SQL),
+    (plans.quality_gate_summary, plans.QUALITY_GATE_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SCORE_CASES, ids=[c[0].__name__ for c in SCORE_CASES])
+def test_scoring_job_matches_sql(spark, sf, job, sql):
+    root = sf_dir(sf)
+    assert_same(job(spark, root), root, sql)

@@ -72,3 +72,26 @@ def test_rank_all_is_dense_and_ordered(spark):
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
         keys = [(-r["count"], r.word) for r in rows]
         assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("sf,counters", [("sf0.01", 2000), ("odd", 2000), ("sf0.01", 40)])
+def test_approx_top_words_within_stated_error(spark, sf, counters):
+    root = sf_dir(sf)
+    approx = plans.approx_top_words(spark, root, counters=counters).collect()
+    exact_rows = plans.word_counts_by_corpus(spark, root).collect()
+    for corpus in ("human", "llm"):
+        exact = {r.word: r["count"] for r in exact_rows if r.corpus == corpus}
+        total = sum(exact.values())
+        got = [r for r in approx if r.corpus == corpus]
+        bound = total / (counters + 1)
+        assert len(got) <= 50
+        for r in got:
+            assert 0 <= exact[r.word] - r.approx_count <= bound
+        c50 = sorted(exact.values(), reverse=True)[min(49, len(exact) - 1)]
+        listed = {r.word for r in got}
+        for w, c in exact.items():
+            if c > c50 + 2 * bound:
+                assert w in listed
+        ranks = sorted(got, key=lambda r: r["rank"])
+        keys = [(-r.approx_count, r.word) for r in ranks]
+        assert keys == sorted(keys) and [r["rank"] for r in ranks] == list(range(1, len(ranks) + 1))
