@@ -19,6 +19,7 @@ from answerscope.operators import messages as msg
 from answerscope.operators import routing
 from answerscope.operators.inference import ClientFactory, generate_answers
 from answerscope.operators.numbering import number_rows
+from answerscope.operators.questions import require_questions, skip_answered
 from answerscope.plans import questions, topics
 from answerscope.session import new_work_dir
 from answerscope.sources import tables, versioned
@@ -30,10 +31,10 @@ REQUEST_COLUMNS = ["request_id", "id", "question", "expected", "retries", "quali
 def generate_answers_batch(spark: SparkSession, root: str, client_factory: ClientFactory,
                            concurrency: int | None = None) -> DataFrame:
     """Send every unanswered listed question to the model once; keep the reply or the failure."""
-    qa = questions.require_questions(tables.qa_records(spark, root)).select(
+    qa = require_questions(tables.qa_records(spark, root)).select(
         F.col("record_no").alias("id"), F.col("question_text").alias("question"),
         F.col("best_answer_text").alias("expected"))
-    pending = questions.skip_answered(qa, tables.answered_snapshot(spark, root))
+    pending = skip_answered(qa, tables.answered_snapshot(spark, root))
     answered = generate_answers(pending, client_factory, concurrency=concurrency)
     return answered.select("id", "question", "expected", "answer", "error")
 

@@ -8,8 +8,6 @@ export (``spark.sql.adaptive.skewJoin.enabled``).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,27 +16,18 @@ from answerscope.functions.hashing import uniform_index
 from answerscope.functions.scoring import with_score
 from answerscope.functions.text import is_blank, loose_form
 from answerscope.operators.numbering import number_rows
-from answerscope.operators.routing import QUALITY_BUDGET
+from answerscope.operators.questions import (
+    EmptyQuestionList, require_questions, skip_answered, to_requests,
+)
 from answerscope.plans import duckdb_json as dj
 from answerscope.sources import tables
 
 
-class EmptyQuestionList(RuntimeError):
-    """Raised when the export holds no record, so nothing may be published."""
-
-
 def numbered_questions(qa: DataFrame) -> DataFrame:
     """Adds ``id``: the record's 1-based position in ``record_no`` order."""
     return number_rows(qa, [F.col("record_no").asc()], name="id")
 
 
-def require_questions(qa: DataFrame) -> DataFrame:
-    """Stop the run before anything is published when the export is empty."""
-    if qa.limit(1).count() == 0:
-        raise EmptyQuestionList("the question export holds no record")
-    return qa
-
-
 ASSIGN_QUESTION_IDS_SQL = """
 SELECT record_no, row_number() OVER (ORDER BY record_no) AS id, question_text FROM qa_records
 """
@@ -112,24 +101,6 @@ def already_answered_questions(spark: SparkSession, root: str) -> DataFrame:
     return j.select("record_no", "question_text", "stored_score")
 
 
-def skip_answered(questions: DataFrame, results: DataFrame, question_col: str = "question") -> DataFrame:
-    """Questions whose exact text is not stored; a null question is never stored."""
-    stored = results.select(F.col("question").alias("__stored"))
-    return questions.join(stored, questions[question_col] == stored["__stored"], "left_anti")
-
-
-def to_requests(questions: DataFrame, run_id: str | None = None,
-                quality_budget: int = QUALITY_BUDGET) -> DataFrame:
-    """First-try request rows: a run-unique ``request_id`` and zeroed counters."""
-    run_id = run_id or uuid.uuid4().hex
-    return questions.select(
-        F.concat(F.lit(run_id + "-"), F.col("id").cast("string")).alias("request_id"),
-        "id", "question", "expected",
-        F.lit(0).alias("retries"), F.lit(0).alias("quality_retries"),
-        F.lit(quality_budget).alias("max_flink_retries"),
-    )
-
-
 def admit_unanswered_questions(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """First-try requests for every listed question not already stored.
 

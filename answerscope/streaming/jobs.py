@@ -30,6 +30,7 @@ from answerscope.functions.timeparts import utc_hour
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
 from answerscope.operators.numbering import number_rows
+from answerscope.operators.questions import skip_answered, to_requests
 from answerscope.operators.sizing import bounded_broadcast
 from answerscope.sources import versioned
 from answerscope.sources.topic_io import publish
@@ -438,3 +439,25 @@ def answer_stream(requests: DataFrame, client_factory, paths: StreamPaths, rules
     """Answer requests as they arrive; each attempt goes to exactly one of answers or errors."""
     run_to_end(decode_request_stream(requests), answer_handler(paths, client_factory, rules, concurrency),
                paths.checkpoint)
+
+
+# ------------------------------------------------------------------ admission
+
+def admit_handler(paths: StreamPaths, read_results: Callable[[SparkSession], DataFrame],
+                  run_id: str) -> Callable[[DataFrame, int], None]:
+    """Publish first-try requests for the batch's questions not yet stored.
+
+    The result table is read again for every micro-batch, so answers stored
+    while the stream runs stop later copies of their question.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        results = read_results(batch.sparkSession)
+        pending = skip_answered(batch.select("id", "question", "expected"), results)
+        publish(to_requests(pending, f"{run_id}-{batch_id}"), paths.request_topic, batch_id)
+    return handle
+
+
+def admit_stream(questions: DataFrame, read_results: Callable[[SparkSession], DataFrame],
+                 paths: StreamPaths, run_id: str) -> None:
+    """Turn a stream of listed questions (``id, question, expected``) into request messages."""
+    run_to_end(questions, admit_handler(paths, read_results, run_id), paths.checkpoint)

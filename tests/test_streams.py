@@ -138,3 +138,39 @@ def test_word_count_stream_equals_batch_count(spark):
     batch = {r.word: r["count"] for r in voc.word_counts(voc.tokens(answers, stop), []).collect()}
     assert streamed == batch
     assert duck(root).execute("SELECT count(*) FROM answer_topic").fetchall()[0][0] > 0
+
+
+def test_admission_rereads_the_result_table_every_batch(spark, scratch_dir):
+    root = sf_dir("sf0.01")
+    qa = tables.qa_records(spark, root).select(
+        F.col("record_no").alias("id"), F.col("question_text").alias("question"),
+        F.col("best_answer_text").alias("expected"))
+    landing, results_path = f"{scratch_dir}/landing", f"{scratch_dir}/results"
+    paths = jobs.StreamPaths(f"{scratch_dir}/job")
+    schema = qa.schema
+    snapshot = tables.answered_snapshot(spark, root)
+    snapshot.write.parquet(results_path)
+
+    def read_results(s):
+        return s.read.parquet(results_path)
+
+    qa.where("id <= 250").write.parquet(f"{landing}/a")
+    jobs.admit_stream(spark.readStream.schema(schema).parquet(f"{landing}/*"), read_results, paths, "run")
+    # Store the second half's first question before its batch arrives.
+    second = qa.where("id > 250 AND question IS NOT NULL").orderBy("id").first()
+    spark.createDataFrame([(second.question, 1.0, "x", 0)], snapshot.schema).write.mode("append").parquet(
+        results_path)
+    qa.where("id > 250").write.parquet(f"{landing}/b")
+    jobs.admit_stream(spark.readStream.schema(schema).parquet(f"{landing}/*"), read_results, paths, "run")
+    published = read_published(spark, paths.request_topic).select(
+        F.get_json_object("payload", "$.id").cast("long").alias("id"),
+        F.get_json_object("payload", "$.request_id").alias("request_id"),
+        F.get_json_object("payload", "$.question").alias("question"))
+    rows = published.collect()
+    stored = {r.question for r in read_results(spark).collect()}
+    assert second.id not in {r.id for r in rows}
+    assert not any(r.question in stored for r in rows if r.question is not None)
+    assert len({r.request_id for r in rows}) == len(rows)
+    want = qa.join(snapshot, qa["question"] == snapshot["question"], "left_anti").where(
+        F.col("id") != second.id).count()
+    assert len(rows) == want
