@@ -23,19 +23,30 @@ DEFAULT_QUALITY_BUDGET = 2
 
 
 def unique_records(df: DataFrame) -> DataFrame:
-    """One row per ``(topic_partition, msg_offset)``."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per ``(topic_partition, msg_offset)``.
+
+    Copies of a record are equal in every column (the payload is the same),
+    so removing whole-row duplicates keeps exactly one row per key. Unlike a
+    key-only ``dropDuplicates``, which must carry the other columns through a
+    sort-based ``first()`` aggregate, this plans as a hash aggregate with a
+    map-side partial step.
+    """
+    return df.distinct()
 
 
-def decoded(df: DataFrame, fields: dict[str, Column], keep: list[str] | None = None) -> DataFrame:
-    """Rows of JSON-object payloads with ``fields`` computed from the parsed ``v``.
+def decoded(df: DataFrame, fields: dict[str, Column], keep: list[str] | None = None,
+            dedupe: bool = True) -> DataFrame:
+    """Rows of JSON-object payloads with ``fields`` computed from the parsed payload.
 
-    ``fields`` values are built with the name ``v`` bound to the parsed payload:
-    use ``pl.V`` placeholders via :func:`payload_fields`.
+    ``fields`` are expressions over the parsed payload column (see the
+    ``*_fields`` builders). With ``dedupe=False`` copies are kept, so the
+    caller can run further row-wise work first and remove copies once its
+    rows are narrow.
     """
     keep = list(RECORD_COLUMNS if keep is None else keep)
     parsed = df.select(*keep, pl.parse("payload").alias("__v")).where(F.col("__v").isNotNull())
-    return unique_records(parsed.select(*keep, *[c.alias(n) for n, c in fields.items()]))
+    rows = parsed.select(*keep, *[c.alias(n) for n, c in fields.items()])
+    return unique_records(rows) if dedupe else rows
 
 
 def _v() -> Column:
@@ -105,8 +116,8 @@ def decode_errors(df: DataFrame) -> DataFrame:
     return decoded(df, error_fields())
 
 
-def decode_answers(df: DataFrame) -> DataFrame:
-    return decoded(df, answer_fields())
+def decode_answers(df: DataFrame, dedupe: bool = True) -> DataFrame:
+    return decoded(df, answer_fields(), dedupe=dedupe)
 
 
 def decode_validated(df: DataFrame) -> DataFrame:

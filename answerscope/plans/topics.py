@@ -718,20 +718,26 @@ GROUP BY r.route
 """
 
 
-def _scored_answers(spark: SparkSession, root: str) -> DataFrame:
-    ans = msg.decode_answers(_topic(spark, root, "answer_topic"))
-    return with_score(ans, "expected", "answer")
+def _scored_answers(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Distinct answer records with their score components.
+
+    Scoring is row-wise and copies are equal, so rows are scored where they
+    are read and copies are removed afterwards: the shuffle then carries a
+    few numbers per record instead of two texts.
+    """
+    ans = msg.decode_answers(_topic(spark, root, "answer_topic"), dedupe=False)
+    scored = with_score(ans, "expected", "answer")
+    return msg.unique_records(scored.select("topic_partition", "msg_offset", *columns))
 
 
 def score_answer_topic(spark: SparkSession, root: str) -> DataFrame:
     """Cosine, bigram Jaccard, length ratio and score of every model answer."""
-    return _scored_answers(spark, root).select(
-        "topic_partition", "msg_offset", "id", "cosine", "jaccard", "length_ratio", "score")
+    return _scored_answers(spark, root, "id", "cosine", "jaccard", "length_ratio", "score")
 
 
 def quality_gate_summary(spark: SparkSession, root: str) -> DataFrame:
     """How many answers the quality gate accepts, sends back or gives up, and their mean score."""
-    scored = _scored_answers(spark, root).withColumn(
+    scored = _scored_answers(spark, root, "score", "quality_retries").withColumn(
         "route", routing.quality_route(F.col("score"), F.col("quality_retries")))
     agg = scored.groupBy("route").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"))
     routes = spark.createDataFrame([(routing.ACCEPT,), (routing.REASK,), (routing.DEAD,)], "route string")

@@ -23,9 +23,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer input partitions.
+
+    A table stored as one small file is read by one task, which would also
+    run every row-wise step (JSON parsing, scoring) before the first shuffle.
+    Large tables have many files and splits and pass through unchanged;
+    filters and column pruning still reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def qa_records(spark: SparkSession, root: str) -> DataFrame:
