@@ -37,3 +37,22 @@ def to_requests(questions: DataFrame, run_id: str | None = None,
         F.lit(0).alias("retries"), F.lit(0).alias("quality_retries"),
         F.lit(quality_budget).alias("max_flink_retries"),
     )
+
+
+# Placeholders the request producer uses when the export has no question or no
+# best-answer column at all: "PREGUNTA_<id>" and "RESPUESTA_ESPERADA".
+MISSING_QUESTION_PREFIX = "PREGUNTA_"
+MISSING_EXPECTED = "RESPUESTA_ESPERADA"
+
+
+def to_question_list(qa: DataFrame, question_col: str = "question_text",
+                     expected_col: str = "best_answer_text", id_col: str = "id") -> DataFrame:
+    """``id, question, expected`` from a numbered export.
+
+    Only an absent *column* is replaced by its placeholder; an empty or null
+    value in a present column is kept as it is.
+    """
+    question = F.col(question_col) if question_col in qa.columns else F.concat(
+        F.lit(MISSING_QUESTION_PREFIX), F.col(id_col).cast("string"))
+    expected = F.col(expected_col) if expected_col in qa.columns else F.lit(MISSING_EXPECTED)
+    return qa.select(F.col(id_col).alias("id"), question.alias("question"), expected.alias("expected"))

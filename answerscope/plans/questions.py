@@ -17,7 +17,7 @@ from answerscope.functions.scoring import with_score
 from answerscope.functions.text import is_blank, loose_form
 from answerscope.operators.numbering import number_rows
 from answerscope.operators.questions import (
-    EmptyQuestionList, require_questions, skip_answered, to_requests,
+    EmptyQuestionList, require_questions, skip_answered, to_question_list, to_requests,
 )
 from answerscope.plans import duckdb_json as dj
 from answerscope.sources import tables
@@ -48,8 +48,7 @@ FROM qa_records
 def question_list(spark: SparkSession, root: str) -> DataFrame:
     """The list the request producer draws from: id, question and expected answer."""
     qa = tables.qa_records(spark, root).select("record_no", "question_text", "best_answer_text")
-    return numbered_questions(qa).select(
-        "id", F.col("question_text").alias("question"), F.col("best_answer_text").alias("expected"))
+    return to_question_list(numbered_questions(qa))
 
 
 QUESTION_COUNT_SQL = f"""

@@ -116,3 +116,13 @@ def test_validation_writes_clean_and_quarantine(spark, scratch_dir):
 def test_rescore_matches_sql(spark, sf):
     root = sf_dir(sf)
     assert_same(plans.rescore_results_table(spark, root), root, plans.RESCORE_RESULTS_TABLE_SQL)
+
+
+def test_absent_columns_get_placeholders(spark):
+    from answerscope.operators.questions import to_question_list
+    df = spark.createDataFrame([(1, "q", ""), (2, None, None)], "id long, question_text string, best_answer_text string")
+    assert [tuple(r) for r in to_question_list(df).orderBy("id").collect()] == [(1, "q", ""), (2, None, None)]
+    no_question = df.drop("question_text")
+    assert [r.question for r in to_question_list(no_question).orderBy("id").collect()] == ["PREGUNTA_1", "PREGUNTA_2"]
+    no_answer = df.drop("best_answer_text")
+    assert {r.expected for r in to_question_list(no_answer).collect()} == {"RESPUESTA_ESPERADA"}
