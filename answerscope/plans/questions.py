@@ -319,3 +319,32 @@ def rescore_results_table(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") - F.col("stored_score")).alias("delta"),
     )
 
+
+
+QUESTION_TEXT_VARIANTS_SQL = f"""
+WITH q AS (
+  SELECT record_no, question_text, {dj.loose('question_text')} AS loose_form
+  FROM qa_records WHERE question_text IS NOT NULL
+)
+SELECT loose_form, count(DISTINCT question_text) AS n_variants, count(*) AS n_records,
+       list(DISTINCT question_text ORDER BY question_text) AS variants, min(record_no) AS first_record_no
+FROM q GROUP BY loose_form HAVING count(DISTINCT question_text) >= 2
+"""
+
+
+def question_text_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Listed questions that differ only by case or spacing, grouped by their loose form.
+
+    Each group is a question the exact-text skip treats as several
+    questions, so the model is asked once per variant.
+    """
+    qa = tables.qa_records(spark, root).where(F.col("question_text").isNotNull()).select(
+        "record_no", "question_text", loose_form("question_text").alias("loose_form"))
+    per_text = qa.groupBy("loose_form", "question_text").agg(
+        F.count(F.lit(1)).alias("n"), F.min("record_no").alias("first_no"))
+    return per_text.groupBy("loose_form").agg(
+        F.count(F.lit(1)).cast("long").alias("n_variants"),
+        F.sum("n").cast("long").alias("n_records"),
+        F.array_sort(F.collect_list("question_text")).alias("variants"),
+        F.min("first_no").alias("first_record_no"),
+    ).where(F.col("n_variants") >= 2)

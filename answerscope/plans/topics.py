@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from answerscope.functions import payload as pl
 from answerscope.functions.scoring import with_score
 from answerscope.functions.text import is_blank
-from answerscope.functions.timeparts import seconds_between, utc_day
+from answerscope.functions.timeparts import seconds_between, utc_day, utc_hour
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
 from answerscope.operators.ordered_scan import offset_gaps as _offset_gaps
@@ -847,3 +847,29 @@ def results_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("question").isNull(), F.col("old_score")).otherwise(F.col("new_score")).alias("new_score"),
         F.coalesce("n_messages", F.lit(0)).cast("long").alias("n_messages"),
     )
+
+
+ANSWER_ERROR_SHARE_HOURLY_SQL = f"""
+WITH o AS (
+  SELECT created_at, 'answer' AS kind FROM {dj.records('answer_topic')} WHERE is_obj
+  UNION ALL
+  SELECT created_at, 'error' FROM {dj.records('error_topic')} WHERE is_obj
+)
+SELECT {dj.utc_hour('created_at')} AS hour_start,
+       count(*) FILTER (WHERE kind = 'answer') AS n_answers,
+       count(*) FILTER (WHERE kind = 'error') AS n_errors,
+       count(*) FILTER (WHERE kind = 'error') / count(*) AS error_share
+FROM o GROUP BY 1
+"""
+
+
+def answer_error_share_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour: model answers, model errors and the share of attempts that failed."""
+    def kind(name: str, label: str) -> DataFrame:
+        return _fields(spark, root, name).select("created_at").withColumn("kind", F.lit(label))
+    rows = kind("answer_topic", "answer").unionByName(kind("error_topic", "error"))
+    agg = rows.groupBy(utc_hour("created_at").alias("hour_start")).agg(
+        F.count_if(F.col("kind") == "answer").cast("long").alias("n_answers"),
+        F.count_if(F.col("kind") == "error").cast("long").alias("n_errors"),
+    )
+    return agg.withColumn("error_share", F.col("n_errors") / (F.col("n_answers") + F.col("n_errors")))

@@ -126,3 +126,9 @@ def test_absent_columns_get_placeholders(spark):
     assert [r.question for r in to_question_list(no_question).orderBy("id").collect()] == ["PREGUNTA_1", "PREGUNTA_2"]
     no_answer = df.drop("best_answer_text")
     assert {r.expected for r in to_question_list(no_answer).collect()} == {"RESPUESTA_ESPERADA"}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_question_text_variants_match_sql(spark, sf):
+    root = sf_dir(sf)
+    assert_same(plans.question_text_variants(spark, root), root, plans.QUESTION_TEXT_VARIANTS_SQL)

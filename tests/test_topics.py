@@ -116,3 +116,9 @@ SCORE_CASES = [
 def test_scoring_job_matches_sql(spark, sf, job, sql):
     root = sf_dir(sf)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_answer_error_share_hourly_matches_sql(spark, sf):
+    root = sf_dir(sf)
+    assert_same(plans.answer_error_share_hourly(spark, root), root, plans.ANSWER_ERROR_SHARE_HOURLY_SQL)
