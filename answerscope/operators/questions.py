@@ -23,7 +23,7 @@ def require_questions(qa: DataFrame) -> DataFrame:
 
 def skip_answered(questions: DataFrame, results: DataFrame, question_col: str = "question") -> DataFrame:
     """Questions whose exact text is not stored; a null question is never stored."""
-    stored = results.select(F.col("question").alias("__stored"))
+    stored = results.select(F.col("question").alias("__stored")).distinct()
     return questions.join(stored, questions[question_col] == stored["__stored"], "left_anti")
 
 

@@ -268,7 +268,8 @@ WHERE NOT EXISTS (SELECT 1 FROM qa_records q WHERE q.question_text = s.question)
 
 def orphan_results(spark: SparkSession, root: str) -> DataFrame:
     """Stored results whose question no longer appears in the question list."""
-    qa = tables.qa_records(spark, root).where(F.col("question_text").isNotNull()).select("question_text")
+    # Distinct texts first: a question repeated across many records collapses map-side.
+    qa = tables.qa_records(spark, root).where(F.col("question_text").isNotNull()).select("question_text").distinct()
     snap = tables.answered_snapshot(spark, root).select("question", "score", "retries")
     orphans = snap.join(qa, snap["question"] == qa["question_text"], "left_anti")
     loose_keys = qa.select(loose_form("question_text").alias("lf")).distinct().withColumn("hit", F.lit(True))

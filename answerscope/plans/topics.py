@@ -489,7 +489,7 @@ def requests_without_outcome(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("request_id").isNotNull())
         for t in ("error_topic", "answer_topic")
     ]
-    seen = outcomes[0].unionByName(outcomes[1])
+    seen = outcomes[0].unionByName(outcomes[1]).distinct()
     return per_request.join(seen, "request_id", "left_anti").select("request_id", "id", "n_requests", "first_at")
 
 
