@@ -22,8 +22,9 @@ A pair with a null or blank text, or where neither text has a term, scores 0
 in every component.
 
 The term counts per pair come from one sorted pass over the pair's tagged
-terms (``array_sort`` then ``aggregate``): O(n log n) per row, entirely in
-the JVM and without any shuffle, so it also runs inside streaming queries.
+terms (``array_sort`` then ``aggregate``), and the word pairs from one
+regular-expression pass: O(n log n) per row, entirely in the JVM and without
+any shuffle, so the score also runs inside streaming queries.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerscope.functions.text import split_ws, strip_ws
+from answerscope.functions.text import WHITE_SPACE, strip_ws
 
 # Pattern of a scoring term: two or more letters, digits or underscores.
 TERM = "[\\p{L}\\p{N}_]{2,}"
@@ -49,60 +50,79 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
+# Tags appended to the terms of each text before sorting. Terms hold only
+# letters, digits and underscores, so each tag sorts below every term
+# character: all copies of a term end up adjacent, first text before second.
+_TAG_A = "\u0001"
+_TAG_B = "\u0002"
+
+# One match per word boundary (or the text start); the lookahead captures the
+# word pair that starts there, so consecutive pairs overlap as they should.
+_WORD_PAIR = "(?:^| )(?=([^ ]+ [^ ]+))"
+
+
 def bigram_set(text: Column) -> Column:
-    """Distinct adjacent word pairs of a text split on white space."""
-    words = split_ws(text)
-    n = F.size(words)
-    pairs = F.when(n < 2, F.array().cast("array<string>")).otherwise(
-        F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1),
-                   lambda a, b: F.concat(a, F.lit(" "), b))
-    )
-    return F.array_distinct(pairs)
+    """Distinct adjacent word pairs of a stripped text split on white space.
 
+    White-space runs become single spaces, then one regular-expression pass
+    extracts every ``first second`` pair.
+    """
+    normalized = F.regexp_replace(text, f"{WHITE_SPACE}+", " ")
+    return F.array_distinct(F.regexp_extract_all(normalized, F.lit(_WORD_PAIR), 1))
 
-def _flush(acc: Column) -> Column:
-    """Fold the finished run of one term into the sums."""
+
+def _flushed(acc: Column) -> tuple[Column, ...]:
+    """The five sums after folding in the finished run of one term."""
     ca, cb = acc["ca"], acc["cb"]
     both = (ca > 0) & (cb > 0)
-    return F.struct(
-        acc["cur"].alias("cur"), F.lit(0).cast("long").alias("ca"), F.lit(0).cast("long").alias("cb"),
-        (acc["dot"] + F.when(both, ca * cb).otherwise(0)).cast("double").alias("dot"),
-        (acc["sa"] + F.when(both, ca * ca).otherwise(0)).cast("double").alias("sa"),
-        (acc["sb"] + F.when(both, cb * cb).otherwise(0)).cast("double").alias("sb"),
-        (acc["oa"] + F.when(~both, ca * ca).otherwise(0)).cast("double").alias("oa"),
-        (acc["ob"] + F.when(~both, cb * cb).otherwise(0)).cast("double").alias("ob"),
+    return (
+        acc["dot"] + F.when(both, ca * cb).otherwise(0),
+        acc["sa"] + F.when(both, ca * ca).otherwise(0),
+        acc["sb"] + F.when(both, cb * cb).otherwise(0),
+        acc["oa"] + F.when(~both, ca * ca).otherwise(0),
+        acc["ob"] + F.when(~both, cb * cb).otherwise(0),
     )
 
 
 def cosine_from_terms(ta: Column, tb: Column) -> Column:
-    """Pair-fitted TF-IDF cosine from the two term arrays (0 if either is empty)."""
+    """Pair-fitted TF-IDF cosine from the two term arrays (0 if either is empty).
+
+    The side-tagged terms are sorted as plain strings, then one fold walks
+    the runs: a run's counts ``ca, cb`` go into the shared sums when both are
+    positive, into the one-sided sums otherwise.
+    """
     tagged = F.array_sort(F.concat(
-        F.transform(ta, lambda t: F.struct(t.alias("t"), F.lit(0).alias("s"))),
-        F.transform(tb, lambda t: F.struct(t.alias("t"), F.lit(1).alias("s"))),
+        F.transform(ta, lambda t: F.concat(t, F.lit(_TAG_A))),
+        F.transform(tb, lambda t: F.concat(t, F.lit(_TAG_B))),
     ))
     zero = F.lit(0).cast("long")
-    zd = F.lit(0.0).cast("double")
+    zd = F.lit(0.0)
     init = F.struct(
-        F.lit(None).cast("string").alias("cur"), zero.alias("ca"), zero.alias("cb"),
+        F.lit("").alias("cur"), zero.alias("ca"), zero.alias("cb"),
         zd.alias("dot"), zd.alias("sa"), zd.alias("sb"), zd.alias("oa"), zd.alias("ob"),
     )
+    names = ("dot", "sa", "sb", "oa", "ob")
 
     def step(acc, x):
-        same = acc["cur"].eqNullSafe(x["t"])
-        base = F.when(same, acc).otherwise(_flush(acc))
-        return F.struct(
-            x["t"].alias("cur"),
-            (base["ca"] + F.when(x["s"] == 0, 1).otherwise(0)).cast("long").alias("ca"),
-            (base["cb"] + F.when(x["s"] == 1, 1).otherwise(0)).cast("long").alias("cb"),
-            base["dot"].alias("dot"), base["sa"].alias("sa"), base["sb"].alias("sb"),
-            base["oa"].alias("oa"), base["ob"].alias("ob"),
+        term = F.substring(x, 1, F.length(x) - 1)
+        from_a = F.substring(x, -1, 1) == F.lit(_TAG_A)
+        one_a = F.when(from_a, 1).otherwise(0).cast("long")
+        one_b = F.when(from_a, 0).otherwise(1).cast("long")
+        same_run = F.struct(
+            acc["cur"].alias("cur"), (acc["ca"] + one_a).alias("ca"), (acc["cb"] + one_b).alias("cb"),
+            *[acc[n].alias(n) for n in names],
+        )
+        new_run = F.struct(
+            term.alias("cur"), one_a.alias("ca"), one_b.alias("cb"),
+            *[v.cast("double").alias(n) for n, v in zip(names, _flushed(acc))],
         )
+        return F.when(acc["cur"] == term, same_run).otherwise(new_run)
 
     def finish(acc):
-        f = _flush(acc)
-        na = f["sa"] + F.lit(ONE_SIDED_WEIGHT_SQ) * f["oa"]
-        nb = f["sb"] + F.lit(ONE_SIDED_WEIGHT_SQ) * f["ob"]
-        return F.when((na > 0) & (nb > 0), F.try_divide(f["dot"], F.sqrt(na * nb))).otherwise(F.lit(0.0))
+        dot, sa, sb, oa, ob = _flushed(acc)
+        na = sa + F.lit(ONE_SIDED_WEIGHT_SQ) * oa
+        nb = sb + F.lit(ONE_SIDED_WEIGHT_SQ) * ob
+        return F.when((na > 0) & (nb > 0), F.try_divide(dot, F.sqrt(na * nb))).otherwise(F.lit(0.0))
 
     cos = F.aggregate(tagged, init, step, finish)
     return F.when((F.size(ta) > 0) & (F.size(tb) > 0), cos).otherwise(F.lit(0.0))
