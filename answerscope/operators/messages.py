@@ -154,10 +154,15 @@ def reject_reason(v: Column, required: list[str]) -> Column:
 
 
 def rejects(df: DataFrame, topic_name: str) -> DataFrame:
-    """Records of one topic that no stage can use: ``topic, topic_partition, msg_offset, reason, payload``."""
-    v = pl.parse("payload")
-    out = unique_records(df.select("topic_partition", "msg_offset", "payload")).select(
+    """Records of one topic that no stage can use: ``topic, topic_partition, msg_offset, reason, payload``.
+
+    The payload is parsed once per row and classified where it is read;
+    only the (few) rejected rows are shuffled to remove copies, which carry
+    the same payload and so the same reason.
+    """
+    parsed = df.select("topic_partition", "msg_offset", "payload", pl.parse("payload").alias("__v"))
+    classified = parsed.select(
         F.lit(topic_name).alias("topic"), "topic_partition", "msg_offset",
-        reject_reason(v, REQUIRED_KEYS[topic_name]).alias("reason"), "payload",
+        reject_reason(F.col("__v"), REQUIRED_KEYS[topic_name]).alias("reason"), "payload",
     )
-    return out.where(F.col("reason").isNotNull())
+    return unique_records(classified.where(F.col("reason").isNotNull()))
