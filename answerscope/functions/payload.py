@@ -32,10 +32,6 @@ def parse(payload: Column | str) -> Column:
     return F.when(whole & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
-def is_object(v: Column) -> Column:
-    return v.isNotNull()
-
-
 def field(v: Column, key: str) -> Column:
     """The raw VARIANT value of ``key``; SQL null when the key is absent."""
     return F.try_variant_get(v, _path(key), "variant")

@@ -42,8 +42,6 @@ TERM = "[\\p{L}\\p{N}_]{2,}"
 # Weight of a term found in only one of the two texts, squared.
 ONE_SIDED_WEIGHT_SQ = (1.0 + math.log(1.5)) ** 2
 
-SCORE_FIELDS = ("cosine", "jaccard", "length_ratio", "score")
-
 
 def terms(text: Column) -> Column:
     """Scoring terms of a (stripped) text in order; [] for an empty text."""

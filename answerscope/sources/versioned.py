@@ -92,3 +92,8 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     fs, p, jvm = _fs(spark, path)
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)

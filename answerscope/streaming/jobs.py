@@ -91,13 +91,9 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    try:
-        df = reader.parquet(path)
-    except Exception:
-        if schema:
-            return spark.createDataFrame([], schema)
-        raise
-    return df.drop("batch")
+    if schema and not versioned.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return reader.parquet(path).drop("batch")
 
 
 def upsert_sink(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
