@@ -165,3 +165,15 @@ SELECT topic_partition, msg_offset, request_id, id, question, score, route,
        CAST(CASE WHEN route = 'reask' THEN quality_retries + 1 ELSE quality_retries END AS INTEGER) AS next_quality_retries
 FROM routed
 """
+
+
+def answer_requests_with_model(spark: SparkSession, root: str, client_factory) -> DataFrame:
+    """Stream the request topic through the model; every attempt's outcome, written once.
+
+    Each request is screened by the keyword rules first; the rest are sent
+    to the model. Answers and errors are published from the written
+    outcomes, so no request is sent twice within a batch.
+    """
+    paths = _paths(spark, "answer_requests_with_model")
+    jobs.answer_stream(_topic_stream(spark, root, "request_topic"), client_factory, paths)
+    return spark.read.parquet(paths.outcomes).drop("batch")

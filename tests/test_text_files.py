@@ -60,3 +60,12 @@ def test_stopword_file_reader(spark, scratch_dir):
     want = sorted((r.word, r.first_line_no) for r in voc.stopword_set(
         tables.stopword_lines(spark, sf_dir("sf0.01"))).collect())
     assert got == want
+
+
+def test_command_line_runs_a_job(spark, scratch_dir):
+    from answerscope.__main__ import jobs, main
+    names = jobs()
+    assert {"top_words_by_corpus", "request_lifecycle", "persist_validated_answers", "answer_loop"} <= set(names)
+    out = os.path.join(scratch_dir, "cli_out")
+    main(["run", "stopword_set", "--root", sf_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
