@@ -55,7 +55,12 @@ def number_rows(df: DataFrame, order: list[Column], group_cols: list[str] | None
         _PID, *group_cols, "__first",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
-    joined = local.join(bounded_broadcast(offsets), on=[_PID, *group_cols], how="inner")
+    small = bounded_broadcast(offsets.select(
+        F.col(_PID).alias("__o_pid"), *[F.col(c).alias(f"__o_{c}") for c in group_cols], "__first", "__offset"))
+    cond = F.col(_PID) == F.col("__o_pid")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+    joined = local.join(small, cond, "inner")
     return joined.withColumn(
         name, (F.col("__offset") + F.col(_LOCAL) - F.col("__first") + 1).cast("long")
-    ).drop(_PID, _LOCAL, "__first", "__offset")
+    ).drop(_PID, _LOCAL, "__first", "__offset", "__o_pid", *[f"__o_{c}" for c in group_cols])

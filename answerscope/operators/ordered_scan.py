@@ -58,6 +58,11 @@ def prior_max(df: DataFrame, group_cols: list[str], value_col: str, out_col: str
     rows = rows.withColumn("__in_block", F.max(value_col).over(w_in))
     blocks = rows.groupBy(*group_cols, _BLK).agg(F.max(value_col).alias("__blk_max"))
     w_prev = Window.partitionBy(*group_cols).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select(*group_cols, _BLK, F.max("__blk_max").over(w_prev).alias("__before"))
-    joined = rows.join(bounded_broadcast(carry), on=[*group_cols, _BLK], how="left")
-    return joined.withColumn(out_col, F.greatest("__in_block", "__before")).drop(_BLK, "__in_block", "__before")
+    carry = blocks.select(*[F.col(c).alias(f"__c_{c}") for c in group_cols], F.col(_BLK).alias("__c_blk"),
+                          F.max("__blk_max").over(w_prev).alias("__before"))
+    cond = F.col(_BLK) == F.col("__c_blk")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__c_{c}"))
+    joined = rows.join(bounded_broadcast(carry), cond, "left")
+    return joined.withColumn(out_col, F.greatest("__in_block", "__before")).drop(
+        _BLK, "__in_block", "__before", "__c_blk", *[f"__c_{c}" for c in group_cols])
