@@ -64,3 +64,40 @@ def number_rows(df: DataFrame, order: list[Column], group_cols: list[str] | None
     return joined.withColumn(
         name, (F.col("__offset") + F.col(_LOCAL) - F.col("__first") + 1).cast("long")
     ).drop(_PID, _LOCAL, "__first", "__offset", "__o_pid", *[f"__o_{c}" for c in group_cols])
+
+
+def number_by_numeric_key(df: DataFrame, key: str, name: str = "row_no",
+                          num_buckets: int | None = None, relative_error: float = 0.001) -> DataFrame:
+    """Add ``name`` = 1..N in ascending order of a unique numeric ``key``.
+
+    Bucket boundaries come from ``approxQuantile`` over the key (one narrow
+    pass; at most ``num_buckets`` numbers reach the driver), and Spark's
+    ``Bucketizer`` assigns every row its bucket by binary search. The bucket
+    is a monotone function of the key, so rows are numbered within their
+    bucket and shifted by the sizes of the buckets before it. Unlike
+    :func:`number_rows` nothing is checkpointed: every pass recomputes the
+    same buckets from the data.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    spark = df.sparkSession
+    if num_buckets is None:
+        num_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / num_buckets for i in range(1, num_buckets)]
+    cuts = sorted(set(df.approxQuantile(key, probs, relative_error))) if probs else []
+    if cuts:
+        splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
+        keyed = df.withColumn("__key_d", F.col(key).cast("double"))
+        bucketed = Bucketizer(splits=splits, inputCol="__key_d", outputCol="__bucket").transform(keyed)
+        bucketed = bucketed.drop("__key_d")
+    else:
+        bucketed = df.withColumn("__bucket", F.lit(0.0))
+    sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("__bucket").alias("__o_bucket"),
+                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    within = Window.partitionBy("__bucket").orderBy(F.col(key).asc())
+    numbered = bucketed.withColumn("__rn", F.row_number().over(within))
+    joined = numbered.join(bounded_broadcast(offsets), F.col("__bucket") == F.col("__o_bucket"))
+    return joined.withColumn(name, (F.col("__offset") + F.col("__rn")).cast("long")).drop(
+        "__bucket", "__o_bucket", "__offset", "__rn")

@@ -15,7 +15,7 @@ from answerscope.functions import payload as pl
 from answerscope.functions.hashing import uniform_index
 from answerscope.functions.scoring import with_score
 from answerscope.functions.text import is_blank, loose_form
-from answerscope.operators.numbering import number_rows
+from answerscope.operators.numbering import number_by_numeric_key
 from answerscope.operators.questions import (
     EmptyQuestionList, require_questions, skip_answered, to_question_list, to_requests,
 )
@@ -24,8 +24,8 @@ from answerscope.sources import tables
 
 
 def numbered_questions(qa: DataFrame) -> DataFrame:
-    """Adds ``id``: the record's 1-based position in ``record_no`` order."""
-    return number_rows(qa, [F.col("record_no").asc()], name="id")
+    """Adds ``id``: the record's 1-based position in ``record_no`` order (record_no is unique)."""
+    return number_by_numeric_key(qa, "record_no", name="id")
 
 
 ASSIGN_QUESTION_IDS_SQL = """

@@ -86,3 +86,13 @@ def test_null_group_keys_keep_their_rows(spark):
     scans = spark.createDataFrame([(None, 1, 5), (None, 2, 9), (None, 3, 1)], "p int, msg_offset long, ts long")
     got = sorted((r.msg_offset, r.prior_max) for r in prior_max(scans, ["p"], "ts", block_size=1).collect())
     assert got == [(1, None), (2, 5), (3, 9)]
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 50])
+def test_number_by_numeric_key(spark, buckets):
+    from answerscope.operators.numbering import number_by_numeric_key
+    rnd = random.Random(buckets)
+    keys = rnd.sample(range(-10_000, 10**12), 700)
+    df = spark.createDataFrame([(k, f"v{k}") for k in keys], "k long, v string").repartition(9)
+    out = number_by_numeric_key(df, "k", name="n", num_buckets=buckets).collect()
+    assert sorted((r.n, r.k) for r in out) == list(enumerate(sorted(keys), start=1))
