@@ -27,7 +27,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 def small_values(df: DataFrame, column: str, max_rows: int = MAX_INLINE_WORDS) -> list:
     """Collect the distinct values of one column after checking their number.
 
-    Used for reference lists (stopwords) that are inlined as hash sets;
+    Used for small word lists (stopwords) that are inlined as hash sets;
     raises rather than pull an unbounded list through the driver.
     """
     distinct = df.select(column).distinct()

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments for topic payloads, used by the reference statements.
+"""DuckDB SQL fragments for topic payloads, used by the DuckDB statements that test the jobs.
 
 They restate the typing rules of ``answerscope.functions.payload`` in DuckDB:
 an integer is a JSON number without fraction, ids also accept a string of

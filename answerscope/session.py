@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on; applied only where the session leaves them unset.
 DEFAULT_CONF = {
+    # The web UI is off unless a caller asks for it in ``conf``.
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

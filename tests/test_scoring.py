@@ -51,6 +51,7 @@ def brute_score(ref, gen):
     return (cos, jac, ratio, (cos + jac + ratio) / 3)
 
 
+# Made-up answer pairs with their expected components, worked out by hand.
 EXAMPLES = [
     ("the cat sat", "the cat sat", (1, 1, 1, 1)),
     ("the cat sat", "the cat ran", (0.503103, 0.333333, 1, 0.612145)),

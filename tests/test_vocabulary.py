@@ -32,6 +32,7 @@ def test_job_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+# Short made-up texts with the tokenizer's edge cases.
 TOKEN_CASES = [
     ("The cat, the CAT!", ["cat", "cat"]),
     ("don't stop-me", ["dont", "stopme"]),
