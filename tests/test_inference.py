@@ -74,3 +74,26 @@ def test_a_model_that_always_fails_gets_five_attempts(spark, scratch_dir):
     assert (attempts, errors, dead) == (5, 5, 1)
     last = spark.read.parquet(f"{rounds[-1]}/dead_errors").first()
     assert last.retries == 5 and last.error == CONNECTION_FAILED
+
+
+def test_answer_stream_calls_the_model_once_per_request(spark, scratch_dir):
+    from answerscope.sources import tables
+    from answerscope.sources.topic_io import file_stream, read_published
+
+    root = sf_dir("sf0.01")
+    paths = jobs.StreamPaths(f"{scratch_dir}/job")
+    jobs.answer_stream(file_stream(spark, tables.table_path(root, "request_topic")), padded_echo_factory(), paths)
+    outcomes = spark.read.parquet(paths.outcomes)
+    keys = outcomes.select("topic_partition", "msg_offset")
+    assert keys.count() == keys.distinct().count()
+    requests = spark.read.parquet(tables.table_path(root, "request_topic"))
+    decoded = requests.select("topic_partition", "msg_offset").distinct()
+    assert keys.count() <= decoded.count()
+    n_answers = outcomes.where("error IS NULL").count()
+    n_errors = outcomes.where("error IS NOT NULL").count()
+    assert read_published(spark, paths.answer_topic).count() == n_answers
+    assert read_published(spark, paths.error_topic).count() == n_errors
+    # Replaying batch 0 reuses its written outcomes: a model that always fails changes nothing.
+    batch = spark.read.parquet(paths.outcomes).drop("answer", "error", "batch")
+    jobs.answer_handler(paths, always_down_factory())(batch, 0)
+    assert spark.read.parquet(paths.outcomes).where("error IS NULL").count() == n_answers
