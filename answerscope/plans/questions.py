@@ -78,7 +78,7 @@ def sample_questions(spark: SparkSession, root: str, n: int = 1000, seed: int =
     """
     qa = tables.qa_records(spark, root).select("record_no", "question_text", "best_answer_text")
     listed = numbered_questions(qa)
-    total = listed.select(F.count(F.lit(1))).scalar()
+    total = qa.select(F.count(F.lit(1))).scalar()
     draws = spark.range(n).select(F.col("id").alias("draw"))
     draws = draws.select("draw", uniform_index(seed, total, F.col("draw")).alias("id"))
     picked = listed.join(F.broadcast(draws) if n <= 2_000_000 else draws, "id")
@@ -151,25 +151,34 @@ SELECT (SELECT count(*) FROM listed) AS n_listed,
 
 
 def results_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """How much of the question list the result table answers, exactly and loosely."""
+    """How much of the question list the result table answers, exactly and loosely.
+
+    Each distinct listed question is flagged once (exact match with its
+    stored score, loose match), then a single aggregate counts the flags.
+    """
     listed = (
         tables.qa_records(spark, root).where(F.col("question_text").isNotNull())
         .select(F.col("question_text").alias("q")).distinct()
         .withColumn("lf", loose_form("q"))
     )
     snap = tables.answered_snapshot(spark, root).select("question", "score")
-    exact = listed.join(snap, listed["q"] == snap["question"], "inner")
-    loose_keys = snap.select(loose_form("question").alias("lf")).distinct()
-    loose = listed.join(loose_keys, "lf", "left_semi")
-    n_listed = listed.select(F.count(F.lit(1))).scalar()
-    n_exact = exact.select(F.count(F.lit(1))).scalar()
-    n_loose = loose.select(F.count(F.lit(1))).scalar()
-    mean_exact = exact.select(F.avg("score")).scalar()
-    return spark.range(1).select(
-        n_listed.cast("long").alias("n_listed"), n_exact.cast("long").alias("n_exact"),
-        n_loose.cast("long").alias("n_loose"),
-        F.when(n_listed == 0, F.lit(None).cast("double")).otherwise(n_exact / n_listed).alias("share_exact"),
-        mean_exact.alias("mean_score_exact"),
+    loose_keys = snap.select(loose_form("question").alias("lf")).distinct().withColumn("loose_hit", F.lit(True))
+    flagged = (
+        listed.join(snap, listed["q"] == snap["question"], "left")
+        .join(loose_keys, "lf", "left")
+    )
+    exact = F.col("question").isNotNull()
+    agg = flagged.agg(
+        F.count(F.lit(1)).cast("long").alias("n_listed"),
+        F.count_if(exact).cast("long").alias("n_exact"),
+        F.count_if(F.coalesce(F.col("loose_hit"), F.lit(False))).cast("long").alias("n_loose"),
+        F.avg(F.when(exact, F.col("score"))).alias("mean_score_exact"),
+    )
+    return agg.select(
+        "n_listed", "n_exact", "n_loose",
+        F.when(F.col("n_listed") == 0, F.lit(None).cast("double"))
+        .otherwise(F.col("n_exact") / F.col("n_listed")).alias("share_exact"),
+        "mean_score_exact",
     )
 
 

@@ -21,6 +21,8 @@ from answerscope.operators import messages as msg
 from answerscope.operators import routing
 from answerscope.operators.ordered_scan import offset_gaps as _offset_gaps
 from answerscope.operators.ordered_scan import prior_max
+from answerscope.operators.reuse import materialize
+from answerscope.operators.vocabulary import top_k
 from answerscope.plans import duckdb_json as dj
 from answerscope.sources import tables
 
@@ -188,28 +190,27 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for t in TOPICS:
         df = _topic(spark, root, t)
-        per_record = df.groupBy("topic_partition", "msg_offset").agg(
+        parts.append(df.groupBy("topic_partition", "msg_offset").agg(
             F.count(F.lit(1)).alias("rows"),
             F.first(F.sha2("payload", 256)).alias("digest"),
             F.first(F.length("payload")).alias("size"),
-        )
-        rec = per_record.agg(
-            F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_records"),
-            F.count_if(F.col("rows") > 1).alias("n_redelivered"),
-        )
-        per_payload = per_record.groupBy("digest", "size").agg(F.count(F.lit(1)).alias("pairs"))
-        resent = per_payload.agg(
-            F.count_if(F.col("pairs") >= 2).alias("n_resent_payloads"),
-            F.sum(F.when(F.col("pairs") >= 2, F.col("pairs")).otherwise(0)).alias("n_resent_records"),
-        )
-        parts.append(rec.select(
-            F.lit(t).alias("topic"),
-            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-            F.col("n_records").cast("long"), F.col("n_redelivered").cast("long"),
-            resent.select(F.col("n_resent_payloads").cast("long")).scalar().alias("n_resent_payloads"),
-            resent.select(F.coalesce("n_resent_records", F.lit(0)).cast("long")).scalar().alias("n_resent_records"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+        ).withColumn("topic", F.lit(t)))
+    # One narrow row per record, computed once; both summaries read it.
+    per_record = materialize(reduce(DataFrame.unionByName, parts))
+    rec = per_record.groupBy("topic").agg(
+        F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("rows") > 1).alias("n_redelivered"),
+    )
+    per_payload = per_record.groupBy("topic", "digest", "size").agg(F.count(F.lit(1)).alias("pairs"))
+    resent = per_payload.groupBy("topic").agg(
+        F.count_if(F.col("pairs") >= 2).alias("n_resent_payloads"),
+        F.sum(F.when(F.col("pairs") >= 2, F.col("pairs")).otherwise(0)).alias("n_resent_records"),
+    )
+    names = spark.createDataFrame([(t,) for t in TOPICS], "topic string")
+    out = F.broadcast(names).join(rec, "topic", "left").join(resent, "topic", "left")
+    return out.select(
+        "topic", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in (
+            "n_rows", "n_records", "n_redelivered", "n_resent_payloads", "n_resent_records")])
 
 
 def _offset_gaps_sql(topic: str) -> str:
@@ -591,22 +592,23 @@ def question_skew_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for t in TOPICS:
         per_id = _id_rows(spark, root, t).groupBy("id").agg(F.count(F.lit(1)).alias("c"))
-        top10 = per_id.orderBy(F.col("c").desc(), F.col("id").asc()).limit(10)
-        totals = per_id.agg(F.sum("c").alias("n_records"), F.count(F.lit(1)).alias("n_ids"))
-        head = top10.agg(
-            F.max_by("id", F.struct(F.col("c"), -F.col("id"))).alias("top_id"),
-            F.max("c").alias("top_c"), F.sum("c").alias("top10_c"),
-        )
-        n = totals.select("n_records").scalar()
-        parts.append(head.select(
-            F.lit(t).alias("topic"),
-            n.cast("long").alias("n_records"),
-            totals.select("n_ids").scalar().cast("long").alias("n_ids"),
-            "top_id",
-            (F.col("top_c") / n).alias("top_share"),
-            (F.col("top10_c") / n).alias("top10_share"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(per_id.withColumn("topic", F.lit(t)))
+    # One row per topic and id, computed once; totals and the top ten both read it.
+    per_id = materialize(reduce(DataFrame.unionByName, parts))
+    totals = per_id.groupBy("topic").agg(F.sum("c").alias("n_records"), F.count(F.lit(1)).alias("n_ids"))
+    top10 = top_k(per_id, 10, ["topic"], value="c", key="id")
+    head = top10.groupBy("topic").agg(
+        F.max_by("id", F.struct(F.col("c"), -F.col("id"))).alias("top_id"),
+        F.max("c").alias("top_c"), F.sum("c").alias("top10_c"),
+    )
+    names = spark.createDataFrame([(t,) for t in TOPICS], "topic string")
+    out = F.broadcast(names).join(totals, "topic", "left").join(head, "topic", "left")
+    n = F.col("n_records")
+    return out.select(
+        "topic", F.coalesce(n, F.lit(0)).cast("long").alias("n_records"),
+        F.coalesce(F.col("n_ids"), F.lit(0)).cast("long").alias("n_ids"), "top_id",
+        (F.col("top_c") / n).alias("top_share"), (F.col("top10_c") / n).alias("top10_share"),
+    )
 
 
 # ------------------------------------------------------------------ validation scores
@@ -646,10 +648,11 @@ def score_histogram(spark: SparkSession, root: str) -> DataFrame:
     used = _used_validated(spark, root, "score").where(F.col("score").between(0.0, 1.0))
     bucket = F.least(F.floor(F.col("score") * 10), F.lit(9)).cast("int")
     counts = used.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     buckets = spark.range(10).select(F.col("id").cast("int").alias("bucket"))
     out = buckets.join(F.broadcast(counts), "bucket", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    # Ten rows: the total is a window over them, not a second pass over the topic.
+    total = F.sum(n).over(Window.partitionBy())
     return out.select(
         "bucket", (F.col("bucket") / 10.0).alias("lower_bound"), n.alias("n"),
         F.when(total == 0, F.lit(0.0)).otherwise(n / total).alias("share"),
@@ -788,8 +791,8 @@ def retry_attempt_distribution(spark: SparkSession, root: str) -> DataFrame:
     err = msg.decode_errors(_topic(spark, root, "error_topic")).withColumn(
         "delay_class", routing.delay_class(F.col("error")))
     counts = err.groupBy("retries", "delay_class").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    total = counts.select(F.sum("n")).scalar()
-    return counts.withColumn("share", F.col("n") / total)
+    # One row per retry count and delay class: a window over them gives the total.
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
 
 TRIAGE_REQUESTS_SQL = f"""
@@ -873,3 +876,4 @@ def answer_error_share_hourly(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("kind") == "error").cast("long").alias("n_errors"),
     )
     return agg.withColumn("error_share", F.col("n_errors") / (F.col("n_answers") + F.col("n_errors")))
+

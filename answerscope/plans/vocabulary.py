@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from answerscope.functions.text import split_ws
 from answerscope.operators import vocabulary as voc
+from answerscope.operators.reuse import materialize
 from answerscope.operators.sizing import bounded_broadcast
 from answerscope.operators.sketches import approx_counts
 from answerscope.sources import tables
@@ -232,18 +233,16 @@ FROM per_word, totals
 
 def vocabulary_gap(spark: SparkSession, root: str) -> DataFrame:
     """Each word's share of the human and of the model corpus, side by side."""
-    counts = voc.word_counts(_corpus_tokens(spark, root), ["corpus"])
-    per_word = counts.groupBy("word").agg(
-        F.sum(F.when(F.col("corpus") == voc.HUMAN, F.col("count")).otherwise(0)).alias("human_count"),
-        F.sum(F.when(F.col("corpus") == voc.LLM, F.col("count")).otherwise(0)).alias("llm_count"),
-    )
-    # Corpus totals enter as scalar subqueries: one tiny job each, no join.
-    th = counts.where(F.col("corpus") == voc.HUMAN).select(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    tl = counts.where(F.col("corpus") == voc.LLM).select(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    joined = per_word.select("*", th.alias("th"), tl.alias("tl"))
-    human_share = F.when(F.col("th") > 0, F.col("human_count") / F.col("th")).otherwise(F.lit(0.0))
-    llm_share = F.when(F.col("tl") > 0, F.col("llm_count") / F.col("tl")).otherwise(F.lit(0.0))
-    return joined.select(
+    per_word = materialize(_corpus_tokens(spark, root).groupBy("word").agg(
+        F.count_if(F.col("corpus") == voc.HUMAN).alias("human_count"),
+        F.count_if(F.col("corpus") == voc.LLM).alias("llm_count"),
+    ))
+    # Corpus totals come from the materialized per-word counts, not from a second tokenizing pass.
+    th = per_word.select(F.coalesce(F.sum("human_count"), F.lit(0))).scalar()
+    tl = per_word.select(F.coalesce(F.sum("llm_count"), F.lit(0))).scalar()
+    human_share = F.when(th > 0, F.col("human_count") / th).otherwise(F.lit(0.0))
+    llm_share = F.when(tl > 0, F.col("llm_count") / tl).otherwise(F.lit(0.0))
+    return per_word.select(
         "word",
         F.col("human_count").cast("long").alias("human_count"),
         F.col("llm_count").cast("long").alias("llm_count"),
