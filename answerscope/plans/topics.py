@@ -355,8 +355,9 @@ def most_requested_questions(spark: SparkSession, root: str) -> DataFrame:
     """The 20 questions with the most request messages, with their listed text."""
     counts = _id_rows(spark, root, "request_topic").groupBy("id").agg(F.count(F.lit(1)).alias("n_requests"))
     top = counts.orderBy(F.col("n_requests").desc(), F.col("id").asc()).limit(20)
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("n_requests").desc(), F.col("id").asc())).cast("int"))
+    # Twenty rows, computed once: they are both the output and the filter on the export.
+    ranked = materialize(top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("n_requests").desc(), F.col("id").asc())).cast("int")))
     # At most 20 ids: broadcast them into the export scan, then attach the (<= 20) texts.
     ids = F.broadcast(ranked.select(F.col("id").alias("record_no")))
     texts = tables.qa_records(spark, root).select("record_no", "question_text").join(ids, "record_no")
