@@ -440,3 +440,36 @@ def approx_top_words(spark: SparkSession, root: str, counters: int = 2000) -> Da
     counts = approx_counts(_corpus_tokens(spark, root), "corpus", "word", counters)
     return voc.top_k(counts, voc.TOP_K, ["corpus"], value="approx_count").select(
         "corpus", "word", "approx_count", "rank")
+
+
+TOP_WORDS_DOCUMENTS_BY_LANG_SQL = r"""
+WITH stop AS (
+  SELECT DISTINCT split_part(line, chr(9), 1) AS word FROM stopword_lines WHERE line IS NOT NULL
+),
+pieces AS (
+  SELECT lang, unnest(regexp_split_to_array(lower(text), '[ ",()*\r\n]+')) AS piece
+  FROM documents WHERE text IS NOT NULL
+),
+toks AS (SELECT lang, regexp_replace(piece, '[^a-z]', '', 'g') AS word FROM pieces),
+counts AS (
+  SELECT lang, word, count(*) AS count FROM toks
+  WHERE length(word) >= 2 AND word NOT IN (SELECT word FROM stop) GROUP BY lang, word
+)
+SELECT lang, word, count, rank FROM (
+  SELECT lang, word, count,
+         CAST(row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS INTEGER) AS rank
+  FROM counts
+) WHERE rank <= 50
+"""
+
+
+def top_words_documents_by_lang(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 most frequent cleaned words of the documents of each language.
+
+    The a-z cleaning keeps the Latin-script part of every language, so the
+    lists show which shared and borrowed words dominate each language.
+    """
+    docs = tables.documents(spark, root).select("lang", "text").where(F.col("text").isNotNull())
+    stop = voc.stopword_words(tables.stopword_lines(spark, root))
+    counts = voc.word_counts(voc.tokens(docs, stop, keep=["lang"]), ["lang"])
+    return voc.top_k(counts, voc.TOP_K, ["lang"]).select("lang", "word", "count", "rank")

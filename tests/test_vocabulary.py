@@ -96,3 +96,9 @@ def test_approx_top_words_within_stated_error(spark, sf, counters):
         ranks = sorted(got, key=lambda r: r["rank"])
         keys = [(-r.approx_count, r.word) for r in ranks]
         assert keys == sorted(keys) and [r["rank"] for r in ranks] == list(range(1, len(ranks) + 1))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_top_words_by_language_matches_sql(spark, sf):
+    root = sf_dir(sf)
+    assert_same(plans.top_words_documents_by_lang(spark, root), root, plans.TOP_WORDS_DOCUMENTS_BY_LANG_SQL)
