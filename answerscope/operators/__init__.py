@@ -1 +1,7 @@
-"""operators package."""
+"""DataFrame-to-DataFrame building blocks shared by batch and streaming jobs.
+
+Vocabulary tokens and rankings, distributed row numbering, ordered scans over
+topic partitions, message decoding and quarantine, routing rules, question
+admission, model inference, frequent-item sketches and size-checked
+broadcasts.
+"""

@@ -1 +1 @@
-"""streaming package."""
+"""Structured Streaming jobs: live reports and the question-answering loop."""
