@@ -47,6 +47,16 @@ def _fields(spark: SparkSession, root: str, name: str, **fields) -> DataFrame:
     return msg.unique_records(base.select(*msg.RECORD_COLUMNS, *[c.alias(k) for k, c in cols.items()]))
 
 
+def _requests_by_request_id(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct decoded requests with a string request_id, hash-partitioned by request_id.
+
+    Copies are removed after the single shuffle, so a following aggregation
+    keyed by request_id runs in place.
+    """
+    rows = msg.decoded(_topic(spark, root, "request_topic"), msg.request_fields(), dedupe=False)
+    return msg.unique_records(rows.where(F.col("request_id").isNotNull()).repartition("request_id"))
+
+
 # ------------------------------------------------------------------ decoding
 
 DECODE_REQUEST_MESSAGES_SQL = f"""
@@ -157,7 +167,7 @@ GROUP BY request_id, retries, quality_retries
 
 def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
     """One row per attempt ``(request_id, retries, quality_retries)``, keeping the earliest record."""
-    req = msg.decode_requests(_topic(spark, root, "request_topic")).where(F.col("request_id").isNotNull())
+    req = _requests_by_request_id(spark, root)
     order = F.struct("created_at", "topic_partition", "msg_offset")
     kept = F.min_by(F.struct("id", "question", "created_at"), order)
     return req.groupBy("request_id", "retries", "quality_retries").agg(
@@ -270,17 +280,23 @@ def late_records(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ per request and per question
 
 def _request_id_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Records of the request, error and answer topics that carry a string request_id."""
+    """Distinct records of the request, error and answer topics that carry a string request_id.
+
+    The three topics are hash-partitioned once by request_id; removing copies
+    and any later aggregation by request_id then run without another
+    shuffle. A request has a handful of records, so no partition runs hot.
+    """
     def part(name: str, kind: str) -> DataFrame:
-        return _fields(
-            spark, root, name,
-            request_id=lambda v: pl.json_string(v, "request_id"),
-            id=lambda v: pl.json_id(v),
-            retries=lambda v: pl.int_or(v, "retries", 0),
-            error=lambda v: pl.string_or(v, "error", msg.DEFAULT_ERROR),
+        v = F.col("v")
+        return _parsed(spark, root, name).select(
+            *msg.RECORD_COLUMNS,
+            pl.json_string(v, "request_id").alias("request_id"), pl.json_id(v).alias("id"),
+            pl.int_or(v, "retries", 0).alias("retries"),
+            pl.string_or(v, "error", msg.DEFAULT_ERROR).alias("error"),
         ).where(F.col("request_id").isNotNull()).withColumn("kind", F.lit(kind))
-    return part("request_topic", "req").unionByName(part("error_topic", "err")).unionByName(
+    rows = part("request_topic", "req").unionByName(part("error_topic", "err")).unionByName(
         part("answer_topic", "ans"))
+    return msg.unique_records(rows.repartition("request_id"))
 
 
 REQUEST_LIFECYCLE_SQL = f"""
@@ -477,22 +493,18 @@ GROUP BY request_id
 
 def requests_without_outcome(spark: SparkSession, root: str) -> DataFrame:
     """Requests that never produced an error or an answer record."""
-    req = _fields(
-        spark, root, "request_topic",
-        request_id=lambda v: pl.json_string(v, "request_id"), id=lambda v: pl.json_id(v),
-    ).where(F.col("request_id").isNotNull())
-    per_request = req.groupBy("request_id").agg(
-        F.min_by("id", F.struct(F.col("created_at"), -F.col("topic_partition"), -F.col("msg_offset"))).alias("id"),
-        F.count(F.lit(1)).cast("long").alias("n_requests"),
-        F.min("created_at").alias("first_at"),
+    rows = _request_id_rows(spark, root)
+    is_req = F.col("kind") == "req"
+    per_request = rows.groupBy("request_id").agg(
+        F.count_if(is_req).alias("n_requests"),
+        F.count_if(~is_req).alias("n_outcomes"),
+        F.min_by(F.when(is_req, F.col("id")),
+                 F.when(is_req, F.struct(F.col("created_at"), -F.col("topic_partition"), -F.col("msg_offset")))
+                 ).alias("id"),
+        F.min(F.when(is_req, F.col("created_at"))).alias("first_at"),
     )
-    outcomes = [
-        _parsed(spark, root, t).select(pl.json_string(F.col("v"), "request_id").alias("request_id"))
-        .where(F.col("request_id").isNotNull())
-        for t in ("error_topic", "answer_topic")
-    ]
-    seen = outcomes[0].unionByName(outcomes[1]).distinct()
-    return per_request.join(seen, "request_id", "left_anti").select("request_id", "id", "n_requests", "first_at")
+    return per_request.where((F.col("n_requests") > 0) & (F.col("n_outcomes") == 0)).select(
+        "request_id", "id", F.col("n_requests").cast("long"), "first_at")
 
 
 ANSWERS_MISSING_EXPECTED_SQL = f"""
@@ -535,8 +547,7 @@ WHERE NOT list_contains(seen, m)
 
 def attempt_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Requests whose retry attempts skip a number."""
-    req = msg.decode_requests(_topic(spark, root, "request_topic")).where(
-        F.col("request_id").isNotNull() & (F.col("quality_retries") == 0))
+    req = _requests_by_request_id(spark, root).where(F.col("quality_retries") == 0)
     per = req.groupBy("request_id").agg(
         F.collect_set("retries").alias("seen"), F.max("retries").alias("max_retries"))
     expected = F.when(F.col("max_retries") >= 0, F.sequence(F.lit(0), F.col("max_retries"))).otherwise(
