@@ -97,3 +97,34 @@ def test_answer_stream_calls_the_model_once_per_request(spark, scratch_dir):
     batch = spark.read.parquet(paths.outcomes).drop("answer", "error", "batch")
     jobs.answer_handler(paths, always_down_factory())(batch, 0)
     assert spark.read.parquet(paths.outcomes).where("error IS NULL").count() == n_answers
+
+
+def echo_factory():
+    """Stub model for the tests: replies with the prompt itself."""
+    def factory(model):
+        return lambda prompt: prompt
+    return factory
+
+
+def test_closed_loop_fates(spark, scratch_dir):
+    src = sf_dir("sf0.001")
+    # Made-up export for the test: question 1 is screened by the quota rule, question 2's expected
+    # answer equals the echo, question 3's expected answer never matches.
+    qa = spark.createDataFrame([
+        (1, "q1", "any quota left?", "t", "yes"),
+        (2, "q2", "echo me back please", "t", "echo me back please"),
+        (3, "q3", "short", "t", "a much longer expected answer with many other words in it"),
+    ], "record_no long, question_id string, question_text string, question_title string, best_answer_text string")
+    qa.write.parquet(f"{scratch_dir}/in/qa_records.parquet")
+    for name in ("answered_snapshot", "request_topic", "error_topic", "answer_topic", "validated_topic"):
+        spark.read.parquet(f"{src}/{name}.parquet").limit(0).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    work = f"{scratch_dir}/loop"
+    table = pipeline.answer_loop(spark, f"{scratch_dir}/in", echo_factory(), work_dir=work).collect()
+    assert [(r.question, r.score, r.llm_response) for r in table] == [
+        ("echo me back please", 1.0, "echo me back please")]
+    rounds = sorted(glob.glob(os.path.join(work, "round=*")))
+    gated = spark.read.parquet(*[f"{r}/gated" for r in rounds])
+    short = gated.where("question = 'short'").orderBy("quality_retries").collect()
+    assert [(r.quality_retries, r.route) for r in short] == [(0, "reask"), (1, "reask"), (2, "dead")]
+    dead = spark.read.parquet(*[f"{r}/dead_errors" for r in rounds]).collect()
+    assert [(r.question, r.error, r.retries) for r in dead] == [("any quota left?", "QUOTA_LIMIT", 5)]
