@@ -16,9 +16,7 @@ from answerscope.functions.hashing import uniform_index
 from answerscope.functions.scoring import with_score
 from answerscope.functions.text import is_blank, loose_form
 from answerscope.operators.numbering import number_by_numeric_key
-from answerscope.operators.questions import (
-    EmptyQuestionList, require_questions, skip_answered, to_question_list, to_requests,
-)
+from answerscope.operators.questions import require_questions, skip_answered, to_question_list, to_requests
 from answerscope.plans import duckdb_json as dj
 from answerscope.sources import tables
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,7 +80,8 @@ def test_empty_export_stops_admission(spark, scratch_dir):
     for name in ("qa_records", "answered_snapshot"):
         src = tables.read_table(spark, sf_dir("sf0.001"), name)
         (src.limit(0) if name == "qa_records" else src).write.parquet(f"{scratch_dir}/{name}.parquet")
-    with pytest.raises(plans.EmptyQuestionList):
+    from answerscope.operators.questions import EmptyQuestionList
+    with pytest.raises(EmptyQuestionList):
         plans.admit_unanswered_questions(spark, scratch_dir)
 
 
