@@ -194,8 +194,10 @@ DUPLICATE_DELIVERIES_SQL = " UNION ALL ".join(_duplicate_deliveries_sql(t) for t
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: rows, records, redelivered records and payloads resent under new offsets.
 
-    Payloads are grouped by their SHA-256 digest and length, so the shuffle
-    carries 40 bytes per record instead of the message text.
+    One aggregation chain: rows -> records (partition, offset) -> payloads
+    -> topic. Every figure is a sum at the payload level, so nothing is
+    computed twice. Payloads are grouped by their SHA-256 digest and length,
+    so the shuffles carry 40 bytes per record instead of the message text.
     """
     parts = []
     for t in TOPICS:
@@ -205,19 +207,21 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
             F.first(F.sha2("payload", 256)).alias("digest"),
             F.first(F.length("payload")).alias("size"),
         ).withColumn("topic", F.lit(t)))
-    # One narrow row per record, computed once; both summaries read it.
-    per_record = materialize(reduce(DataFrame.unionByName, parts))
-    rec = per_record.groupBy("topic").agg(
-        F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_records"),
-        F.count_if(F.col("rows") > 1).alias("n_redelivered"),
+    per_record = reduce(DataFrame.unionByName, parts)
+    per_payload = per_record.groupBy("topic", "digest", "size").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("rows").alias("rows"),
+        F.count_if(F.col("rows") > 1).alias("redelivered"),
     )
-    per_payload = per_record.groupBy("topic", "digest", "size").agg(F.count(F.lit(1)).alias("pairs"))
-    resent = per_payload.groupBy("topic").agg(
+    per_topic = per_payload.groupBy("topic").agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("pairs").alias("n_records"),
+        F.sum("redelivered").alias("n_redelivered"),
         F.count_if(F.col("pairs") >= 2).alias("n_resent_payloads"),
         F.sum(F.when(F.col("pairs") >= 2, F.col("pairs")).otherwise(0)).alias("n_resent_records"),
     )
     names = spark.createDataFrame([(t,) for t in TOPICS], "topic string")
-    out = F.broadcast(names).join(rec, "topic", "left").join(resent, "topic", "left")
+    out = F.broadcast(names).join(per_topic, "topic", "left")
     return out.select(
         "topic", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in (
             "n_rows", "n_records", "n_redelivered", "n_resent_payloads", "n_resent_records")])
