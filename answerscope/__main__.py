@@ -3,6 +3,8 @@
     python -m answerscope list
     python -m answerscope run top_words_by_corpus --root /data/qa --out /reports/top_words
     python -m answerscope run answer_loop --root /data/qa --out /reports/results --model-host http://llm:11434
+    python -m answerscope stream persist_validated --kafka broker:9092 --topic validated_topic \
+        --work hdfs:///shared/persist --root /data/qa
 
 Jobs are the functions of ``answerscope.plans`` taking ``(spark, root)``;
 the model-calling jobs also need ``--model-host``. Output is Parquet unless
@@ -45,7 +47,20 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--format", default="parquet")
     run.add_argument("--overwrite", action="store_true")
     run.add_argument("--model-host", help="chat server for the model-calling jobs")
+    stream = sub.add_parser("stream", help="run one streaming job until stopped")
+    stream.add_argument("job", choices=_stream_jobs())
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="bootstrap servers; needs the spark-sql-kafka package")
+    source.add_argument("--path", help="folder receiving topic record files (Parquet)")
+    stream.add_argument("--topic", help="Kafka topic name")
+    stream.add_argument("--work", required=True, help="shared folder for checkpoint, state and outputs")
+    stream.add_argument("--root", help="table folder: stopword_lines for word counts, answered_snapshot to seed")
+    stream.add_argument("--trigger", default="1 minute", help="micro-batch interval")
+    stream.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        _run_stream(args, parser)
+        return
 
     registry = jobs()
     if args.command == "list":
@@ -68,3 +83,31 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def _stream_jobs() -> tuple:
+    from answerscope.streaming.jobs import STREAM_JOBS
+    return STREAM_JOBS
+
+
+def _run_stream(args, parser) -> None:
+    from answerscope.session import build_session
+    from answerscope.sources import tables, topic_io
+    from answerscope.streaming import jobs as stream_jobs
+
+    spark = build_session(app_name=f"answerscope-{args.job}")
+    if args.kafka:
+        if not args.topic:
+            parser.error("--kafka needs --topic")
+        records = topic_io.kafka_stream(spark, args.kafka, args.topic)
+    else:
+        records = topic_io.file_stream(spark, args.path)
+    stopwords = snapshot = None
+    if args.root:
+        from answerscope.operators.vocabulary import stopword_words
+        stopwords = stopword_words(tables.stopword_lines(spark, args.root))
+        snapshot = tables.answered_snapshot(spark, args.root)
+    query = stream_jobs.start(args.job, records, stream_jobs.StreamPaths(args.work), stopwords=stopwords,
+                              snapshot=snapshot if args.job == "persist_validated" else None,
+                              available_now=args.once, processing_time=args.trigger)
+    query.awaitTermination()

@@ -457,3 +457,46 @@ def admit_stream(questions: DataFrame, read_results: Callable[[SparkSession], Da
                  paths: StreamPaths, run_id: str) -> None:
     """Turn a stream of listed questions (``id, question, expected``) into request messages."""
     run_to_end(questions, admit_handler(paths, read_results, run_id), paths.checkpoint)
+
+
+# ------------------------------------------------------------------ long-running queries
+
+STREAM_JOBS = ("error_kinds_hourly", "requests_per_hour", "llm_word_counts", "route_errors",
+               "validate_answers", "persist_validated")
+
+
+def start(job: str, records: DataFrame, paths: StreamPaths, stopwords: DataFrame | None = None,
+          snapshot: DataFrame | None = None, available_now: bool = False,
+          processing_time: str | None = "1 minute") -> StreamingQuery:
+    """Start one streaming job over a stream of topic records and return the running query.
+
+    ``records`` has the topic record columns (see ``sources.topic_io``);
+    ``stopwords`` is needed by ``llm_word_counts`` and ``snapshot`` seeds
+    ``persist_validated``.
+    """
+    if job == "error_kinds_hourly":
+        return run(hourly_error_counts(records), upsert_sink(paths.table, ["hour_start", "error"]),
+                   paths.checkpoint, "update", available_now, processing_time)
+    if job == "requests_per_hour":
+        return run(hourly_request_counts(records), upsert_sink(paths.table, ["hour_start"]),
+                   paths.checkpoint, "update", available_now, processing_time)
+    if job == "llm_word_counts":
+        if stopwords is None:
+            raise ValueError("llm_word_counts needs the stopword set")
+        return run(answer_word_counts(records, stopwords), upsert_sink(paths.table, ["word"]),
+                   paths.checkpoint, "update", available_now, processing_time)
+    if job == "route_errors":
+        return run(route_errors(unique_stream(records)), retry_handler(paths), paths.checkpoint,
+                   "append", available_now, processing_time)
+    if job == "validate_answers":
+        return run(gate_answers(decode_answer_stream(records)), validate_handler(paths), paths.checkpoint,
+                   "append", available_now, processing_time)
+    if job == "persist_validated":
+        base = None
+        if snapshot is not None:
+            base = snapshot.select(
+                "question", "score", "llm_response", "retries", F.lit(None).cast("bigint").alias("seq"),
+                F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("bigint").alias("msg_offset"))
+        return run(validated_for_persist(records), persist_handler(paths, base), paths.checkpoint,
+                   "append", available_now, processing_time)
+    raise ValueError(f"unknown streaming job {job!r}; one of {STREAM_JOBS}")

@@ -174,3 +174,15 @@ def test_admission_rereads_the_result_table_every_batch(spark, scratch_dir):
     want = qa.join(snapshot, qa["question"] == snapshot["question"], "left_anti").where(
         F.col("id") != second.id).count()
     assert len(rows) == want
+
+
+def test_command_line_stream_job(spark, scratch_dir):
+    from answerscope.__main__ import main
+    root = sf_dir("odd")
+    landing = f"{scratch_dir}/landing"
+    tables.topic(spark, root, "error_topic").write.parquet(f"{landing}/a")
+    work = f"{scratch_dir}/work"
+    main(["stream", "error_kinds_hourly", "--path", f"{landing}/*", "--work", work, "--once"])
+    table = versioned.read_latest(spark, f"{work}/table",
+                                  spark.createDataFrame([], streams.HOURLY_ERRORS_SCHEMA).schema)
+    assert_same(table.select("hour_start", "error", "n_errors", "n_dead"), root, streams.ERROR_KINDS_HOURLY_SQL)
