@@ -79,7 +79,7 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
     retry_requests = errors.where(F.col("retries") < max_retries).select(
         "request_id", "id", "question", "expected", "retries", F.lit(0).alias("quality_retries"))
     answers = msg.decode_answers(tables.topic(spark, root, "answer_topic"))
-    requests = _initial_requests(spark, root, run_id).unionByName(retry_requests)
+    requests = tables.spread(_initial_requests(spark, root, run_id).unionByName(retry_requests))
     pending_answers = answers.select(*REQUEST_COLUMNS, "answer")
 
     max_rounds = (max_retries + 1) * (budget + 1) + 1
@@ -87,7 +87,7 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
         rdir = f"{work}/round={round_no:04d}"
         outcomes = jobs.answer_outcomes(requests.select(*REQUEST_COLUMNS), client_factory)
         outcomes.write.mode("overwrite").parquet(f"{rdir}/outcomes")
-        outcomes = spark.read.parquet(f"{rdir}/outcomes")
+        outcomes = tables.spread(spark.read.parquet(f"{rdir}/outcomes"))
         failed = outcomes.where(F.col("error").isNotNull()).withColumn("retries", F.col("retries") + 1)
         failed.where(F.col("retries") >= max_retries).write.mode("overwrite").parquet(f"{rdir}/dead_errors")
         retry = failed.where(F.col("retries") < max_retries).select(*REQUEST_COLUMNS)
@@ -97,7 +97,7 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
             got = got.unionByName(pending_answers)
         gated = jobs.gate_answers(got, threshold, budget)
         gated.write.mode("overwrite").parquet(f"{rdir}/gated")
-        gated = spark.read.parquet(f"{rdir}/gated")
+        gated = tables.spread(spark.read.parquet(f"{rdir}/gated"))
         reask = gated.where(F.col("route") == routing.REASK).select(
             "request_id", "id", "question", "expected", "retries",
             F.col("next_quality_retries").alias("quality_retries"))
@@ -119,7 +119,7 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
 
         requests_next = retry.unionByName(reask)
         requests_next.write.mode("overwrite").parquet(f"{rdir}/next_requests")
-        requests = spark.read.parquet(f"{rdir}/next_requests")
+        requests = tables.spread(spark.read.parquet(f"{rdir}/next_requests"))
         pending_answers = None
         if requests.limit(1).count() == 0:
             break
