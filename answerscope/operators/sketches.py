@@ -24,18 +24,21 @@ from pyspark.sql import functions as F
 DEFAULT_COUNTERS = 2000
 
 
-def _prune(summary: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` entries: subtract the next largest count, drop non-positive."""
-    if len(summary) <= counters:
-        return summary
-    cut = summary.nlargest(counters + 1).iloc[-1]
-    reduced = summary - cut
-    return reduced[reduced > 0]
-
-
 def misra_gries(tokens: DataFrame, group: str, item: str, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Per-task summaries: ``group, item, count`` with at most ``counters`` items per group and task."""
+    """Per-task summaries: ``group, item, count`` with at most ``counters`` items per group and task.
+
+    The function shipped to the Python workers is self-contained (pandas
+    only), so it needs nothing from this package on the workers.
+    """
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def prune(summary: pd.Series) -> pd.Series:
+            # Keep at most ``counters`` entries: subtract the next largest count, drop non-positive.
+            if len(summary) <= counters:
+                return summary
+            cut = summary.nlargest(counters + 1).iloc[-1]
+            reduced = summary - cut
+            return reduced[reduced > 0]
+
         summaries: dict[str, pd.Series] = {}
         for pdf in batches:
             if pdf.empty:
@@ -45,7 +48,7 @@ def misra_gries(tokens: DataFrame, group: str, item: str, counters: int = DEFAUL
                 counts = counts.droplevel(0)
                 current = summaries.get(g)
                 merged = counts if current is None else current.add(counts, fill_value=0)
-                summaries[g] = _prune(merged.astype("int64"), counters)
+                summaries[g] = prune(merged.astype("int64"))
         for g, s in summaries.items():
             if len(s):
                 yield pd.DataFrame({group: g, item: s.index.astype(str), "count": s.values.astype("int64")})
