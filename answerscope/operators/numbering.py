@@ -67,7 +67,7 @@ def number_rows(df: DataFrame, order: list[Column], group_cols: list[str] | None
 
 
 def number_by_numeric_key(df: DataFrame, key: str, name: str = "row_no",
-                          num_buckets: int | None = None, relative_error: float = 0.001) -> DataFrame:
+                          num_buckets: int | None = None, relative_error: float | None = None) -> DataFrame:
     """Add ``name`` = 1..N in ascending order of a unique numeric ``key``.
 
     Bucket boundaries come from ``approxQuantile`` over the key (one narrow
@@ -83,6 +83,9 @@ def number_by_numeric_key(df: DataFrame, key: str, name: str = "row_no",
     spark = df.sparkSession
     if num_buckets is None:
         num_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if relative_error is None:
+        # A tenth of a bucket's share, so no bucket grows far beyond N / num_buckets rows.
+        relative_error = min(0.001, 0.1 / num_buckets)
     probs = [i / num_buckets for i in range(1, num_buckets)]
     cuts = sorted(set(df.approxQuantile(key, probs, relative_error))) if probs else []
     if cuts:
