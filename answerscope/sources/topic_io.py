@@ -62,6 +62,11 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         .option("startingOffsets", starting_offsets or STARTING_OFFSETS.get(topic, "latest"))
         .load()
     )
+    return from_kafka_records(df)
+
+
+def from_kafka_records(df: DataFrame) -> DataFrame:
+    """Kafka source rows (``partition, offset, timestamp, value``) as topic records."""
     return df.select(
         F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("created_at"), F.col("value").cast("string").alias("payload"),

@@ -95,3 +95,19 @@ def test_gate_raises_the_reask_counter(spark):
     gated = jobs.gate_answers(spark.createDataFrame(rows, "expected string, answer string, quality_retries int"))
     got = [(r.route, r.next_quality_retries) for r in gated.collect()]
     assert got == [("accept", 2), ("reask", 1), ("reask", 2), ("dead", 2)]
+
+
+def test_kafka_records_map_to_topic_records(spark):
+    from answerscope.sources.topic_io import TOPIC_SCHEMA, from_kafka_records, to_messages
+    # Made-up Kafka rows with the columns the Kafka source produces.
+    kafka = spark.createDataFrame(
+        [(b"k", bytearray('{"id": 7, "question": "q"}'.encode()), "validated_topic", 2, 41, T0, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int")
+    records = from_kafka_records(kafka)
+    assert records.schema.fieldNames() == ["topic_partition", "msg_offset", "created_at", "payload"]
+    assert {f.name: f.dataType for f in records.schema} == {f.name: f.dataType for f in TOPIC_SCHEMA}
+    row = msg.decode_validated(records).first()
+    assert (row.topic_partition, row.msg_offset, row.id, row.question) == (2, 41, 7, "q")
+    out = to_messages(spark.createDataFrame([(1, None)], "id long, answer string")).first().payload
+    assert out == '{"id":1,"answer":null}'
