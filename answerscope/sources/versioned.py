@@ -15,10 +15,12 @@ one in :func:`merge_latest`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from answerscope.operators.sizing import bounded_broadcast
+
 _PREFIX = "v="
 
 
@@ -68,23 +70,25 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: list[str], order:
     """Per key keep the row with the greatest ``order`` tuple; nulls in ``order`` lose.
 
     Both inputs hold at most one row per key; the result is the table after
-    the upsert. Applying the same updates twice gives the same table.
+    the upsert. Applying the same updates twice gives the same table. Only
+    keys present in ``updates`` can change: their (size-checked) key set is
+    broadcast, so untouched rows of the table pass through without a shuffle.
     """
-    def rank(df: DataFrame) -> Column:
-        return F.struct(*[F.col(c) for c in order])
-
     cols = current.columns
-    both = current.select(*cols, F.lit(0).alias("__side")).unionByName(
+    touched_keys = bounded_broadcast(updates.select(*keys).distinct())
+    untouched = current.join(touched_keys, keys, "left_anti")
+    touched = current.join(touched_keys, keys, "left_semi")
+    both = touched.select(*cols, F.lit(0).alias("__side")).unionByName(
         updates.select(*cols, F.lit(1).alias("__side")))
     best = both.groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in cols if c not in keys]),
-                 F.struct(rank(both), F.col("__side"))).alias("__row"))
-    return best.select(*keys, "__row.*").select(*cols)
+                 F.struct(F.struct(*[F.col(c) for c in order]), F.col("__side"))).alias("__row"))
+    return untouched.select(*cols).unionByName(best.select(*keys, "__row.*").select(*cols))
 
 
 def replace_keys(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``updates`` replace rows of ``current`` with the same key."""
-    kept = current.join(updates.select(*keys), keys, "left_anti")
+    kept = current.join(bounded_broadcast(updates.select(*keys).distinct()), keys, "left_anti")
     return kept.unionByName(updates.select(*current.columns))
 
 
