@@ -16,6 +16,7 @@ from answerscope.operators.reuse import materialize
 from answerscope.operators.sizing import bounded_broadcast
 from answerscope.operators.sketches import approx_counts
 from answerscope.sources import tables
+from answerscope.sources.text_files import read_stopword_lines
 
 # ---------------------------------------------------------------- shared SQL
 
@@ -48,6 +49,12 @@ counts AS (
 
 # ---------------------------------------------------------------- stopwords
 
+def _stopwords(spark: SparkSession, root: str, stopword_file: str | None = None) -> DataFrame:
+    """The stopword set from the ``stopword_lines`` table, or from a plain stopword file when given."""
+    lines = read_stopword_lines(spark, stopword_file) if stopword_file else tables.stopword_lines(spark, root)
+    return voc.stopword_words(lines)
+
+
 STOPWORD_SET_SQL = r"""
 SELECT split_part(line, chr(9), 1) AS word, CAST(min(line_no) AS INTEGER) AS first_line_no
 FROM stopword_lines WHERE line IS NOT NULL
@@ -116,10 +123,9 @@ def clean_tokens_per_answer(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- counts and rankings
 
-def _corpus_tokens(spark: SparkSession, root: str) -> DataFrame:
+def _corpus_tokens(spark: SparkSession, root: str, stopword_file: str | None = None) -> DataFrame:
     corpora = voc.answer_corpora(tables.qa_records(spark, root), tables.answered_snapshot(spark, root))
-    stop = voc.stopword_words(tables.stopword_lines(spark, root))
-    return voc.tokens(corpora, stop, keep=["corpus"])
+    return voc.tokens(corpora, _stopwords(spark, root, stopword_file), keep=["corpus"])
 
 
 TOP_WORDS_BY_CORPUS_SQL = VOCABULARY_TOKENS_SQL_CTE + r"""
@@ -131,9 +137,13 @@ SELECT corpus, word, count, rank FROM (
 """
 
 
-def top_words_by_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """The 50 most frequent words of the human and the model answer corpora."""
-    counts = voc.word_counts(_corpus_tokens(spark, root), ["corpus"])
+def top_words_by_corpus(spark: SparkSession, root: str, stopword_file: str | None = None) -> DataFrame:
+    """The 50 most frequent words of the human and the model answer corpora.
+
+    ``stopword_file`` reads the stopwords from a plain file (first tab-separated
+    field of each line) instead of the ``stopword_lines`` table.
+    """
+    counts = voc.word_counts(_corpus_tokens(spark, root, stopword_file), ["corpus"])
     return voc.top_k(counts, voc.TOP_K, ["corpus"]).select("corpus", "word", "count", "rank")
 
 
@@ -144,9 +154,9 @@ FROM counts
 """
 
 
-def word_counts_by_corpus(spark: SparkSession, root: str) -> DataFrame:
+def word_counts_by_corpus(spark: SparkSession, root: str, stopword_file: str | None = None) -> DataFrame:
     """Every word of both corpora with its count and its rank, not just the top 50."""
-    counts = voc.word_counts(_corpus_tokens(spark, root), ["corpus"])
+    counts = voc.word_counts(_corpus_tokens(spark, root, stopword_file), ["corpus"])
     return voc.rank_all(counts, ["corpus"]).select("corpus", "word", "count", "rank")
 
 

@@ -69,3 +69,14 @@ def test_command_line_runs_a_job(spark, scratch_dir):
     out = os.path.join(scratch_dir, "cli_out")
     main(["run", "stopword_set", "--root", sf_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_top_words_from_a_stopword_file(spark, scratch_dir):
+    root = sf_dir("sf0.01")
+    path = os.path.join(scratch_dir, "stopwords.txt")
+    lines = [r.line for r in tables.stopword_lines(spark, root).orderBy("line_no").collect()]
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("\r\n".join(lines) + "\r\n")
+    from_file = sorted(tuple(r) for r in plans.top_words_by_corpus(spark, root, stopword_file=path).collect())
+    from_table = sorted(tuple(r) for r in plans.top_words_by_corpus(spark, root).collect())
+    assert from_file == from_table
