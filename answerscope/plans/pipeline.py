@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerscope.functions import payload as pl
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
 from answerscope.operators.inference import ClientFactory, generate_answers
@@ -75,9 +76,10 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
     seq_base = validated.select(F.coalesce(F.max("seq"), F.lit(0))).first()[0] + 1
 
     # Pending errors and answers of the exports re-enter the loop as requests or validations.
-    errors = msg.decode_errors(tables.topic(spark, root, "error_topic"))
+    error_fields = {**msg.error_fields(), "quality_retries": pl.int_or(F.col("__v"), "quality_retries", 0)}
+    errors = msg.decoded(tables.topic(spark, root, "error_topic"), error_fields)
     retry_requests = errors.where(F.col("retries") < max_retries).select(
-        "request_id", "id", "question", "expected", "retries", F.lit(0).alias("quality_retries"))
+        "request_id", "id", "question", "expected", "retries", "quality_retries")
     answers = msg.decode_answers(tables.topic(spark, root, "answer_topic"))
     requests = tables.spread(_initial_requests(spark, root, run_id).unionByName(retry_requests))
     pending_answers = answers.select(*REQUEST_COLUMNS, "answer")

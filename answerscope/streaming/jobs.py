@@ -160,8 +160,8 @@ def run_report(aggregate: DataFrame, keys: list[str], paths: StreamPaths) -> Non
 
 ROUTED_SCHEMA = (
     "topic_partition int, msg_offset bigint, created_at timestamp, request_id string, id bigint, "
-    "question string, expected string, error string, retries int, route string, delay_s double, "
-    "not_before timestamp"
+    "question string, expected string, error string, retries int, quality_retries int, route string, "
+    "delay_s double, not_before timestamp"
 )
 
 
@@ -180,7 +180,8 @@ def route_errors(errors: DataFrame, seed: int = 17, max_retries: int = routing.M
         *msg.RECORD_COLUMNS, "payload",
         pl.json_string(v, "request_id").alias("request_id"), pl.json_id(v).alias("id"),
         pl.json_string(v, "question").alias("question"), pl.json_string(v, "expected").alias("expected"),
-        error.alias("error"), retries.alias("retries"), v.isNotNull().alias("__obj"),
+        error.alias("error"), retries.alias("retries"),
+        pl.int_or(v, "quality_retries", 0).alias("quality_retries"), v.isNotNull().alias("__obj"),
     )
     route = F.when(~F.col("__obj"), F.lit("reject")).otherwise(routing.retry_route(F.col("retries"), max_retries))
     delay = routing.retry_delay_s(F.col("error"), F.col("retries"), seed,
@@ -227,7 +228,9 @@ def release_due_retries(spark: SparkSession, paths: StreamPaths, as_of, release_
         released, msg.RECORD_KEY, "left_anti")
     due = due.persist()
     try:
-        requests = due.select("request_id", "id", "question", "expected", "retries")
+        # The retry keeps both counters; the re-ask budget travels with the request.
+        requests = due.select("request_id", "id", "question", "expected", "retries", "quality_retries",
+                              F.lit(routing.QUALITY_BUDGET).alias("max_flink_retries"))
         publish(requests, paths.retry_requests, release_id)
         _write_batch(due.select(*msg.RECORD_KEY), paths.released, release_id)
         return spark.read.text(f"{paths.retry_requests}/batch={release_id:012d}")

@@ -111,3 +111,15 @@ def test_kafka_records_map_to_topic_records(spark):
     assert (row.topic_partition, row.msg_offset, row.id, row.question) == (2, 41, 7, "q")
     out = to_messages(spark.createDataFrame([(1, None)], "id long, answer string")).first().payload
     assert out == '{"id":1,"answer":null}'
+
+
+def test_released_retries_keep_both_counters(spark, scratch_dir):
+    # Made-up error message of a question already re-asked once.
+    df = _topic(spark, ['{"request_id": "r", "id": 3, "question": "q", "error": "QUOTA_LIMIT", '
+                        '"retries": 2, "quality_retries": 1, "expected": "e"}'])
+    paths = jobs.StreamPaths(f"{scratch_dir}/job")
+    jobs.retry_handler(paths)(jobs.route_errors(df), 0)
+    out = jobs.release_due_retries(spark, paths, "2100-01-01 00:00:00", 1)
+    row = out.select(F.from_json("value", "request_id string, retries int, quality_retries int, "
+                                          "max_flink_retries int").alias("m")).first().m
+    assert (row.request_id, row.retries, row.quality_retries, row.max_flink_retries) == ("r", 2, 1, 2)
