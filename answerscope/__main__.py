@@ -37,6 +37,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen subcommand."""
     parser = argparse.ArgumentParser(prog="answerscope")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")

@@ -127,6 +127,7 @@ def cosine_from_terms(ta: Column, tb: Column) -> Column:
 
 
 def jaccard_from_sets(ba: Column, bb: Column) -> Column:
+    """Jaccard similarity of two distinct arrays: 1 when both are empty, 0 when only one is."""
     union = F.size(F.array_union(ba, bb))
     inter = F.size(F.array_intersect(ba, bb))
     return F.when(union == 0, F.lit(1.0)).otherwise(F.try_divide(inter, union))

@@ -50,6 +50,7 @@ class ChatClient:
 
 
 def chat_client_factory(host: str) -> ClientFactory:
+    """A client factory for a chat server at ``host`` (one client per partition and model)."""
     return lambda model: ChatClient(host, model)
 
 

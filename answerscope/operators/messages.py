@@ -54,6 +54,7 @@ def _v() -> Column:
 
 
 def request_fields() -> dict[str, Column]:
+    """Typed request fields: counters default to 0, the re-ask budget to 2."""
     v = _v()
     return {
         "request_id": pl.json_string(v, "request_id"),
@@ -67,6 +68,7 @@ def request_fields() -> dict[str, Column]:
 
 
 def error_fields() -> dict[str, Column]:
+    """Typed error fields: ``error`` defaults to 'Unknown', ``retries`` to 0; ``ts`` read as UTC time."""
     v = _v()
     ts_text = pl.json_string(v, "ts")
     return {
@@ -81,6 +83,7 @@ def error_fields() -> dict[str, Column]:
 
 
 def answer_fields() -> dict[str, Column]:
+    """Typed answer fields: texts kept exactly, counters default to 0."""
     v = _v()
     return {
         "request_id": pl.json_string(v, "request_id"),
@@ -94,6 +97,7 @@ def answer_fields() -> dict[str, Column]:
 
 
 def validated_fields() -> dict[str, Column]:
+    """Typed validated fields; ``generated_answer`` wins over ``answer`` when present, even if null."""
     v = _v()
     answer = F.when(pl.has_key(v, "generated_answer"), pl.json_string(v, "generated_answer")).otherwise(
         pl.json_string(v, "answer")
@@ -109,18 +113,22 @@ def validated_fields() -> dict[str, Column]:
 
 
 def decode_requests(df: DataFrame) -> DataFrame:
+    """Distinct request records with typed fields."""
     return decoded(df, request_fields())
 
 
 def decode_errors(df: DataFrame) -> DataFrame:
+    """Distinct error records with typed fields."""
     return decoded(df, error_fields())
 
 
 def decode_answers(df: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Answer records with typed fields; copies removed unless ``dedupe`` is false."""
     return decoded(df, answer_fields(), dedupe=dedupe)
 
 
 def decode_validated(df: DataFrame) -> DataFrame:
+    """Distinct validated records with typed fields (no defaults)."""
     return decoded(df, validated_fields())
 
 

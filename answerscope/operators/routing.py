@@ -45,6 +45,7 @@ def triage_label(question: Column, rules=TRIAGE_RULES) -> Column:
 
 
 def delay_class(error: Column) -> Column:
+    """'overload', 'quota' or 'other' by case-sensitive substring of the error text."""
     return (
         F.when(error.contains("OVERLOAD"), F.lit("overload"))
         .when(error.contains("QUOTA_LIMIT"), F.lit("quota"))
@@ -53,6 +54,7 @@ def delay_class(error: Column) -> Column:
 
 
 def retry_route(retries: Column, max_retries: int = MAX_RETRIES) -> Column:
+    """'retry' while the counter is below ``max_retries``, else 'dead'."""
     return F.when(retries < max_retries, F.lit(RETRY)).otherwise(F.lit(DEAD))
 
 
@@ -68,6 +70,7 @@ def retry_delay_s(error: Column, retries: Column, seed: int, *keys: Column) -> C
 
 def quality_route(score: Column, quality_retries: Column, threshold: float = QUALITY_THRESHOLD,
                   budget: int = QUALITY_BUDGET) -> Column:
+    """'accept' at or above the threshold, 'reask' within the budget, else 'dead'."""
     return (
         F.when(score >= threshold, F.lit(ACCEPT))
         .when(quality_retries < budget, F.lit(REASK))

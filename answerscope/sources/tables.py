@@ -20,6 +20,7 @@ TOPICS = ("request_topic", "error_topic", "answer_topic", "validated_topic")
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -38,6 +39,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read one table, optionally projected, spreading a single small file over the cores."""
     df = spark.read.parquet(table_path(root, name))
     return spread(df.select(*columns) if columns else df)
 

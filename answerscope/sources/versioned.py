@@ -46,6 +46,7 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def version_path(path: str, version: int) -> str:
+    """Folder of one table version."""
     return f"{path.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
@@ -99,5 +100,6 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p, _ = _fs(spark, path)
     return fs.exists(p)

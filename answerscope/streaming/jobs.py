@@ -258,6 +258,7 @@ def gate_answers(answers: DataFrame, threshold: float = routing.QUALITY_THRESHOL
 
 
 def validate_handler(paths: StreamPaths, budget: int = routing.QUALITY_BUDGET) -> Callable[[DataFrame, int], None]:
+    """Write gated rows, then publish accepted answers (with rising ``seq``) and re-asks; keep dead letters."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -408,6 +409,7 @@ def answer_outcomes(requests: DataFrame, client_factory, rules=routing.TRIAGE_RU
 
 
 def to_answer_messages(outcomes: DataFrame) -> DataFrame:
+    """Successful attempts as answer messages."""
     return outcomes.where(F.col("error").isNull()).select(
         "request_id", "id", "question", "answer", "expected", "retries", "quality_retries")
 
