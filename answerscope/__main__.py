@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--format", default="parquet")
     run.add_argument("--overwrite", action="store_true")
     run.add_argument("--model-host", help="chat server for the model-calling jobs")
+    run.add_argument("--stopword-file", help="plain stopword file for the vocabulary rankings that accept one")
     stream = sub.add_parser("stream", help="run one streaming job until stopped")
     stream.add_argument("job", choices=_stream_jobs())
     source = stream.add_mutually_exclusive_group(required=True)
@@ -78,6 +79,10 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"{args.job} calls a model: pass --model-host")
         from answerscope.operators.inference import chat_client_factory
         extra["client_factory"] = chat_client_factory(args.model_host)
+    if args.stopword_file:
+        if "stopword_file" not in inspect.signature(registry[args.job]).parameters:
+            parser.error(f"{args.job} does not take a stopword file")
+        extra["stopword_file"] = args.stopword_file
     df = registry[args.job](spark, args.root, **extra)
     df.write.mode("overwrite" if args.overwrite else "errorifexists").format(args.format).save(args.out)
 

@@ -80,3 +80,17 @@ def test_top_words_from_a_stopword_file(spark, scratch_dir):
     from_file = sorted(tuple(r) for r in plans.top_words_by_corpus(spark, root, stopword_file=path).collect())
     from_table = sorted(tuple(r) for r in plans.top_words_by_corpus(spark, root).collect())
     assert from_file == from_table
+
+
+def test_command_line_passes_a_stopword_file(spark, scratch_dir):
+    from answerscope.__main__ import main
+    root = sf_dir("sf0.001")
+    path = os.path.join(scratch_dir, "stopwords.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("the\nand\n")
+    out = os.path.join(scratch_dir, "top")
+    main(["run", "top_words_by_corpus", "--root", root, "--out", out, "--stopword-file", path])
+    words = {r.word for r in spark.read.parquet(out).collect()}
+    assert "the" not in words and words
+    with pytest.raises(SystemExit):
+        main(["run", "request_lifecycle", "--root", root, "--out", out + "2", "--stopword-file", path])
