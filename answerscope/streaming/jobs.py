@@ -100,8 +100,13 @@ def upsert_sink(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler: updated rows replace rows with the same key."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = versioned.read_latest(spark, path, batch.schema)
-        versioned.commit(versioned.replace_keys(current, batch, keys), path, batch_id)
+        # The batch is read several times (key check, anti join, union): compute it once.
+        batch = batch.persist()
+        try:
+            current = versioned.read_latest(spark, path, batch.schema)
+            versioned.commit(versioned.replace_keys(current, batch, keys), path, batch_id)
+        finally:
+            batch.unpersist()
     return handle
 
 
