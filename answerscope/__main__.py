@@ -87,10 +87,6 @@ def main(argv: list[str] | None = None) -> None:
     df.write.mode("overwrite" if args.overwrite else "errorifexists").format(args.format).save(args.out)
 
 
-if __name__ == "__main__":
-    main()
-
-
 def _stream_jobs() -> tuple:
     from answerscope.streaming.jobs import STREAM_JOBS
     return STREAM_JOBS
@@ -117,3 +113,7 @@ def _run_stream(args, parser) -> None:
                               snapshot=snapshot if args.job == "persist_validated" else None,
                               available_now=args.once, processing_time=args.trigger)
     query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from answerscope.operators.inference import CONNECTION_FAILED, generate_answers
 from answerscope.plans import pipeline
 from answerscope.streaming import jobs
-from conftest import sf_dir
+from table_compare import sf_dir
 
 
 def padded_echo_factory():

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
+import subprocess
+import sys
 
 from answerscope.plans import questions, topics, vocabulary
-from conftest import sf_dir
+from table_compare import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
 
@@ -57,3 +60,11 @@ def test_only_the_sketch_and_model_calls_run_python(spark):
 def test_id_aggregations_combine_before_the_shuffle(spark):
     plan = plan_text(topics.question_failure_rate(spark, sf_dir("sf0.01")))
     assert "partial_count" in plan
+
+
+def test_the_command_line_lists_the_jobs():
+    """Run as a module, the way a user does."""
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-m", "answerscope", "list"], cwd=repo, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr
+    assert "top_words_by_corpus" in done.stdout.split()

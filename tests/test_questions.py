@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from answerscope.plans import questions as plans
 from answerscope.sources import tables
-from conftest import assert_same, duck, sf_dir
+from table_compare import assert_same, duck, sf_dir
 
 CASES = [
     (plans.assign_question_ids, plans.ASSIGN_QUESTION_IDS_SQL),

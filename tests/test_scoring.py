@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from answerscope.functions.scoring import with_score
-from conftest import sf_dir
+from table_compare import sf_dir
 
 WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85"
 

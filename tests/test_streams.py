@@ -11,7 +11,7 @@ from answerscope.plans import topics
 from answerscope.sources import tables, versioned
 from answerscope.sources.topic_io import file_stream, read_published
 from answerscope.streaming import jobs
-from conftest import assert_same, duck, sf_dir
+from table_compare import assert_same, duck, sf_dir
 
 CASES = [
     (streams.error_kinds_hourly, streams.ERROR_KINDS_HOURLY_SQL),

@@ -13,7 +13,7 @@ from answerscope.operators import vocabulary as voc
 from answerscope.plans import vocabulary as plans
 from answerscope.sources import tables
 from answerscope.sources.text_files import read_corpus, read_stopword_lines, write_corpora, write_top_words
-from conftest import sf_dir
+from table_compare import sf_dir
 
 
 def _lines(folder: str) -> list[str]:

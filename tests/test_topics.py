@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from answerscope.functions import payload as pl
 from answerscope.plans import topics as plans
-from conftest import assert_same, sf_dir
+from table_compare import assert_same, sf_dir
 
 CASES = [
     (plans.decode_request_messages, plans.DECODE_REQUEST_MESSAGES_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from answerscope.operators import vocabulary as voc
 from answerscope.plans import vocabulary as plans
-from conftest import assert_same, sf_dir
+from table_compare import assert_same, sf_dir
 
 CASES = [
     (plans.stopword_set, plans.STOPWORD_SET_SQL),
