@@ -38,6 +38,18 @@ PREFIX = 4  # words of a prefix
 GROUP = 100_000  # contexts of one suffix tree, about 50 MB
 
 
+def _sliding_minimum(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest of every ``width`` neighbours and its place, the first among equals."""
+    low, place, span = values, np.arange(len(values)), 1
+    while span < width:
+        step = min(span, width - span)
+        less = low[step:] < low[:-step]
+        low = np.where(less, low[step:], low[:-step])
+        place = np.where(less, place[step:], place[:-step])
+        span += step
+    return low, place
+
+
 class Contexts:
     """The contexts of a text column: runs of windows that name the same prefix.
 
@@ -52,20 +64,15 @@ class Contexts:
         n = max(0, len(words.mark) - window + 1)
         doc = np.searchsorted(words.first, np.arange(n), "right") - 1
         at = np.flatnonzero(np.arange(n) + window <= words.first[doc + 1])
-        place = np.zeros(n, int)
-        low = grams[:n].copy()
-        for j in range(1, window - size + 1):
-            new = grams[j:n + j]
-            less = new < low
-            low[less], place[less] = new[less], j
-        place, doc = (place + np.arange(n))[at], doc[at]
+        low, place = _sliding_minimum(grams, window - size + 1)
+        low, place, doc = low[at], place[at], doc[at]
         new = np.ones(len(at), bool)
         new[1:] = (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(at))[:len(first)] - 1
         whole = words.grams(window)
         self.doc, self.start, self.end = doc[first], at[first], at[last] + window
-        self.prefix = low[at[first]]
+        self.prefix = low[first]
         self.mark = fold([whole[at[first]], whole[at[last]], (self.end - self.start).astype(np.uint64)])
 
 
@@ -74,9 +81,11 @@ def _list_contexts(window: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 found = Contexts(Words(part.column("text")), window)
-                ids = part.column("doc_id").to_numpy()[found.doc]
+                # A text that says the same over and over lists a context once.
+                once = np.unique(fold([found.mark, found.doc.astype(np.uint64)]), return_index=True)[1]
+                ids = part.column("doc_id").to_numpy()[found.doc[once]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.prefix.view(np.int64)), pa.array(found.mark.view(np.int64)), pa.array(ids)],
+                    [pa.array(found.prefix[once].view(np.int64)), pa.array(found.mark[once].view(np.int64)), pa.array(ids)],
                     ["prefix", "context", "doc_id"])
     return run
 
