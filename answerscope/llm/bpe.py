@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The split pattern published with the rank files; each match is coded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENS_AT_ONCE = 1_000_000
+PIECES_KEPT = 400_000  # pieces of text whose ids a task remembers
 
 ENCODE_SQL = """
 WITH RECURSIVE state AS (
@@ -69,7 +70,7 @@ class Merger:
     """Turns pieces of text into token ids with the recursive query."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.split = ranks, regex.compile(SPLIT)
+        self.ranks, self.split, self.ids = ranks, regex.compile(SPLIT), {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = _connect()
         pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
@@ -79,10 +80,12 @@ class Merger:
         self.db.execute("CREATE TABLE merges AS SELECT token::INT AS token, next::INT AS next, merged::INT AS merged FROM merge_rows")
 
     def __call__(self, chunks: list[str]) -> list[bytes]:
-        split = [[p.encode() for p in self.split.findall(c)] for c in chunks]
-        pieces = list({p for found in split for p in found})
-        ids = {p: np.uint32(self.ranks[p]).tobytes() for p in pieces if p in self.ranks}
-        rest = [p for p in pieces if p not in ids]
+        split = [self.split.findall(c) for c in chunks]
+        if len(self.ids) > PIECES_KEPT:
+            self.ids = {}
+        ids = self.ids
+        new = [p for p in {p for found in split for p in found} if p not in ids]
+        rest = [p.encode() for p in new]
         if rest:
             sizes = np.array([len(p) for p in rest])
             self.db.register("letters", pa.table({
@@ -91,7 +94,7 @@ class Merger:
                 "token": self.bytes[np.frombuffer(b"".join(rest), np.uint8)]}))
             merged = self.db.sql(ENCODE_SQL).to_arrow_table().column("ids").combine_chunks()
             flat, cuts = merged.flatten().to_numpy().astype("<u4"), merged.offsets.to_numpy() - merged.offsets[0].as_py()
-            ids.update((p, flat[a:b].tobytes()) for p, a, b in zip(rest, cuts, cuts[1:]))
+            ids.update((p, flat[a:b].tobytes()) for p, a, b in zip(new, cuts.tolist(), cuts[1:].tolist()))
         return [b"".join(map(ids.__getitem__, found)) for found in split]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Callable, Iterator
 
@@ -15,7 +14,8 @@ from answerscope.llm.words import slices
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Where white space meets white space or an end of the text, a space is no safe cut.
-_LOOSE = re.compile(r"[\s\x1c-\x1f]{2}|^[\s\x1c-\x1f]|[\s\x1c-\x1f]$")
+_SPACE = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_LOOSE = rf"{_SPACE}{_SPACE}|\A{_SPACE}|{_SPACE}\z"
 
 
 class ChunkCoder:
@@ -32,24 +32,26 @@ class ChunkCoder:
         self.code, self.keep, self.known = code, keep, {}
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        texts = texts.fill_null("").to_pylist()
-        loose = [bool(_LOOSE.search(t)) for t in texts]
-        parts = pc.split_pattern(pa.array(["" if x else t for t, x in zip(texts, loose)], pa.large_string()), " ")
+        texts = texts.fill_null("")
+        is_loose = pc.match_substring_regex(texts, _LOOSE)
+        parts = pc.split_pattern(pc.if_else(is_loose, "", texts).cast(pa.large_string()), " ")
         coded = parts.flatten().dictionary_encode()
-        chunks, codes, cuts = coded.dictionary.to_pylist(), coded.indices.to_pylist(), parts.offsets.to_pylist()
+        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        codes, cuts = coded.indices.to_numpy().tolist(), parts.offsets.to_numpy().tolist()
+        texts, loose = texts.to_numpy(zero_copy_only=False).tolist(), is_loose.to_numpy(zero_copy_only=False).tolist()
         firsts = [chunks[codes[a]] if a < b else "" for a, b in zip(cuts, cuts[1:])]
         later = [" " + c for c in chunks]
-        wanted = {*later, *firsts, *(t for t, x in zip(texts, loose) if x)}
         if len(self.known) > self.keep:
             self.known = {}
-        new = [c for c in wanted if c not in self.known]
+        new = [c for c in {*later, *firsts, *(t for t, x in zip(texts, loose) if x)} if c not in self.known]
         self.known.update(zip(new, self.code(new)))
         ids = [self.known[c] for c in later]
         out = []
         for text, first, x, a, b in zip(texts, firsts, loose, cuts, cuts[1:]):
             out.append(self.known[text] if x else self.known[first] + b"".join(map(ids.__getitem__, codes[a + 1:b])))
-        if len(texts) == 1 and loose[0]:
-            self.known.pop(texts[0], None)
+        for text, x in zip(texts, loose):
+            if x:  # whole texts seldom come again
+                self.known.pop(text, None)
         return out
 
 

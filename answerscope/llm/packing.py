@@ -10,6 +10,7 @@ out to the pieces by their rank among pieces of the same length.
 from __future__ import annotations
 
 import os
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from answerscope.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZE = 2048
+_WORDS = re.compile(r"[ \t\n\r]+|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-&(-/:-@\[-`{-~])")
 
 
 def pack_lengths(counts: dict[int, int], size: int = SIZE) -> list[tuple[list[int], int]]:
@@ -101,21 +103,54 @@ def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
     return ranked.select(*columns, "_rank").mapInArrow(place, schema)
 
 
+class WordCoder:
+    """Ids of texts from a tokenizer that codes words and marks one by one and drops white space.
+
+    Texts are cut at white space and between a letter and a mark, and each
+    distinct word is tokenized once. Many words go to the library as one text,
+    set apart by a mark that has an id of its own.
+    """
+
+    APART = "~"
+
+    def __init__(self, tokenizer: str, keep: int = 400_000):
+        self.library, self.keep, self.known = Tokenizer.from_str(tokenizer), keep, {}
+        self.apart = self._ids(self.APART)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        alone = [w for w in words if self.APART in w or "<|" in w or not w or len(self.apart) != 1]
+        self.known.update((w, self._ids(w).tobytes()) for w in alone)
+        words = [w for w in words if w not in self.known]
+        for k in range(0, len(words), 1000):
+            some = words[k:k + 1000]
+            ids = self._ids(f" {self.APART} ".join(some))
+            cuts = [-1, *np.flatnonzero(ids == self.apart[0]).tolist(), len(ids)]
+            self.known.update((w, ids[a + 1:b].tobytes()) for w, a, b in zip(some, cuts, cuts[1:]))
+
+    def __call__(self, chunks: list[str]) -> list[bytes]:
+        if len(self.known) > self.keep:
+            self.known = {}
+        # Strings of special tokens count in their own case, so their texts stay whole.
+        split = [[c] if "<|" in c else _WORDS.split(c.lower() if c.isascii() else c) for c in chunks]
+        self._learn([w for w in {w for found in split for w in found} if w not in self.known])
+        return [b"".join(map(self.known.__getitem__, found)) for found in split]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end_id: int = 1) -> DataFrame:
     """Cut each document's token ids, closed by ``end_id``, into pieces of at most ``size``.
 
-    ``tokenizer`` is the text of a tokenizer file. Returns ``doc_id``,
+    ``tokenizer`` is the text of a tokenizer file; see WordCoder for the kind
+    it must be. Returns ``doc_id``,
     ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned
     32-bit integers). A null or empty text is the end id alone. Rows are
     treated one by one, also those that repeat a doc_id or have none.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = Tokenizer.from_str(tokenizer)
-
-        def code(chunks: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(chunks, add_special_tokens=False)]
         end = np.array([end_id], "<u4").tobytes()
-        for part, ids in coded(batches, ChunkCoder(code)):
+        for part, ids in coded(batches, ChunkCoder(WordCoder(tokenizer))):
             rows = [(k, at, i + end) for k, i in enumerate(ids) for at in range(0, len(i) // 4 + 1, size)]
             pieces = [i[4 * at:4 * (at + size)] for _, at, i in rows]
             yield pa.RecordBatch.from_arrays([
