@@ -2,8 +2,8 @@
 
 Payloads are parsed once into a ``VARIANT`` with ``try_parse_json``, which
 rejects single quotes and cut-short text. A payload counts as a JSON object
-only when it parses to an object and its text ends at the closing brace
-(``try_parse_json`` would otherwise ignore trailing junk).
+only when it parses to one object and nothing else stands behind it
+(``try_parse_json`` alone would ignore trailing text).
 
 Field readers follow JSON types, not Spark casts: an *integer* is a JSON
 number without fraction or exponent, so ``3`` qualifies while ``3.0`` and
@@ -27,8 +27,11 @@ def _path(key: str) -> str:
 def parse(payload: Column | str) -> Column:
     """VARIANT of a payload that is a JSON object, else SQL null."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(p)
+    # As the only element of an array: text behind the object then fails to parse or counts as another one.
+    parsed = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
+    v = F.try_variant_get(parsed, "$[0]", "variant")
     whole = p.rlike("^[ \\t\\n\\r]*[{]") & p.rlike("[}][ \\t\\n\\r]*$")
+    whole = whole & F.try_variant_get(parsed, "$[1]", "variant").isNull()
     return F.when(whole & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 

@@ -2,6 +2,5 @@
 
 Vocabulary tokens and rankings, distributed row numbering, ordered scans over
 topic partitions, message decoding and quarantine, routing rules, question
-admission, model inference, frequent-item sketches and size-checked
-broadcasts.
+admission, model inference, and frequent-item sketches.
 """

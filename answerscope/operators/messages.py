@@ -22,6 +22,11 @@ DEFAULT_ERROR = "Unknown"
 DEFAULT_QUALITY_BUDGET = 2
 
 
+# A full ISO 8601 date and time, and its zone if it names one; a time without a zone is UTC.
+_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+_ZONE = r"(Z|:\d{2}(\.\d+)?[+-]\d{2}(:?\d{2})?)$"
+
+
 def unique_records(df: DataFrame) -> DataFrame:
     """One row per ``(topic_partition, msg_offset)``.
 
@@ -78,7 +83,8 @@ def error_fields() -> dict[str, Column]:
         "expected": pl.json_string(v, "expected"),
         "error": pl.string_or(v, "error", DEFAULT_ERROR),
         "retries": pl.int_or(v, "retries", 0),
-        "ts": F.try_to_timestamp(ts_text),
+        "ts": F.when(ts_text.rlike(_DATE_TIME), F.try_to_timestamp(
+            F.when(ts_text.rlike(_ZONE), ts_text).otherwise(F.concat(ts_text, F.lit("Z"))))),
     }
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerscope.operators.sizing import bounded_broadcast
 from answerscope.session import ensure_checkpoint_dir
 
 _PID = "__range_id"
@@ -55,8 +54,8 @@ def number_rows(df: DataFrame, order: list[Column], group_cols: list[str] | None
         _PID, *group_cols, "__first",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
-    small = bounded_broadcast(offsets.select(
-        F.col(_PID).alias("__o_pid"), *[F.col(c).alias(f"__o_{c}") for c in group_cols], "__first", "__offset"))
+    small = offsets.select(
+        F.col(_PID).alias("__o_pid"), *[F.col(c).alias(f"__o_{c}") for c in group_cols], "__first", "__offset")
     cond = F.col(_PID) == F.col("__o_pid")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
@@ -101,6 +100,6 @@ def number_by_numeric_key(df: DataFrame, key: str, name: str = "row_no",
                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     within = Window.partitionBy("__bucket").orderBy(F.col(key).asc())
     numbered = bucketed.withColumn("__rn", F.row_number().over(within))
-    joined = numbered.join(bounded_broadcast(offsets), F.col("__bucket") == F.col("__o_bucket"))
+    joined = numbered.join(offsets, F.col("__bucket") == F.col("__o_bucket"))
     return joined.withColumn(name, (F.col("__offset") + F.col("__rn")).cast("long")).drop(
         "__bucket", "__o_bucket", "__offset", "__rn")

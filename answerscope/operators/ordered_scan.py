@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerscope.operators.sizing import bounded_broadcast
 
 BLOCK_SIZE = 1 << 20
 _BLK = "__block"
@@ -63,6 +62,6 @@ def prior_max(df: DataFrame, group_cols: list[str], value_col: str, out_col: str
     cond = F.col(_BLK) == F.col("__c_blk")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"__c_{c}"))
-    joined = rows.join(bounded_broadcast(carry), cond, "left")
+    joined = rows.join(carry, cond, "left")
     return joined.withColumn(out_col, F.greatest("__in_block", "__before")).drop(
         _BLK, "__in_block", "__before", "__c_blk", *[f"__c_{c}" for c in group_cols])

@@ -22,9 +22,15 @@ def require_questions(qa: DataFrame) -> DataFrame:
 
 
 def skip_answered(questions: DataFrame, results: DataFrame, question_col: str = "question") -> DataFrame:
-    """Questions whose exact text is not stored; a null question is never stored."""
-    stored = results.select(F.col("question").alias("__stored")).distinct()
-    return questions.join(stored, questions[question_col] == stored["__stored"], "left_anti")
+    """Questions whose exact text is not stored; a null question is never stored.
+
+    Both sides of the join are plain exchanges, which adaptive execution can
+    split where one question holds many rows. Null questions stay out of it.
+    """
+    stored = results.select(F.col("question").alias("__stored"))
+    asked = questions.where(F.col(question_col).isNotNull())
+    open_questions = asked.join(stored, asked[question_col] == stored["__stored"], "left_anti")
+    return open_questions.unionByName(questions.where(F.col(question_col).isNull()))
 
 
 def to_requests(questions: DataFrame, run_id: str | None = None,

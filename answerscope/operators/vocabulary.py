@@ -2,8 +2,8 @@
 
 A token is a lower-cased piece of text between ``WORD_DELIMITERS`` with every
 character outside a-z deleted, at least two letters long, and not a stopword.
-Counting runs as explode -> broadcast anti join with the (size-checked)
-stopword set -> partial and final hash aggregate; ranking the top ``k`` per
+Counting runs as explode -> anti join with the stopword set ->
+partial and final hash aggregate; ranking the top ``k`` per
 corpus uses a window whose row limit Spark applies before the shuffle
 (``WindowGroupLimit``), so only ``k`` rows per corpus and task move.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from answerscope.functions.text import candidate_words, strip_ws
 from answerscope.operators.numbering import number_rows
-from answerscope.operators.sizing import bounded_broadcast, small_values
 
 HUMAN = "human"
 LLM = "llm"
@@ -76,8 +75,8 @@ def explode_candidates(texts: DataFrame, text_col: str = "text", keep: list[str]
 
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Anti join of the ``word`` column against the stopword set (broadcast when small)."""
-    return tokens.join(bounded_broadcast(stopwords), on="word", how="left_anti")
+    """Anti join of the ``word`` column against the stopword set (Spark broadcasts it by its size in bytes)."""
+    return tokens.join(stopwords, on="word", how="left_anti")
 
 
 def tokens(texts: DataFrame, stopwords: DataFrame, text_col: str = "text",
@@ -89,10 +88,11 @@ def tokens(texts: DataFrame, stopwords: DataFrame, text_col: str = "text",
 def token_lists(texts: DataFrame, stopwords: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``tokens``: the ordered token list of each text (repeats kept).
 
-    The stopword set is measured, then inlined as a hash set
-    (``In`` -> ``InSet``), so each row is filtered in place without a shuffle.
+    The stopwords, a dictionary whose size does not follow the texts, are
+    inlined as a hash set (``In`` -> ``InSet``), so each row is filtered in
+    place without a shuffle.
     """
-    words = small_values(stopwords, "word")
+    words = [r.word for r in stopwords.select("word").distinct().collect()]
     cands = candidate_words(text_col)
     if words:
         toks = F.filter(cands, lambda w: ~w.isin(words))

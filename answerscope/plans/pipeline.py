@@ -12,6 +12,8 @@ job's work folder, which cuts lineage between rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,9 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
     requests = tables.spread(_initial_requests(spark, root, run_id).unionByName(retry_requests))
     pending_answers = answers.select(*REQUEST_COLUMNS, "answer")
 
-    max_rounds = (max_retries + 1) * (budget + 1) + 1
-    for round_no in range(1, max_rounds + 1):
+    # Counters below 0 would only add rounds: they start at 0.
+    requests = requests.withColumns({c: F.greatest(F.col(c), F.lit(0)) for c in ("retries", "quality_retries")})
+    for round_no in itertools.count(1):
         rdir = f"{work}/round={round_no:04d}"
         outcomes = jobs.answer_outcomes(requests.select(*REQUEST_COLUMNS), client_factory)
         outcomes.write.mode("overwrite").parquet(f"{rdir}/outcomes")

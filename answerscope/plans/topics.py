@@ -448,8 +448,9 @@ def question_failure_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _used_validated(spark: SparkSession, root: str, *required: str) -> DataFrame:
-    """Distinct validated records with typed fields, keeping those where ``required`` are non-null."""
-    df = msg.decode_validated(_topic(spark, root, "validated_topic"))
+    """Distinct validated records where the ``required`` fields are non-null; no other field is shuffled."""
+    fields = {name: column for name, column in msg.validated_fields().items() if name in required}
+    df = msg.decoded(_topic(spark, root, "validated_topic"), fields)
     for c in required:
         df = df.where(F.col(c).isNotNull())
     return df

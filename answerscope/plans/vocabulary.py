@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from answerscope.functions.text import split_ws
 from answerscope.operators import vocabulary as voc
 from answerscope.operators.reuse import materialize
-from answerscope.operators.sizing import bounded_broadcast
 from answerscope.operators.sketches import approx_counts
 from answerscope.sources import tables
 from answerscope.sources.text_files import read_stopword_lines
@@ -293,7 +292,7 @@ def stopword_share_by_corpus(spark: SparkSession, root: str) -> DataFrame:
     corpora = voc.answer_corpora(tables.qa_records(spark, root), tables.answered_snapshot(spark, root))
     stop = voc.stopword_words(tables.stopword_lines(spark, root)).withColumn("is_stop", F.lit(True))
     cands = voc.explode_candidates(corpora, keep=["corpus"])
-    marked = cands.join(bounded_broadcast(stop), on="word", how="left")
+    marked = cands.join(stop, on="word", how="left")
     agg = marked.groupBy("corpus").agg(
         F.count(F.lit(1)).alias("n_candidates"),
         F.count("is_stop").alias("n_stopwords"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every job relies on; applied only where the session leaves them unset.
@@ -38,7 +39,9 @@ def build_session(app_name: str = "answerscope", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    merged = dict(DEFAULT_CONF)
+    SparkContext._ensure_initialized()  # lets SparkConf see what spark-submit was given
+    given = SparkConf()
+    merged = {key: value for key, value in DEFAULT_CONF.items() if not given.contains(key)}
     merged.update(conf or {})
     for key, value in merged.items():
         builder = builder.config(key, value)

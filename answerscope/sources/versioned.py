@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from answerscope.operators.sizing import bounded_broadcast
 
 _PREFIX = "v="
 
@@ -72,11 +71,11 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: list[str], order:
 
     Both inputs hold at most one row per key; the result is the table after
     the upsert. Applying the same updates twice gives the same table. Only
-    keys present in ``updates`` can change: their (size-checked) key set is
-    broadcast, so untouched rows of the table pass through without a shuffle.
+    keys present in ``updates`` can change: where their key set is small,
+    Spark broadcasts it, and untouched rows pass through without a shuffle.
     """
     cols = current.columns
-    touched_keys = bounded_broadcast(updates.select(*keys).distinct())
+    touched_keys = updates.select(*keys).distinct()
     untouched = current.join(touched_keys, keys, "left_anti")
     touched = current.join(touched_keys, keys, "left_semi")
     both = touched.select(*cols, F.lit(0).alias("__side")).unionByName(
@@ -89,7 +88,7 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: list[str], order:
 
 def replace_keys(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``updates`` replace rows of ``current`` with the same key."""
-    kept = current.join(bounded_broadcast(updates.select(*keys).distinct()), keys, "left_anti")
+    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(updates.select(*current.columns))
 
 

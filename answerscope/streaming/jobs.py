@@ -31,7 +31,6 @@ from answerscope.operators import messages as msg
 from answerscope.operators import routing
 from answerscope.operators.numbering import number_rows
 from answerscope.operators.questions import skip_answered, to_requests
-from answerscope.operators.sizing import bounded_broadcast
 from answerscope.sources import versioned
 from answerscope.sources.topic_io import publish
 
@@ -152,7 +151,7 @@ def answer_word_counts(answers: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Streaming aggregate: running count of cleaned, stopword-free words in model answers."""
     rows = unique_stream(answers).select(pl.json_string(pl.parse("payload"), "answer").alias("text"))
     words = rows.select(F.explode(candidate_words("text")).alias("word"))
-    kept = words.join(bounded_broadcast(stopwords.select("word")), "word", "left_anti")
+    kept = words.join(stopwords.select("word"), "word", "left_anti")
     return kept.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
