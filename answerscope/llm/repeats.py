@@ -35,7 +35,7 @@ from answerscope.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PREFIX = 4  # words of a prefix
-GROUP = 100_000  # contexts of one suffix tree, about 50 MB
+TREE_WORDS = 8_000_000  # words of all suffixes in one tree, 64 MB
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,6 +229,8 @@ def cut_repeated_passages(docs: DataFrame, window: int = 13, one_space: bool = F
     each other; a row with a null doc_id is left out of the comparison.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # A context has half a window of suffixes on average, each a window long.
+    group = max(1, 2 * TREE_WORDS // window ** 2)
     listed = docs.where("doc_id IS NOT NULL").mapInArrow(_list_contexts(window), "prefix long, context long, doc_id long")
     of_prefix = Window.partitionBy("prefix").orderBy("context", "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
@@ -236,7 +238,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 13, one_space: bool = F
     seen = listed.select(
         "doc_id", "context", F.min("doc_id").over(of_prefix).alias("low"), F.max("doc_id").over(of_prefix).alias("high"),
         (F.min("context").over(of_prefix) < F.max("context").over(of_prefix)).alias("varied"),
-        (F.count("*").over(of_prefix) > GROUP).alias("many"), F.min("doc_id").over(of_context).alias("first"))
+        (F.count("*").over(of_prefix) > group).alias("many"), F.min("doc_id").over(of_context).alias("first"))
     seen = seen.where("low < high AND (doc_id > first OR varied)")
     listed_as = {"covered": "doc_id > first", "open": "doc_id = first AND NOT many", "crowded": "doc_id = first AND many"}
     by_doc = cut(seen.groupBy("doc_id").agg(
@@ -247,7 +249,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 13, one_space: bool = F
     asked = docs.repartition("doc_id").join(by_doc, "doc_id", "left")
     suffixes = asked.select("doc_id", "text", "open").mapInArrow(
         _open_contexts(window), "prefix long, doc_id long, start long, words binary")
-    trees = max(1, -(-(n_open or 0) // GROUP))
+    trees = max(1, -(-(n_open or 0) // group))
     passages = (suffixes.groupBy(F.pmod("prefix", F.lit(trees)).alias("tree"))
                 .applyInArrow(_suffix_tree(window), "doc_id long, start long, end long"))
     if n_crowded:

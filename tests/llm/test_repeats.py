@@ -48,7 +48,7 @@ def some_rows(seed, n=150):
 
 @pytest.mark.parametrize("window, group", [(13, 100_000), (13, 5), (3, 100_000), (6, 20)])
 def test_removed_words_equal_a_full_lookup(spark, monkeypatch, window, group):
-    monkeypatch.setattr(repeats, "GROUP", group)
+    monkeypatch.setattr(repeats, "TREE_WORDS", group * window ** 2 // 2 + window)
     rows = some_rows(window)
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = sorted(tuple(r) for r in cut_repeated_passages(df, window, one_space=True).collect())
