@@ -191,7 +191,10 @@ def fit(texts: list[str]) -> SkipChain:
 def fit_on(docs: DataFrame, rows: int = SAMPLE_ROWS) -> SkipChain:
     """Fit on up to ``rows`` texts with a digit or an @, drawn by a hash of the text."""
     some = docs.where(F.length("text") <= SAMPLE_CHARS).where(F.col("text").rlike("[0-9@]")).select("text")
-    drawn = some.orderBy(F.xxhash64("text")).limit(rows).toArrow()
+    some = some.withColumn("mark", F.xxhash64("text"))
+    # Only the hashes are ordered; each text drawn comes once, however many copies it has.
+    marks = some.select("mark").distinct().orderBy("mark").limit(rows)
+    drawn = some.join(marks, "mark").groupBy("mark").agg(F.min("text").alias("text")).orderBy("mark").toArrow()
     return fit(drawn.column("text").to_pylist())
 
 
