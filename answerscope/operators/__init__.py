@@ -2,5 +2,5 @@
 
 Vocabulary tokens and rankings, distributed row numbering, ordered scans over
 topic partitions, message decoding and quarantine, routing rules, question
-admission, model inference, and frequent-item sketches.
+admission, the state of open requests, and model inference.
 """

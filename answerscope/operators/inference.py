@@ -3,8 +3,8 @@
 Each partition opens one client and sends one single-turn prompt per row;
 the reply is stripped of outer white space. A failed call does not fail the
 task: its row carries the ``error`` text instead of an answer, so every
-request yields exactly one outcome. ``concurrency`` bounds how many model
-calls run at once across the cluster (one per partition).
+request yields exactly one outcome. ``concurrency`` partitions with
+``in_flight`` calls each bound how many run at once across the cluster.
 
 Model calls are side effects: callers write the outcomes once and split the
 written table, so answers and errors never trigger a second call.
@@ -15,8 +15,9 @@ from __future__ import annotations
 import json
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -55,29 +56,35 @@ def chat_client_factory(host: str) -> ClientFactory:
 
 
 def generate_answers(df: DataFrame, client_factory: ClientFactory, question_col: str = "question",
-                     prefix: str = "", model: str = DEFAULT_MODEL, concurrency: int | None = None) -> DataFrame:
-    """Add ``answer`` (stripped reply, or null) and ``error`` (null on success) to every row."""
+                     prefix: str = "", model: str = DEFAULT_MODEL, concurrency: int | None = None,
+                     in_flight: int = 8) -> DataFrame:
+    """Add ``answer`` (stripped reply, or null) and ``error`` (null on success) to every row.
+
+    Each partition keeps up to ``in_flight`` calls open at a time, so a
+    client must allow calls from several threads. Other columns pass through
+    as they are.
+    """
     schema = StructType(list(df.schema.fields) + [
         StructField("answer", StringType()), StructField("error", StringType()),
     ])
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory(model)
-        for pdf in batches:
-            answers, errors = [], []
-            for question in pdf[question_col]:
-                if question is None or (isinstance(question, float) and pd.isna(question)):
-                    answers.append(None)
-                    errors.append(NO_QUESTION)
-                    continue
-                try:
-                    answers.append(str(client(prefix + question)).strip())
-                    errors.append(None)
-                except Exception:
-                    answers.append(None)
-                    errors.append(CONNECTION_FAILED)
-            yield pdf.assign(answer=answers, error=errors)
+
+        def ask(question: str | None) -> tuple[str | None, str | None]:
+            if question is None:
+                return None, NO_QUESTION
+            try:
+                return str(client(prefix + question)).strip(), None
+            except Exception:
+                return None, CONNECTION_FAILED
+
+        with ThreadPoolExecutor(in_flight) as calls:
+            for batch in batches:
+                outcomes = list(calls.map(ask, batch.column(question_col).to_pylist()))
+                columns = [pa.array([o[k] for o in outcomes], pa.string()) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "answer", "error"])
 
     if concurrency:
         df = df.repartition(concurrency)
-    return df.mapInPandas(call, schema)
+    return df.mapInArrow(call, schema)

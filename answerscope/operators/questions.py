@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +35,14 @@ def skip_answered(questions: DataFrame, results: DataFrame, question_col: str =
 
 
 def to_requests(questions: DataFrame, run_id: str | None = None,
-                quality_budget: int = QUALITY_BUDGET) -> DataFrame:
-    """First-try request rows: a run-unique ``request_id`` and zeroed counters."""
+                quality_budget: int = QUALITY_BUDGET, keep: Sequence[str] = ()) -> DataFrame:
+    """First-try request rows: a run-unique ``request_id`` and zeroed counters, then the columns to ``keep``."""
     run_id = run_id or uuid.uuid4().hex
     return questions.select(
         F.concat(F.lit(run_id + "-"), F.col("id").cast("string")).alias("request_id"),
         "id", "question", "expected",
         F.lit(0).alias("retries"), F.lit(0).alias("quality_retries"),
-        F.lit(quality_budget).alias("max_flink_retries"),
+        F.lit(quality_budget).alias("max_flink_retries"), *keep,
     )
 
 

@@ -69,7 +69,7 @@ def retry_delay_s(error: Column, retries: Column, seed: int, *keys: Column) -> C
 
 
 def quality_route(score: Column, quality_retries: Column, threshold: float = QUALITY_THRESHOLD,
-                  budget: int = QUALITY_BUDGET) -> Column:
+                  budget: int | Column = QUALITY_BUDGET) -> Column:
     """'accept' at or above the threshold, 'reask' within the budget, else 'dead'."""
     return (
         F.when(score >= threshold, F.lit(ACCEPT))

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscope.functions import payload as pl
+from answerscope.operators import attempts
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
-from answerscope.operators.inference import ClientFactory, generate_answers
+from answerscope.operators.inference import NO_QUESTION, ClientFactory, generate_answers
 from answerscope.operators.numbering import number_rows
-from answerscope.operators.questions import require_questions, skip_answered
-from answerscope.plans import questions, topics
+from answerscope.operators.questions import require_questions, skip_answered, to_requests
+from answerscope.operators.reuse import materialize
 from answerscope.session import new_work_dir
 from answerscope.sources import tables, versioned
 from answerscope.streaming import jobs
@@ -31,26 +32,45 @@ from answerscope.streaming import jobs
 REQUEST_COLUMNS = ["request_id", "id", "question", "expected", "retries", "quality_retries"]
 
 
-def generate_answers_batch(spark: SparkSession, root: str, client_factory: ClientFactory,
-                           concurrency: int | None = None) -> DataFrame:
-    """Send every unanswered listed question to the model once; keep the reply or the failure."""
-    qa = require_questions(tables.qa_records(spark, root)).select(
+def _listed(spark: SparkSession, root: str) -> DataFrame:
+    return require_questions(tables.qa_records(spark, root)).select(
         F.col("record_no").alias("id"), F.col("question_text").alias("question"),
         F.col("best_answer_text").alias("expected"))
-    pending = skip_answered(qa, tables.answered_snapshot(spark, root))
-    answered = generate_answers(pending, client_factory, concurrency=concurrency)
-    return answered.select("id", "question", "expected", "answer", "error")
 
 
-def _initial_requests(spark: SparkSession, root: str, run_id: str | None) -> DataFrame:
-    """Admitted first tries plus in-flight requests of the request topic without an outcome."""
-    admitted = questions.admit_unanswered_questions(spark, root, run_id).select(*REQUEST_COLUMNS)
-    waiting = topics.requests_without_outcome(spark, root).select("request_id")
-    in_flight = msg.decode_requests(tables.topic(spark, root, "request_topic")).join(waiting, "request_id")
-    latest = in_flight.groupBy("request_id").agg(F.max_by(
-        F.struct(*[c for c in REQUEST_COLUMNS if c != "request_id"]),
-        F.struct("retries", "quality_retries", "created_at", "topic_partition", "msg_offset")).alias("r"))
-    return admitted.unionByName(latest.select("request_id", "r.*"))
+def generate_answers_batch(spark: SparkSession, root: str, client_factory: ClientFactory,
+                           concurrency: int | None = None) -> DataFrame:
+    """Ask the model each unanswered question text once; every record that lists it gets the reply or the failure."""
+    pending = skip_answered(_listed(spark, root), tables.answered_snapshot(spark, root))
+    texts = pending.where(F.col("question").isNotNull()).select("question").distinct()
+    replies = materialize(generate_answers(texts, client_factory, concurrency=concurrency))
+    # A null question finds no reply.
+    return pending.join(replies, "question", "left").select(
+        "id", "question", "expected", "answer",
+        F.when(F.col("question").isNull(), F.lit(NO_QUESTION)).otherwise(F.col("error")).alias("error"))
+
+
+def _open_work(spark: SparkSession, root: str, validated_at: DataFrame,
+               max_retries: int) -> tuple[DataFrame, DataFrame]:
+    """What the topics leave to do: requests to ask the model, and answers to put through the quality gate.
+
+    The newest record of a request decides: an error is tried again only if
+    no later attempt or answer followed. Answers from before the last
+    validation of their question were judged already.
+    """
+    names = ("request_topic", "error_topic", "answer_topic")
+    requests, errors, answers = (tables.topic(spark, root, name) for name in names)
+    newest = materialize(attempts.newest_attempts(requests, errors, answers))
+    v = F.col("__v")
+    waiting = attempts.with_texts(newest.where(F.col("kind") == attempts.REQUEST), requests, {
+        "id": pl.json_id(v), "question": pl.json_string(v, "question"), "expected": pl.json_string(v, "expected")})
+    retries = attempts.open_retries(newest, errors, tables.qa_records(spark, root), max_retries)
+
+    current = newest.where(F.col("kind") == attempts.ANSWER).select(*msg.RECORD_KEY, F.lit(True).alias("current"))
+    given = msg.decode_answers(answers).join(current, msg.RECORD_KEY, "left").where("current OR request_id IS NULL")
+    given = given.join(validated_at, "question", "left").where("validated_at IS NULL OR created_at > validated_at")
+    return (waiting.select(*REQUEST_COLUMNS).unionByName(retries.select(*REQUEST_COLUMNS)),
+            given.select(*REQUEST_COLUMNS, "answer", F.col("created_at").alias("answered_at")))
 
 
 def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
@@ -59,32 +79,24 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
                 work_dir: str | None = None) -> DataFrame:
     """Run the closed loop to the end and return the final result table.
 
-    Pending work found in the topic exports joins the first round: errors
-    still within their retry budget, answers not yet validated, and validated
-    answers not yet stored.
+    Pending work found in the topic exports joins the first round: requests
+    without an outcome, open errors within their retry budget, answers not
+    yet validated, and validated answers not yet stored.
     """
     work = work_dir or new_work_dir(spark, "answer_loop")
     table_path = f"{work}/results"
-    snapshot = tables.answered_snapshot(spark, root)
-    base = snapshot.select("question", "score", "llm_response", "retries",
-                           F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("int").alias("topic_partition"),
-                           F.lit(None).cast("bigint").alias("msg_offset"))
+    schema = spark.createDataFrame([], jobs.RESULT_SCHEMA).schema
     validated = jobs.validated_for_persist(tables.topic(spark, root, "validated_topic")).where(
         F.col("__reason").isNull())
-    winners = validated.groupBy("question").agg(F.max_by(
-        F.struct("score", "llm_response", "retries", "seq", "topic_partition", "msg_offset"),
-        F.struct(*jobs.RESULT_ORDER)).alias("w")).select("question", "w.*")
-    versioned.commit(versioned.merge_latest(base, winners, ["question"], jobs.RESULT_ORDER), table_path, 0)
+    versioned.commit(versioned.merge_latest(
+        jobs.unnumbered(tables.answered_snapshot(spark, root)), jobs.latest_per_question(validated),
+        ["question"], jobs.RESULT_ORDER), table_path, 0)
     seq_base = validated.select(F.coalesce(F.max("seq"), F.lit(0))).first()[0] + 1
+    validated_at = materialize(validated.groupBy("question").agg(F.max("created_at").alias("validated_at")))
 
-    # Pending errors and answers of the exports re-enter the loop as requests or validations.
-    error_fields = {**msg.error_fields(), "quality_retries": pl.int_or(F.col("__v"), "quality_retries", 0)}
-    errors = msg.decoded(tables.topic(spark, root, "error_topic"), error_fields)
-    retry_requests = errors.where(F.col("retries") < max_retries).select(
-        "request_id", "id", "question", "expected", "retries", "quality_retries")
-    answers = msg.decode_answers(tables.topic(spark, root, "answer_topic"))
-    requests = tables.spread(_initial_requests(spark, root, run_id).unionByName(retry_requests))
-    pending_answers = answers.select(*REQUEST_COLUMNS, "answer")
+    open_requests, pending_answers = _open_work(spark, root, validated_at, max_retries)
+    admitted = skip_answered(_listed(spark, root), versioned.read_latest(spark, table_path, schema))
+    requests = tables.spread(to_requests(admitted, run_id).select(*REQUEST_COLUMNS).unionByName(open_requests))
 
     # Counters below 0 would only add rounds: they start at 0.
     requests = requests.withColumns({c: F.greatest(F.col(c), F.lit(0)) for c in ("retries", "quality_retries")})
@@ -97,7 +109,8 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
         failed.where(F.col("retries") >= max_retries).write.mode("overwrite").parquet(f"{rdir}/dead_errors")
         retry = failed.where(F.col("retries") < max_retries).select(*REQUEST_COLUMNS)
 
-        got = outcomes.where(F.col("error").isNull()).select(*REQUEST_COLUMNS, "answer")
+        got = outcomes.where(F.col("error").isNull()).select(
+            *REQUEST_COLUMNS, "answer", F.lit(None).cast("timestamp").alias("answered_at"))
         if round_no == 1:
             got = got.unionByName(pending_answers)
         gated = jobs.gate_answers(got, threshold, budget)
@@ -107,17 +120,16 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
             "request_id", "id", "question", "expected", "retries",
             F.col("next_quality_retries").alias("quality_retries"))
         accepted = gated.where(F.col("route") == routing.ACCEPT)
-        numbered = number_rows(accepted, [F.col("request_id").asc_nulls_first(), F.col("id").asc_nulls_first(),
+        # Answers found in the topic come before the new ones, the oldest first.
+        numbered = number_rows(accepted, [F.col("answered_at").asc_nulls_last(),
+                                          F.col("request_id").asc_nulls_first(), F.col("id").asc_nulls_first(),
                                           F.col("retries").asc(), F.col("quality_retries").asc(),
                                           F.col("answer").asc_nulls_first()], name="__n")
         new_rows = numbered.where(F.col("question").isNotNull()).select(
             "question", "score", F.col("answer").alias("llm_response"), "retries",
             (F.lit(seq_base) + F.lit(round_no).cast("long") * F.lit(jobs.SEQ_BATCH_SHIFT) + F.col("__n")).alias("seq"),
             F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("bigint").alias("msg_offset"))
-        round_winners = new_rows.groupBy("question").agg(F.max_by(
-            F.struct("score", "llm_response", "retries", "seq", "topic_partition", "msg_offset"),
-            F.struct(*jobs.RESULT_ORDER)).alias("w")).select("question", "w.*")
-        schema = spark.createDataFrame([], jobs.RESULT_SCHEMA).schema
+        round_winners = jobs.latest_per_question(new_rows)
         current = versioned.read_latest(spark, table_path, schema)
         versioned.commit(versioned.merge_latest(current, round_winners, ["question"], jobs.RESULT_ORDER),
                          table_path, round_no)
@@ -125,9 +137,7 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
         requests_next = retry.unionByName(reask)
         requests_next.write.mode("overwrite").parquet(f"{rdir}/next_requests")
         requests = tables.spread(spark.read.parquet(f"{rdir}/next_requests"))
-        pending_answers = None
         if requests.limit(1).count() == 0:
             break
-    schema = spark.createDataFrame([], jobs.RESULT_SCHEMA).schema
     return versioned.read_latest(spark, table_path, schema).select(
         "question", "score", "llm_response", "retries", "seq")

@@ -8,6 +8,8 @@ export (``spark.sql.adaptive.skewJoin.enabled``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from answerscope.functions.scoring import with_score
 from answerscope.functions.text import is_blank, loose_form
 from answerscope.operators.numbering import number_by_numeric_key
 from answerscope.operators.questions import require_questions, skip_answered, to_question_list, to_requests
+from answerscope.operators.reuse import materialize
 from answerscope.plans import duckdb_json as dj
+from answerscope.session import new_work_dir
 from answerscope.sources import tables
+from answerscope.sources.topic_io import Send, to_folders
 
 
 def numbered_questions(qa: DataFrame) -> DataFrame:
@@ -98,8 +103,17 @@ def already_answered_questions(spark: SparkSession, root: str) -> DataFrame:
     return j.select("record_no", "question_text", "stored_score")
 
 
-def admit_unanswered_questions(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """First-try requests for every listed question not already stored.
+def send_requests(requests: DataFrame, work: str, send: Send | None = None, unsent: Sequence[str] = ()) -> DataFrame:
+    """Store request rows, send them as messages without the columns ``unsent``, and return the stored rows."""
+    requests.write.parquet(f"{work}/requests")
+    rows = requests.sparkSession.read.parquet(f"{work}/requests")
+    (send or to_folders(work))("request_topic", rows.drop(*unsent), 0)
+    return rows
+
+
+def admit_unanswered_questions(spark: SparkSession, root: str, run_id: str | None = None,
+                               send: Send | None = None) -> DataFrame:
+    """Send a first-try request for every listed question not already stored, and return the requests.
 
     The result table is read when the job is built, so each run sees the
     table as it stands at its start.
@@ -108,7 +122,7 @@ def admit_unanswered_questions(spark: SparkSession, root: str, run_id: str | Non
         F.col("record_no").alias("id"), F.col("question_text").alias("question"),
         F.col("best_answer_text").alias("expected"))
     pending = skip_answered(qa, tables.answered_snapshot(spark, root))
-    return to_requests(pending, run_id)
+    return send_requests(to_requests(pending, run_id), new_work_dir(spark, "admit_unanswered_questions"), send)
 
 
 UNREQUESTED_QUESTIONS_SQL = f"""
@@ -241,9 +255,13 @@ def qa_record_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_records(qa: DataFrame) -> DataFrame:
-    """Adds ``reasons`` (ordered problem labels) and ``valid`` to export records."""
-    firsts = qa.where(F.col("question_text").isNotNull()).groupBy("question_text").agg(
-        F.min("record_no").alias("__first_no"))
+    """Adds ``reasons`` (ordered problem labels) and ``valid`` to export records.
+
+    Texts held by several records are stored first. The join then reads two
+    plain shuffles, which adaptive execution can split at a very common text.
+    """
+    firsts = materialize(qa.where(F.col("question_text").isNotNull()).groupBy("question_text").agg(
+        F.min("record_no").alias("__first_no"), F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n"))
     j = qa.join(firsts, "question_text", "left")
     checks = F.array(
         F.when(is_blank("question_text"), F.lit("question_missing")),

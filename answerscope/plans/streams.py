@@ -10,7 +10,9 @@ queries over Kafka or a landing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from answerscope.functions import payload as pl
 from answerscope.operators import vocabulary as voc
 from answerscope.plans import duckdb_json as dj
 from answerscope.session import new_work_dir
@@ -113,10 +115,17 @@ def route_errors_for_retry(spark: SparkSession, root: str) -> DataFrame:
         "route", "delay_s", "not_before")
 
 
+def last_seq(validated: DataFrame) -> int:
+    """The largest ``seq`` among records of the validated topic, or 0."""
+    seq = pl.json_int(pl.parse("payload"), "seq", "bigint")
+    return validated.select(F.coalesce(F.max(seq), F.lit(0))).first()[0]
+
+
 def validate_answers(spark: SparkSession, root: str) -> DataFrame:
     """Every model answer scored and routed by the quality gate."""
     paths = _paths(spark, "validate_answers")
-    jobs.validate_stream(_topic_stream(spark, root, "answer_topic"), paths)
+    jobs.validate_stream(_topic_stream(spark, root, "answer_topic"), paths,
+                         last_seq=last_seq(tables.topic(spark, root, "validated_topic")))
     return jobs.read_batches(spark, paths.validated_rows, jobs.VALIDATED_ROWS_SCHEMA)
 
 

@@ -47,13 +47,14 @@ def _fields(spark: SparkSession, root: str, name: str, **fields) -> DataFrame:
     return msg.unique_records(base.select(*msg.RECORD_COLUMNS, *[c.alias(k) for k, c in cols.items()]))
 
 
-def _requests_by_request_id(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct decoded requests with a string request_id, hash-partitioned by request_id.
+def _requests_by_request_id(spark: SparkSession, root: str, *names: str) -> DataFrame:
+    """Distinct requests with a string request_id and the fields ``names``, hash-partitioned by request_id.
 
     Copies are removed after the single shuffle, so a following aggregation
     keyed by request_id runs in place.
     """
-    rows = msg.decoded(_topic(spark, root, "request_topic"), msg.request_fields(), dedupe=False)
+    fields = {name: column for name, column in msg.request_fields().items() if name in ("request_id", *names)}
+    rows = msg.decoded(_topic(spark, root, "request_topic"), fields, dedupe=False)
     return msg.unique_records(rows.where(F.col("request_id").isNotNull()).repartition("request_id"))
 
 
@@ -167,7 +168,7 @@ GROUP BY request_id, retries, quality_retries
 
 def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
     """One row per attempt ``(request_id, retries, quality_retries)``, keeping the earliest record."""
-    req = _requests_by_request_id(spark, root)
+    req = _requests_by_request_id(spark, root, "id", "question", "retries", "quality_retries")
     order = F.struct("created_at", "topic_partition", "msg_offset")
     kept = F.min_by(F.struct("id", "question", "created_at"), order)
     return req.groupBy("request_id", "retries", "quality_retries").agg(
@@ -527,10 +528,14 @@ FROM a GROUP BY retries, quality_retries
 
 def answers_missing_expected(spark: SparkSession, root: str) -> DataFrame:
     """Answers without a usable expected answer, by retry and re-ask count."""
-    ans = msg.decode_answers(_topic(spark, root, "answer_topic"))
+    ans = _fields(
+        spark, root, "answer_topic",
+        retries=lambda v: pl.int_or(v, "retries", 0), quality_retries=lambda v: pl.int_or(v, "quality_retries", 0),
+        missing=lambda v: is_blank(pl.json_string(v, "expected")),
+    )
     agg = ans.groupBy("retries", "quality_retries").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
-        F.count_if(is_blank("expected")).cast("long").alias("n_missing_expected"),
+        F.count_if("missing").cast("long").alias("n_missing_expected"),
     )
     return agg.withColumn("share_missing", F.col("n_missing_expected") / F.col("n"))
 
@@ -552,7 +557,7 @@ WHERE NOT list_contains(seen, m)
 
 def attempt_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Requests whose retry attempts skip a number."""
-    req = _requests_by_request_id(spark, root).where(F.col("quality_retries") == 0)
+    req = _requests_by_request_id(spark, root, "retries", "quality_retries").where(F.col("quality_retries") == 0)
     per = req.groupBy("request_id").agg(
         F.collect_set("retries").alias("seen"), F.max("retries").alias("max_retries"))
     expected = F.when(F.col("max_retries") >= 0, F.sequence(F.lit(0), F.col("max_retries"))).otherwise(
@@ -780,8 +785,11 @@ FROM e WHERE retries >= 5 GROUP BY error
 
 def dead_letter_report(spark: SparkSession, root: str) -> DataFrame:
     """Failures out of retries, by error text, with the questions and requests they affect."""
-    err = msg.decode_errors(_topic(spark, root, "error_topic")).where(
-        F.col("retries") >= routing.MAX_RETRIES)
+    err = _fields(
+        spark, root, "error_topic",
+        error=lambda v: pl.string_or(v, "error", msg.DEFAULT_ERROR), retries=lambda v: pl.int_or(v, "retries", 0),
+        id=pl.json_id, request_id=lambda v: pl.json_string(v, "request_id"),
+    ).where(F.col("retries") >= routing.MAX_RETRIES)
     return err.groupBy("error").agg(
         F.count(F.lit(1)).cast("long").alias("n_dead"),
         F.count_distinct("id").cast("long").alias("n_questions"),
@@ -805,8 +813,10 @@ FROM c GROUP BY retries, delay_class
 
 def retry_attempt_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Error records per retry count and delay class."""
-    err = msg.decode_errors(_topic(spark, root, "error_topic")).withColumn(
-        "delay_class", routing.delay_class(F.col("error")))
+    err = _fields(
+        spark, root, "error_topic", retries=lambda v: pl.int_or(v, "retries", 0),
+        delay_class=lambda v: routing.delay_class(pl.json_string(v, "error")),
+    )
     counts = err.groupBy("retries", "delay_class").agg(F.count(F.lit(1)).cast("long").alias("n"))
     # One row per retry count and delay class: a window over them gives the total.
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
@@ -823,9 +833,9 @@ FROM r
 
 def triage_requests(spark: SparkSession, root: str) -> DataFrame:
     """Label requests that keyword rules fail without calling the model."""
-    req = msg.decode_requests(_topic(spark, root, "request_topic"))
-    return req.select("topic_partition", "msg_offset", "id",
-                      routing.triage_label(F.col("question")).alias("label"))
+    req = _fields(spark, root, "request_topic", id=pl.json_id,
+                  label=lambda v: routing.triage_label(pl.json_string(v, "question")))
+    return req.select("topic_partition", "msg_offset", "id", "label")
 
 
 # ------------------------------------------------------------------ result table

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from answerscope.functions.text import split_ws
 from answerscope.operators import vocabulary as voc
 from answerscope.operators.reuse import materialize
-from answerscope.operators.sketches import approx_counts
 from answerscope.sources import tables
 from answerscope.sources.text_files import read_stopword_lines
 
@@ -438,15 +437,17 @@ def top_words_overlap(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_top_words(spark: SparkSession, root: str, counters: int = 2000) -> DataFrame:
-    """Top 50 words per corpus from bounded-memory frequent-item summaries.
+def approx_top_words(spark: SparkSession, root: str, tracked: int = 10_000) -> DataFrame:
+    """Top 50 words per corpus from Spark's frequent-items sketch.
 
-    Every ``approx_count`` is at most ``T / (counters + 1)`` below the exact
-    count of a corpus of ``T`` tokens (0.05% of ``T`` with the default), and
-    never above it; so any word whose count beats the 50th largest by more
-    than twice that margin is listed.
+    The sketch tracks ``tracked`` words per corpus. Every ``approx_count``
+    lies within ``3.5 / tracked`` of the corpus's token total from the exact
+    count (0.035% with the default), so any word whose count beats the 50th
+    largest by more than twice that margin is listed.
     """
-    counts = approx_counts(_corpus_tokens(spark, root), "corpus", "word", counters)
+    found = _corpus_tokens(spark, root).groupBy("corpus").agg(
+        F.expr(f"approx_top_k(word, {voc.TOP_K}, {tracked})").alias("top"))
+    counts = found.select("corpus", F.inline("top")).select("corpus", F.col("item").alias("word"), F.col("count").alias("approx_count"))
     return voc.top_k(counts, voc.TOP_K, ["corpus"], value="approx_count").select(
         "corpus", "word", "approx_count", "rank")
 

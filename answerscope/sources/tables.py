@@ -13,6 +13,7 @@ QA_RECORDS = ["record_no", "question_id", "question_text", "question_title", "be
 STOPWORD_LINES = ["line_no", "line"]
 ANSWERED_SNAPSHOT = ["question", "score", "llm_response", "retries"]
 TOPIC = ["topic_partition", "msg_offset", "created_at", "payload"]
+RESULT_WRITES = ["question", "written_at"]
 CONVERSATIONS = ["conv_id", "turn", "role", "text"]
 DOCUMENTS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,6 +57,11 @@ def answered_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "answered_snapshot", ANSWERED_SNAPSHOT)
 
 
+def result_writes(spark: SparkSession, root: str) -> DataFrame:
+    """The write log of the result table: one row per write of a question."""
+    return read_table(spark, root, "result_writes", RESULT_WRITES)
+
+
 def topic(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One topic export: ``topic_partition, msg_offset, created_at, payload``."""
     if name not in TOPICS:

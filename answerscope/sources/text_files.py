@@ -35,7 +35,7 @@ def write_corpora(corpora: DataFrame, path: str) -> None:
     Only the corpora present in ``corpora`` are replaced (dynamic partition
     overwrite); each text becomes one or more lines.
     """
-    (corpora.select("corpus", "text").repartition("corpus")
+    (corpora.select("corpus", "text")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("corpus").text(path))
 

@@ -13,6 +13,8 @@ payload``. Two transports are supported:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -53,13 +55,16 @@ def file_stream(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 starting_offsets: str | None = None) -> DataFrame:
-    """Topic records from Kafka, renamed to the topic record columns."""
+                 starting_offsets: str | None = None, role: str | None = None) -> DataFrame:
+    """Topic records from Kafka, renamed to the topic record columns.
+
+    ``role`` is what the topic serves as (a key of ``STARTING_OFFSETS``), where its name differs.
+    """
     df = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets or STARTING_OFFSETS.get(topic, "latest"))
+        .option("startingOffsets", starting_offsets or STARTING_OFFSETS.get(role or topic, "latest"))
         .load()
     )
     return from_kafka_records(df)
@@ -95,6 +100,20 @@ def publish(df: DataFrame, path: str, batch_id: int | None = None,
     messages.write.mode("overwrite").text(target)
 
 
+# Takes a topic name, rows to send as messages, and the number of the batch they belong to.
+Send = Callable[[str, DataFrame, int], None]
+
+
+def to_folders(root: str) -> Send:
+    """Messages go to text files in one folder per topic; a repeated batch replaces its own."""
+    return lambda topic, rows, batch_id: publish(rows, f"{root.rstrip('/')}/{topic}", batch_id)
+
+
+def to_kafka(bootstrap_servers: str) -> Send:
+    """Messages go to Kafka, at least once: a batch repeated after a failure is sent again."""
+    return lambda topic, rows, batch_id: publish(rows, "", batch_id, bootstrap_servers, topic)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Messages written by :func:`publish` to files: one ``payload`` column."""
     return spark.read.text(path).select(F.col("value").alias("payload"))

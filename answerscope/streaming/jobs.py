@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +33,7 @@ from answerscope.operators import routing
 from answerscope.operators.numbering import number_rows
 from answerscope.operators.questions import skip_answered, to_requests
 from answerscope.sources import versioned
-from answerscope.sources.topic_io import publish
+from answerscope.sources.topic_io import Send, to_folders
 
 SEQ_BATCH_SHIFT = 1 << 40
 
@@ -81,8 +82,18 @@ def unique_stream(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(msg.RECORD_KEY)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id:012d}")
+def _batch_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch={batch_id:012d}"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write what one batch gives under ``path``; a repeated batch replaces its own rows."""
+    df.write.mode("overwrite").parquet(_batch_path(path, batch_id))
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """What one batch wrote under ``path``."""
+    return spark.read.parquet(_batch_path(path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -164,11 +175,16 @@ def run_report(aggregate: DataFrame, keys: list[str], paths: StreamPaths) -> Non
 
 ROUTED_SCHEMA = (
     "topic_partition int, msg_offset bigint, created_at timestamp, request_id string, id bigint, "
-    "question string, expected string, error string, retries int, quality_retries int, route string, "
-    "delay_s double, not_before timestamp"
+    "question string, expected string, error string, retries int, quality_retries int, max_flink_retries int, "
+    "route string, delay_s double, not_before timestamp"
 )
 
 
+def _budget(v: Column) -> Column:
+    """The request's own re-ask budget, which its messages carry along."""
+    return pl.int_or(v, "max_flink_retries", msg.DEFAULT_QUALITY_BUDGET).alias("max_flink_retries")
+
+
 def route_errors(errors: DataFrame, seed: int = 17, max_retries: int = routing.MAX_RETRIES) -> DataFrame:
     """Decide for each error record: retry after a delay, or dead letter.
 
@@ -185,7 +201,7 @@ def route_errors(errors: DataFrame, seed: int = 17, max_retries: int = routing.M
         pl.json_string(v, "request_id").alias("request_id"), pl.json_id(v).alias("id"),
         pl.json_string(v, "question").alias("question"), pl.json_string(v, "expected").alias("expected"),
         error.alias("error"), retries.alias("retries"),
-        pl.int_or(v, "quality_retries", 0).alias("quality_retries"), v.isNotNull().alias("__obj"),
+        pl.int_or(v, "quality_retries", 0).alias("quality_retries"), _budget(v), v.isNotNull().alias("__obj"),
     )
     route = F.when(~F.col("__obj"), F.lit("reject")).otherwise(routing.retry_route(F.col("retries"), max_retries))
     delay = routing.retry_delay_s(F.col("error"), F.col("retries"), seed,
@@ -204,10 +220,10 @@ def retry_handler(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
         batch = batch.persist()
         try:
             good = batch.where(F.col("route") != "reject").drop("payload")
-            _write_batch(good, paths.routed, batch_id)
-            _write_batch(good.where(F.col("route") == routing.RETRY), paths.pending, batch_id)
-            _write_batch(good.where(F.col("route") == routing.DEAD), paths.dead_letters, batch_id)
-            _write_batch(batch.where(F.col("route") == "reject").select(
+            write_batch(good, paths.routed, batch_id)
+            write_batch(good.where(F.col("route") == routing.RETRY), paths.pending, batch_id)
+            write_batch(good.where(F.col("route") == routing.DEAD), paths.dead_letters, batch_id)
+            write_batch(batch.where(F.col("route") == "reject").select(
                 "topic_partition", "msg_offset", "payload"), paths.rejects, batch_id)
         finally:
             batch.unpersist()
@@ -219,27 +235,34 @@ def retry_stream(errors: DataFrame, paths: StreamPaths, seed: int = 17) -> None:
     run_to_end(route_errors(unique_stream(errors), seed), retry_handler(paths), paths.checkpoint)
 
 
-def release_due_retries(spark: SparkSession, paths: StreamPaths, as_of, release_id: int) -> DataFrame:
-    """Publish pending retries whose ``not_before`` has passed as request messages.
+RELEASED_COLUMNS = ["request_id", "id", "question", "expected", "retries", "quality_retries", "max_flink_retries"]
+
+
+def release_due_retries(spark: SparkSession, paths: StreamPaths, as_of, release_id: int,
+                        send: Send | None = None) -> DataFrame:
+    """Send pending retries whose ``not_before`` has passed as request messages.
 
-    Released records are remembered in ``paths.released``, so each retry is
-    published once; rerunning the same ``release_id`` rewrites the same
-    output. Returns the released request rows.
+    What is due is stored in ``paths.released`` before it is sent, so each
+    retry goes out under one ``release_id`` only; repeating that release
+    sends the same rows again. Returns the released request rows.
     """
-    pending = read_batches(spark, paths.pending, ROUTED_SCHEMA)
-    released = read_batches(spark, paths.released, "topic_partition int, msg_offset bigint")
-    due = pending.where(F.col("not_before") <= F.lit(as_of).cast("timestamp")).join(
-        released, msg.RECORD_KEY, "left_anti")
-    due = due.persist()
-    try:
-        # The retry keeps both counters; the re-ask budget travels with the request.
-        requests = due.select("request_id", "id", "question", "expected", "retries", "quality_retries",
-                              F.lit(routing.QUALITY_BUDGET).alias("max_flink_retries"))
-        publish(requests, paths.retry_requests, release_id)
-        _write_batch(due.select(*msg.RECORD_KEY), paths.released, release_id)
-        return spark.read.text(f"{paths.retry_requests}/batch={release_id:012d}")
-    finally:
-        due.unpersist()
+    if not versioned.is_committed(spark, _batch_path(paths.released, release_id)):
+        pending = read_batches(spark, paths.pending, ROUTED_SCHEMA).where(
+            F.col("not_before") <= F.lit(as_of).cast("timestamp"))
+        released = read_batches(spark, paths.released, "topic_partition int, msg_offset bigint")
+        due = pending.join(released, msg.RECORD_KEY, "left_anti").select(*msg.RECORD_KEY, *RELEASED_COLUMNS)
+        # The same failure can be pending from several runs.
+        write_batch(due.dropDuplicates(msg.RECORD_KEY), paths.released, release_id)
+    rows = read_batch(spark, paths.released, release_id).select(*RELEASED_COLUMNS)
+    (send or to_folders(paths.root))("request_topic", rows, release_id)
+    return rows
+
+
+def release_handler(paths: StreamPaths, send: Send | None = None) -> Callable[[DataFrame, int], None]:
+    """Release what is due whenever a batch arrives; the batch only keeps the time."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        release_due_retries(batch.sparkSession, paths, datetime.now(timezone.utc), batch_id, send)
+    return handle
 
 
 # ------------------------------------------------------------------ quality gate
@@ -251,7 +274,7 @@ VALIDATED_ROWS_SCHEMA = (
 
 
 def gate_answers(answers: DataFrame, threshold: float = routing.QUALITY_THRESHOLD,
-                 budget: int = routing.QUALITY_BUDGET) -> DataFrame:
+                 budget: int | Column = routing.QUALITY_BUDGET) -> DataFrame:
     """Score decoded answer rows and route them: accept, re-ask or dead letter."""
     scored = with_score(answers, "expected", "answer")
     route = routing.quality_route(F.col("score"), F.col("quality_retries"), threshold, budget)
@@ -261,48 +284,71 @@ def gate_answers(answers: DataFrame, threshold: float = routing.QUALITY_THRESHOL
     )
 
 
-def validate_handler(paths: StreamPaths, budget: int = routing.QUALITY_BUDGET) -> Callable[[DataFrame, int], None]:
-    """Write gated rows, then publish accepted answers (with rising ``seq``) and re-asks; keep dead letters."""
+def _first_seq(spark: SparkSession, paths: StreamPaths, last_seq: int) -> int:
+    """Where the job's numbering starts; stored once, so a restarted stream goes on with it."""
+    if not versioned.is_committed(spark, paths.first_seq):
+        spark.createDataFrame([(last_seq + 1,)], "seq long").write.mode("overwrite").parquet(paths.first_seq)
+    return spark.read.parquet(paths.first_seq).first()[0]
+
+
+def validate_handler(paths: StreamPaths, last_seq: int = 0,
+                     send: Send | None = None) -> Callable[[DataFrame, int], None]:
+    """Write gated rows, then publish accepted answers and re-asks; keep dead letters and undecodable records.
+
+    ``last_seq`` is the largest ``seq`` on the validated topic before the
+    first batch; accepted answers get larger ones, which rise from batch to batch.
+    """
+    send = send or to_folders(paths.root)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch(batch.select(*VALIDATED_ROWS_SCHEMA_COLUMNS), paths.validated_rows, batch_id)
-            accepted = batch.where(F.col("route") == routing.ACCEPT)
+            rows = _keep_rejects(batch, paths, batch_id)
+            write_batch(rows.select(*VALIDATED_ROWS_SCHEMA_COLUMNS), paths.validated_rows, batch_id)
+            accepted = rows.where(F.col("route") == routing.ACCEPT)
             numbered = number_rows(accepted, [F.col("topic_partition").asc(), F.col("msg_offset").asc()],
                                    name="__n")
-            validated = numbered.select(
-                (F.lit(batch_id).cast("long") * F.lit(SEQ_BATCH_SHIFT) + F.col("__n")).alias("seq"),
-                "id", "question", F.col("answer").alias("generated_answer"), "score", "retries",
-            )
-            publish(validated, paths.validated_topic, batch_id)
-            reasks = batch.where(F.col("route") == routing.REASK).select(
+            start = _first_seq(batch.sparkSession, paths, last_seq) + batch_id * SEQ_BATCH_SHIFT
+            send("validated_topic", numbered.select(
+                (F.lit(start) + F.col("__n")).alias("seq"),
+                "id", "question", F.col("answer").alias("generated_answer"), "score", "retries"), batch_id)
+            send("request_topic", rows.where(F.col("route") == routing.REASK).select(
                 "request_id", "id", "question", "expected", "retries",
-                F.col("next_quality_retries").alias("quality_retries"),
-                F.lit(budget).alias("max_flink_retries"),
-            )
-            publish(reasks, paths.request_topic, batch_id)
-            _write_batch(batch.where(F.col("route") == routing.DEAD), paths.dead_letters, batch_id)
+                F.col("next_quality_retries").alias("quality_retries"), "max_flink_retries"), batch_id)
+            write_batch(rows.where(F.col("route") == routing.DEAD), paths.dead_letters, batch_id)
         finally:
             batch.unpersist()
     return handle
 
 
-VALIDATED_ROWS_SCHEMA_COLUMNS = [c.split()[0] for c in VALIDATED_ROWS_SCHEMA.split(", ")]
+def _keep_rejects(batch: DataFrame, paths: StreamPaths, batch_id: int) -> DataFrame:
+    """Store records whose payload is no JSON object and return the others."""
+    write_batch(batch.where(F.col("undecodable").isNotNull()).select(
+        *msg.RECORD_KEY, F.col("undecodable").alias("payload")), paths.rejects, batch_id)
+    return batch.where(F.col("undecodable").isNull()).drop("undecodable")
 
 
-def decode_answer_stream(answers: DataFrame) -> DataFrame:
-    """Typed answer rows from a stream of answer topic records (object payloads only)."""
+def _typed_stream(records: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Distinct records with typed fields, the re-ask budget, and the payload where it can't be decoded."""
     v = F.col("__v")
-    rows = unique_stream(answers).select(*msg.RECORD_COLUMNS, pl.parse("payload").alias("__v")).where(
-        v.isNotNull())
-    return rows.select(*msg.RECORD_COLUMNS, *[c.alias(n) for n, c in msg.answer_fields().items()])
+    rows = unique_stream(records).select(*msg.RECORD_COLUMNS, "payload", pl.parse("payload").alias("__v"))
+    return rows.select(
+        *msg.RECORD_COLUMNS, *[c.alias(n) for n, c in fields.items() if n != "max_flink_retries"], _budget(v),
+        F.when(v.isNull(), F.coalesce("payload", F.lit(""))).alias("undecodable"))
+
+
+VALIDATED_ROWS_SCHEMA_COLUMNS = [c.split()[0] for c in VALIDATED_ROWS_SCHEMA.split(", ")]
+
+
+def gated_stream(answers: DataFrame, threshold: float = routing.QUALITY_THRESHOLD) -> DataFrame:
+    """Answer topic records scored and routed, each within the re-ask budget it carries."""
+    return gate_answers(_typed_stream(answers, msg.answer_fields()), threshold, F.col("max_flink_retries"))
 
 
 def validate_stream(answers: DataFrame, paths: StreamPaths, threshold: float = routing.QUALITY_THRESHOLD,
-                    budget: int = routing.QUALITY_BUDGET) -> None:
+                    last_seq: int = 0, send: Send | None = None) -> None:
     """Score answers as they arrive; publish accepted ones and re-asks, keep dead letters."""
-    gated = gate_answers(decode_answer_stream(answers), threshold, budget)
-    run_to_end(gated, validate_handler(paths, budget), paths.checkpoint)
+    run_to_end(gated_stream(answers, threshold), validate_handler(paths, last_seq, send), paths.checkpoint)
 
 
 # ------------------------------------------------------------------ result table
@@ -314,19 +360,31 @@ RESULT_SCHEMA = (
 RESULT_ORDER = ["seq", "topic_partition", "msg_offset"]
 
 
+def latest_per_question(rows: DataFrame) -> DataFrame:
+    """The result row with the largest ``seq`` of each question."""
+    return rows.groupBy("question").agg(F.max_by(
+        F.struct("score", "llm_response", "retries", *RESULT_ORDER), F.struct(*RESULT_ORDER)).alias("w")
+    ).select("question", "w.*")
+
+
+def unnumbered(snapshot: DataFrame) -> DataFrame:
+    """A stored result table as rows that any validated answer replaces."""
+    return snapshot.select(
+        "question", "score", "llm_response", "retries", F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("bigint").alias("msg_offset"))
+
+
 def persist_handler(paths: StreamPaths, base: DataFrame | None) -> Callable[[DataFrame, int], None]:
     """Upsert the batch's latest row per question into the result table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            _write_batch(batch.where(F.col("__reason").isNotNull()).select(
+            write_batch(batch.where(F.col("__reason").isNotNull()).select(
                 "topic_partition", "msg_offset", F.col("__reason").alias("reason"), "payload"),
                 paths.rejects, batch_id)
             used = batch.where(F.col("__reason").isNull())
-            winners = used.groupBy("question").agg(F.max_by(
-                F.struct("score", "llm_response", "retries", "seq", "topic_partition", "msg_offset"),
-                F.struct(*RESULT_ORDER)).alias("w")).select("question", "w.*")
+            winners = latest_per_question(used)
             if versioned.committed_versions(spark, paths.table) or base is None:
                 current = versioned.read_latest(spark, paths.table, _schema(spark, RESULT_SCHEMA))
             else:
@@ -351,7 +409,7 @@ def validated_for_persist(validated: DataFrame) -> DataFrame:
               & f["retries"].isNotNull())
     reason = F.when(v.isNull(), F.lit("not_json")).when(~usable, F.lit("incomplete"))
     return rows.select(
-        "topic_partition", "msg_offset", "payload", reason.alias("__reason"),
+        *msg.RECORD_COLUMNS, "payload", reason.alias("__reason"),
         f["question"].alias("question"), f["score"].alias("score"), f["answer"].alias("llm_response"),
         f["retries"].alias("retries"), f["seq"].alias("seq"),
     )
@@ -364,11 +422,7 @@ def persist_stream(validated: DataFrame, paths: StreamPaths, snapshot: DataFrame
     llm_response, retries); without it the table starts empty. Replayed
     records leave the table unchanged.
     """
-    base = None
-    if snapshot is not None:
-        base = snapshot.select(
-            "question", "score", "llm_response", "retries", F.lit(None).cast("bigint").alias("seq"),
-            F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("bigint").alias("msg_offset"))
+    base = None if snapshot is None else unnumbered(snapshot)
     run_to_end(validated_for_persist(validated), persist_handler(paths, base), paths.checkpoint)
 
 
@@ -388,14 +442,6 @@ def result_table(spark: SparkSession, paths: StreamPaths, snapshot: DataFrame |
 ERROR_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def decode_request_stream(requests: DataFrame) -> DataFrame:
-    """Typed request rows from a stream of request topic records (object payloads only)."""
-    v = F.col("__v")
-    rows = unique_stream(requests).select(*msg.RECORD_COLUMNS, pl.parse("payload").alias("__v")).where(
-        v.isNotNull())
-    return rows.select(*msg.RECORD_COLUMNS, *[c.alias(n) for n, c in msg.request_fields().items()])
-
-
 def answer_outcomes(requests: DataFrame, client_factory, rules=routing.TRIAGE_RULES,
                     concurrency: int | None = None) -> DataFrame:
     """One outcome per request: screened by keyword rules first, then sent to the model.
@@ -415,50 +461,59 @@ def answer_outcomes(requests: DataFrame, client_factory, rules=routing.TRIAGE_RU
 def to_answer_messages(outcomes: DataFrame) -> DataFrame:
     """Successful attempts as answer messages."""
     return outcomes.where(F.col("error").isNull()).select(
-        "request_id", "id", "question", "answer", "expected", "retries", "quality_retries")
+        "request_id", "id", "question", "answer", "expected", "retries", "quality_retries", "max_flink_retries")
 
 
 def to_error_messages(outcomes: DataFrame) -> DataFrame:
     """Failed attempts with the counter raised by one and the failure time."""
     return outcomes.where(F.col("error").isNotNull()).select(
         "request_id", "id", "question", "error", (F.col("retries") + 1).alias("retries"), "expected",
-        "quality_retries", F.date_format(F.current_timestamp(), ERROR_TS_FORMAT).alias("ts"))
+        "quality_retries", "max_flink_retries", F.date_format(F.current_timestamp(), ERROR_TS_FORMAT).alias("ts"))
 
 
 def answer_handler(paths: StreamPaths, client_factory, rules=routing.TRIAGE_RULES,
-                   concurrency: int | None = None) -> Callable[[DataFrame, int], None]:
-    """Call the model once per request and batch, then publish answers and errors."""
+                   concurrency: int | None = None, send: Send | None = None) -> Callable[[DataFrame, int], None]:
+    """Call the model once per request and batch, then publish answers and errors; keep undecodable records."""
+    send = send or to_folders(paths.root)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        out_dir = f"{paths.outcomes}/batch={batch_id:012d}"
+        out_dir = _batch_path(paths.outcomes, batch_id)
         if not versioned.is_committed(spark, out_dir):
-            answer_outcomes(batch, client_factory, rules, concurrency).write.mode("overwrite").parquet(out_dir)
+            batch = batch.persist()
+            try:
+                requests = _keep_rejects(batch, paths, batch_id)
+                answer_outcomes(requests, client_factory, rules, concurrency).write.mode("overwrite").parquet(out_dir)
+            finally:
+                batch.unpersist()
         outcomes = spark.read.parquet(out_dir)
-        publish(to_answer_messages(outcomes), paths.answer_topic, batch_id)
-        publish(to_error_messages(outcomes), paths.error_topic, batch_id)
+        send("answer_topic", to_answer_messages(outcomes), batch_id)
+        send("error_topic", to_error_messages(outcomes), batch_id)
     return handle
 
 
 def answer_stream(requests: DataFrame, client_factory, paths: StreamPaths, rules=routing.TRIAGE_RULES,
-                  concurrency: int | None = None) -> None:
+                  concurrency: int | None = None, send: Send | None = None) -> None:
     """Answer requests as they arrive; each attempt goes to exactly one of answers or errors."""
-    run_to_end(decode_request_stream(requests), answer_handler(paths, client_factory, rules, concurrency),
-               paths.checkpoint)
+    run_to_end(_typed_stream(requests, msg.request_fields()),
+               answer_handler(paths, client_factory, rules, concurrency, send), paths.checkpoint)
 
 
 # ------------------------------------------------------------------ admission
 
 def admit_handler(paths: StreamPaths, read_results: Callable[[SparkSession], DataFrame],
-                  run_id: str) -> Callable[[DataFrame, int], None]:
+                  run_id: str, send: Send | None = None) -> Callable[[DataFrame, int], None]:
     """Publish first-try requests for the batch's questions not yet stored.
 
     The result table is read again for every micro-batch, so answers stored
     while the stream runs stop later copies of their question.
     """
+    send = send or to_folders(paths.root)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         results = read_results(batch.sparkSession)
         pending = skip_answered(batch.select("id", "question", "expected"), results)
-        publish(to_requests(pending, f"{run_id}-{batch_id}"), paths.request_topic, batch_id)
+        send("request_topic", to_requests(pending, f"{run_id}-{batch_id}"), batch_id)
     return handle
 
 
@@ -470,42 +525,53 @@ def admit_stream(questions: DataFrame, read_results: Callable[[SparkSession], Da
 
 # ------------------------------------------------------------------ long-running queries
 
-STREAM_JOBS = ("error_kinds_hourly", "requests_per_hour", "llm_word_counts", "route_errors",
-               "validate_answers", "persist_validated")
+# Each job and the topic whose records it reads; ``release_retries`` reads what ``route_errors`` left pending.
+JOB_TOPICS = {
+    "error_kinds_hourly": "error_topic", "requests_per_hour": "request_topic", "llm_word_counts": "answer_topic",
+    "answer_requests": "request_topic", "route_errors": "error_topic", "release_retries": None,
+    "validate_answers": "answer_topic", "persist_validated": "validated_topic",
+}
+STREAM_JOBS = (*JOB_TOPICS, "admit_questions")
 
 
 def start(job: str, records: DataFrame, paths: StreamPaths, stopwords: DataFrame | None = None,
-          snapshot: DataFrame | None = None, available_now: bool = False,
-          processing_time: str | None = "1 minute") -> StreamingQuery:
+          snapshot: DataFrame | None = None, available_now: bool = False, processing_time: str | None = "1 minute",
+          send: Send | None = None, client_factory=None, last_seq: int = 0,
+          read_results: Callable[[SparkSession], DataFrame] | None = None, run_id: str = "run") -> StreamingQuery:
     """Start one streaming job over a stream of topic records and return the running query.
 
-    ``records`` has the topic record columns (see ``sources.topic_io``);
-    ``stopwords`` is needed by ``llm_word_counts`` and ``snapshot`` seeds
-    ``persist_validated``.
+    ``records`` has the topic record columns (see ``sources.topic_io``); for
+    ``admit_questions`` it has ``id, question, expected``, and for
+    ``release_retries`` any stream that ticks. Messages go out through
+    ``send``, by default to folders under ``paths``. ``llm_word_counts``
+    needs ``stopwords``, ``answer_requests`` a ``client_factory`` and
+    ``admit_questions`` ``read_results``; ``snapshot`` seeds
+    ``persist_validated`` and ``last_seq`` ``validate_answers``.
     """
+    needed = {"llm_word_counts": stopwords, "answer_requests": client_factory, "admit_questions": read_results}
+    if job not in STREAM_JOBS:
+        raise ValueError(f"unknown streaming job {job!r}; one of {STREAM_JOBS}")
+    if job in needed and needed[job] is None:
+        raise ValueError(f"{job} lacks an argument it needs")
+    mode, checkpoint = "append", paths.checkpoint
     if job == "error_kinds_hourly":
-        return run(hourly_error_counts(records), upsert_sink(paths.table, ["hour_start", "error"]),
-                   paths.checkpoint, "update", available_now, processing_time)
-    if job == "requests_per_hour":
-        return run(hourly_request_counts(records), upsert_sink(paths.table, ["hour_start"]),
-                   paths.checkpoint, "update", available_now, processing_time)
-    if job == "llm_word_counts":
-        if stopwords is None:
-            raise ValueError("llm_word_counts needs the stopword set")
-        return run(answer_word_counts(records, stopwords), upsert_sink(paths.table, ["word"]),
-                   paths.checkpoint, "update", available_now, processing_time)
-    if job == "route_errors":
-        return run(route_errors(unique_stream(records)), retry_handler(paths), paths.checkpoint,
-                   "append", available_now, processing_time)
-    if job == "validate_answers":
-        return run(gate_answers(decode_answer_stream(records)), validate_handler(paths), paths.checkpoint,
-                   "append", available_now, processing_time)
-    if job == "persist_validated":
-        base = None
-        if snapshot is not None:
-            base = snapshot.select(
-                "question", "score", "llm_response", "retries", F.lit(None).cast("bigint").alias("seq"),
-                F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("bigint").alias("msg_offset"))
-        return run(validated_for_persist(records), persist_handler(paths, base), paths.checkpoint,
-                   "append", available_now, processing_time)
-    raise ValueError(f"unknown streaming job {job!r}; one of {STREAM_JOBS}")
+        rows, handler, mode = hourly_error_counts(records), upsert_sink(paths.table, ["hour_start", "error"]), "update"
+    elif job == "requests_per_hour":
+        rows, handler, mode = hourly_request_counts(records), upsert_sink(paths.table, ["hour_start"]), "update"
+    elif job == "llm_word_counts":
+        rows, handler, mode = answer_word_counts(records, stopwords), upsert_sink(paths.table, ["word"]), "update"
+    elif job == "answer_requests":
+        rows = _typed_stream(records, msg.request_fields())
+        handler = answer_handler(paths, client_factory, send=send)
+    elif job == "route_errors":
+        rows, handler = route_errors(unique_stream(records)), retry_handler(paths)
+    elif job == "release_retries":  # shares its folder with route_errors
+        rows, handler, checkpoint = records, release_handler(paths, send), paths.release_checkpoint
+    elif job == "validate_answers":
+        rows, handler = gated_stream(records), validate_handler(paths, last_seq, send)
+    elif job == "persist_validated":
+        base = None if snapshot is None else unnumbered(snapshot)
+        rows, handler = validated_for_persist(records), persist_handler(paths, base)
+    else:
+        rows, handler = records, admit_handler(paths, read_results, run_id, send)
+    return run(rows, handler, checkpoint, mode, available_now, processing_time)

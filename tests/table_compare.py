@@ -16,7 +16,7 @@ import duckdb
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLES = (
     "qa_records", "stopword_lines", "answered_snapshot", "request_topic", "error_topic",
-    "answer_topic", "validated_topic", "conversations", "documents", "events",
+    "answer_topic", "validated_topic", "result_writes", "conversations", "documents", "events",
 )
 
 

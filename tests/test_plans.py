@@ -49,12 +49,11 @@ def test_scoring_stays_in_the_jvm_and_shuffles_only_numbers(spark):
     assert "payload" not in exchanges[0] and "expected" not in exchanges[0]
 
 
-def test_only_the_sketch_and_model_calls_run_python(spark):
+def test_only_model_calls_run_python(spark):
     root = sf_dir("sf0.01")
     for job in (topics.request_lifecycle, topics.late_records, questions.admit_unanswered_questions,
-                vocabulary.top_bigrams_by_corpus):
+                vocabulary.top_bigrams_by_corpus, vocabulary.approx_top_words):
         assert not any(node in plan_text(job(spark, root)) for node in PYTHON_NODES), job.__name__
-    assert "MapInPandas" in plan_text(vocabulary.approx_top_words(spark, root))
 
 
 def test_id_aggregations_combine_before_the_shuffle(spark):

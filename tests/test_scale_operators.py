@@ -1,4 +1,4 @@
-"""Blocked scans, distributed numbering and sketches at their boundaries, against brute force."""
+"""Blocked scans and distributed numbering at their boundaries, against brute force."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from answerscope.operators.numbering import number_rows
 from answerscope.operators.ordered_scan import offset_gaps, prior_max
-from answerscope.operators.sketches import approx_counts
 
 
 def _offsets(seed: int):
@@ -64,20 +63,6 @@ def test_number_rows_dense_per_group(spark, ranges):
         assert [r.n for r in mine] == list(range(1, len(want) + 1))
 
 
-def test_sketch_error_bound_over_many_tasks(spark):
-    rnd = random.Random(5)
-    words = [f"w{int(rnd.paretovariate(1.2))}" for _ in range(20_000)]
-    df = spark.createDataFrame([("g", w) for w in words], "grp string, word string").repartition(40)
-    counters = 25
-    got = {r.word: r.approx_count for r in approx_counts(df, "grp", "word", counters).collect()}
-    exact = {}
-    for w in words:
-        exact[w] = exact.get(w, 0) + 1
-    bound = len(words) / (counters + 1)
-    for w, c in exact.items():
-        assert 0 <= c - got.get(w, 0) <= bound
-
-
 def test_null_group_keys_keep_their_rows(spark):
     rows = [(None, 3, "x"), (None, 1, "y"), ("a", 2, "z")]
     df = spark.createDataFrame(rows, "g string, c long, w string")
