@@ -119,7 +119,8 @@ def test_released_retries_keep_both_counters(spark, scratch_dir):
                         '"retries": 2, "quality_retries": 1, "expected": "e"}'])
     paths = jobs.StreamPaths(f"{scratch_dir}/job")
     jobs.retry_handler(paths)(jobs.route_errors(df), 0)
-    out = jobs.release_due_retries(spark, paths, "2100-01-01 00:00:00", 1)
+    jobs.release_due_retries(spark, paths, "2100-01-01 00:00:00", 1)
+    out = spark.read.text(f"{paths.request_topic}/batch=000000000001")
     row = out.select(F.from_json("value", "request_id string, retries int, quality_retries int, "
                                           "max_flink_retries int").alias("m")).first().m
     assert (row.request_id, row.retries, row.quality_retries, row.max_flink_retries) == ("r", 2, 1, 2)

@@ -75,19 +75,19 @@ def test_rank_all_is_dense_and_ordered(spark):
         assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("sf,counters", [("sf0.01", 2000), ("odd", 2000), ("sf0.01", 40)])
-def test_approx_top_words_within_stated_error(spark, sf, counters):
+@pytest.mark.parametrize("sf,tracked", [("sf0.01", 10_000), ("odd", 10_000), ("sf0.01", 60)])
+def test_approx_top_words_within_stated_error(spark, sf, tracked):
     root = sf_dir(sf)
-    approx = plans.approx_top_words(spark, root, counters=counters).collect()
+    approx = plans.approx_top_words(spark, root, tracked=tracked).collect()
     exact_rows = plans.word_counts_by_corpus(spark, root).collect()
     for corpus in ("human", "llm"):
         exact = {r.word: r["count"] for r in exact_rows if r.corpus == corpus}
         total = sum(exact.values())
         got = [r for r in approx if r.corpus == corpus]
-        bound = total / (counters + 1)
+        bound = 3.5 * total / tracked
         assert len(got) <= 50
         for r in got:
-            assert 0 <= exact[r.word] - r.approx_count <= bound
+            assert abs(exact[r.word] - r.approx_count) <= bound
         c50 = sorted(exact.values(), reverse=True)[min(49, len(exact) - 1)]
         listed = {r.word for r in got}
         for w, c in exact.items():
