@@ -12,6 +12,7 @@ import base64
 import os
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerscope.llm.chunks import ChunkCoder, coded
+from answerscope.llm.chunks import IdMemory, Ids, id_column, text_ids
 from answerscope.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,7 +30,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The split pattern published with the rank files; each match is coded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENS_AT_ONCE = 1_000_000
-PIECES_KEPT = 400_000  # pieces of text whose ids a task remembers
 
 ENCODE_SQL = """
 WITH RECURSIVE state AS (
@@ -70,7 +70,6 @@ class Merger:
     """Turns pieces of text into token ids with the recursive query."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.split, self.ids = ranks, regex.compile(SPLIT), {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = _connect()
         pairs = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
@@ -79,23 +78,25 @@ class Merger:
         self.db.register("merge_rows", merges)
         self.db.execute("CREATE TABLE merges AS SELECT token::INT AS token, next::INT AS next, merged::INT AS merged FROM merge_rows")
 
-    def __call__(self, chunks: list[str]) -> list[bytes]:
-        split = [self.split.findall(c) for c in chunks]
-        if len(self.ids) > PIECES_KEPT:
-            self.ids = {}
-        ids = self.ids
-        new = [p for p in {p for found in split for p in found} if p not in ids]
-        rest = [p.encode() for p in new]
-        if rest:
-            sizes = np.array([len(p) for p in rest])
-            self.db.register("letters", pa.table({
-                "word": np.repeat(np.arange(len(rest), dtype=np.int32), sizes),
-                "pos": np.arange(sizes.sum(), dtype=np.int64),
-                "token": self.bytes[np.frombuffer(b"".join(rest), np.uint8)]}))
-            merged = self.db.sql(ENCODE_SQL).to_arrow_table().column("ids").combine_chunks()
-            flat, cuts = merged.flatten().to_numpy().astype("<u4"), merged.offsets.to_numpy() - merged.offsets[0].as_py()
-            ids.update((p, flat[a:b].tobytes()) for p, a, b in zip(new, cuts.tolist(), cuts[1:].tolist()))
-        return [b"".join(map(ids.__getitem__, found)) for found in split]
+    def __call__(self, pieces: list[str]) -> Ids:
+        coded = [p.encode() for p in pieces]
+        sizes = np.array([len(p) for p in coded])
+        self.db.register("letters", pa.table({
+            "word": np.repeat(np.arange(len(coded), dtype=np.int32), sizes),
+            "pos": np.arange(sizes.sum(), dtype=np.int64),
+            "token": self.bytes[np.frombuffer(b"".join(coded), np.uint8)]}))
+        merged = self.db.sql(ENCODE_SQL).to_arrow_table().column("ids").combine_chunks()
+        return merged.flatten().to_numpy().astype("<u4"), merged.offsets.to_numpy().astype(np.int64) - merged.offsets[0].as_py()
+
+
+def bpe_memory(ranks: dict[bytes, int]) -> IdMemory:
+    """Ids of texts: split by the pattern, each distinct piece merged once."""
+    find, pieces = regex.compile(SPLIT).findall, IdMemory(Merger(ranks))
+
+    def code(strings: list[str]) -> Ids:
+        found = list(map(find, strings))
+        return pieces(pa.array(chain.from_iterable(found), pa.large_string()), np.cumsum([0, *map(len, found)]))
+    return IdMemory(code)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -106,8 +107,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     row per row, also for repeated or null doc_ids; other columns are dropped.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, ids in coded(batches, ChunkCoder(Merger(ranks))):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for part, ids, cuts in text_ids(batches, bpe_memory(ranks)):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), id_column(ids, cuts)], ["doc_id", "ids"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")

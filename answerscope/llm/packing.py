@@ -10,26 +10,27 @@ out to the pieces by their rank among pieces of the same length.
 from __future__ import annotations
 
 import os
-import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from answerscope.llm.chunks import ChunkCoder, coded
+from answerscope.llm.chunks import IdMemory, Ids, id_column, text_ids
 from answerscope.llm.components import cut
 from answerscope.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZE = 2048
-_WORDS = re.compile(r"[ \t\n\r]+|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-&(-/:-@\[-`{-~])")
+_LETTER_MARK = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
 
 def pack_lengths(counts: dict[int, int], size: int = SIZE) -> list[tuple[list[int], int]]:
@@ -104,39 +105,51 @@ def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
 
 
 class WordCoder:
-    """Ids of texts from a tokenizer that codes words and marks one by one and drops white space.
+    """Ids of words from a tokenizer that codes words and marks one by one and drops white space.
 
-    Texts are cut at white space and between a letter and a mark, and each
-    distinct word is tokenized once. Many words go to the library as one text,
-    set apart by a mark that has an id of its own.
+    Many words go to the library as one text, set apart by a mark that has an
+    id of its own.
     """
 
     APART = "~"
 
-    def __init__(self, tokenizer: str, keep: int = 400_000):
-        self.library, self.keep, self.known = Tokenizer.from_str(tokenizer), keep, {}
+    def __init__(self, tokenizer: str):
+        self.library = Tokenizer.from_str(tokenizer)
         self.apart = self._ids(self.APART)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        alone = [w for w in words if self.APART in w or "<|" in w or not w or len(self.apart) != 1]
-        self.known.update((w, self._ids(w).tobytes()) for w in alone)
-        words = [w for w in words if w not in self.known]
-        for k in range(0, len(words), 1000):
-            some = words[k:k + 1000]
-            ids = self._ids(f" {self.APART} ".join(some))
-            cuts = [-1, *np.flatnonzero(ids == self.apart[0]).tolist(), len(ids)]
-            self.known.update((w, ids[a + 1:b].tobytes()) for w, a, b in zip(some, cuts, cuts[1:]))
-
-    def __call__(self, chunks: list[str]) -> list[bytes]:
-        if len(self.known) > self.keep:
-            self.known = {}
-        # Strings of special tokens count in their own case, so their texts stay whole.
-        split = [[c] if "<|" in c else _WORDS.split(c.lower() if c.isascii() else c) for c in chunks]
-        self._learn([w for w in {w for found in split for w in found} if w not in self.known])
-        return [b"".join(map(self.known.__getitem__, found)) for found in split]
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def __call__(self, words: list[str]) -> Ids:
+        alone = [len(self.apart) != 1 or self.APART in w or "<|" in w for w in words]
+        ids, sizes = [], np.zeros(len(words) + 1, np.int64)
+        for one, run in groupby(range(len(words)), alone.__getitem__):
+            run = list(run)
+            for k in range(0, len(run), 1 if one else 1000):
+                some = run[k:k + (1 if one else 1000)]
+                found = self._ids(f" {self.APART} ".join(words[some[0]:some[-1] + 1]))
+                if one:
+                    sizes[some[0] + 1] = len(found)
+                else:
+                    between = found == self.apart[0]
+                    sizes[some[0] + 1:some[-1] + 2] = np.diff([-1, *np.flatnonzero(between), len(found)]) - 1
+                    found = found[~between]
+                ids.append(found)
+        return np.concatenate(ids), np.cumsum(sizes)
+
+
+def word_memory(tokenizer: str) -> IdMemory:
+    """Ids of texts: cut at white space and between a letter and a mark, each distinct word tokenized once."""
+    words = IdMemory(WordCoder(tokenizer))
+
+    def code(strings: list[str]) -> Ids:
+        texts = pa.array(strings, pa.large_string())
+        lower = pc.if_else(pc.string_is_ascii(texts), pc.ascii_lower(texts), texts)
+        # Strings of special tokens count in their own case and stay whole.
+        apart = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.replace_substring_regex(lower, _LETTER_MARK, r"\1 \2"))
+        found = pc.ascii_split_whitespace(apart)
+        return words(found.flatten(), found.offsets.to_numpy())
+    return IdMemory(code)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end_id: int = 1) -> DataFrame:
@@ -149,14 +162,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end_id: int
     treated one by one, also those that repeat a doc_id or have none.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
-        for part, ids in coded(batches, ChunkCoder(WordCoder(tokenizer))):
-            rows = [(k, at, i + end) for k, i in enumerate(ids) for at in range(0, len(i) // 4 + 1, size)]
-            pieces = [i[4 * at:4 * (at + size)] for _, at, i in rows]
+        for part, ids, cuts in text_ids(batches, word_memory(tokenizer)):
+            ids, cuts = np.insert(ids, cuts[1:], end_id), cuts + np.arange(len(cuts))
+            tokens = np.diff(cuts)
+            n = -(-tokens // size)
+            row = np.repeat(np.arange(len(n)), n)
+            start = size * (np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n))
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id").take(pa.array([k for k, _, _ in rows])), pa.array([at for _, at, _ in rows], pa.int64()),
-                pa.array([len(p) // 4 for p in pieces], pa.int64()), pa.array([len(i) // 4 for _, _, i in rows], pa.int64()),
-                pa.array(pieces, pa.binary())], ["doc_id", "start", "length", "doc_tokens", "ids"])
+                part.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(np.minimum(size, tokens[row] - start)),
+                pa.array(tokens[row]), id_column(ids, np.append(cuts[row] + start, len(ids)))],
+                ["doc_id", "start", "length", "doc_tokens", "ids"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")
