@@ -51,7 +51,7 @@ SELECT ids FROM state WHERE done ORDER BY word
 """
 
 DECODE_SQL = """
-SELECT text, unhex(string_agg(bytes, '' ORDER BY pos)) AS bytes
+SELECT text, list(bytes ORDER BY pos) AS parts
 FROM tokens JOIN vocabulary USING (id) GROUP BY text ORDER BY text
 """
 
@@ -114,13 +114,23 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
+def _joined(parts: pa.ListArray) -> list[bytes]:
+    """The byte strings of each list end to end; they already lie so in memory."""
+    flat = parts.flatten().cast(pa.large_binary())
+    if not len(flat):
+        return [b""] * len(parts)
+    ends = np.frombuffer(flat.buffers()[1], np.int64)[flat.offset:flat.offset + len(flat) + 1]
+    cuts, data = ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()].tolist(), memoryview(flat.buffers()[2])
+    return [bytes(data[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
 def decode(coded_texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for; no or null ids give no bytes."""
     schema = coded_texts.withColumn("decoded", F.lit(b"")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         db = _connect()
-        words = pa.table({"id": list(ranks.values()), "bytes": [t.hex() for t in ranks]})
+        words = pa.table({"id": list(ranks.values()), "bytes": list(ranks)})
         db.register("words", words)
         db.execute("CREATE TABLE vocabulary AS SELECT id::UINTEGER AS id, bytes FROM words")
         for batch in batches:
@@ -133,7 +143,7 @@ def decode(coded_texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     "text": np.repeat(np.arange(b - a, dtype=np.int32), sizes[a:b]),
                     "pos": np.arange(sizes[a:b].sum(), dtype=np.int64), "id": np.frombuffer(b"".join(ids[a:b]), "<u4")}))
                 rows = db.sql(DECODE_SQL).to_arrow_table()
-                texts = dict(zip(rows.column("text").to_pylist(), rows.column("bytes").to_pylist()))
+                texts = dict(zip(rows.column("text").to_pylist(), _joined(rows.column("parts").combine_chunks())))
                 out += [texts.get(k, b"") for k in range(b - a)]
                 a = b
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
