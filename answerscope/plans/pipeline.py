@@ -88,9 +88,8 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
     schema = spark.createDataFrame([], jobs.RESULT_SCHEMA).schema
     validated = jobs.validated_for_persist(tables.topic(spark, root, "validated_topic")).where(
         F.col("__reason").isNull())
-    versioned.commit(versioned.merge_latest(
-        jobs.unnumbered(tables.answered_snapshot(spark, root)), jobs.latest_per_question(validated),
-        ["question"], jobs.RESULT_ORDER), table_path, 0)
+    versioned.upsert(jobs.latest_per_question(validated), table_path, 0, ["question"], jobs.RESULT_ORDER,
+                     jobs.unnumbered(tables.answered_snapshot(spark, root)))
     seq_base = validated.select(F.coalesce(F.max("seq"), F.lit(0))).first()[0] + 1
     validated_at = materialize(validated.groupBy("question").agg(F.max("created_at").alias("validated_at")))
 
@@ -129,10 +128,7 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
             "question", "score", F.col("answer").alias("llm_response"), "retries",
             (F.lit(seq_base) + F.lit(round_no).cast("long") * F.lit(jobs.SEQ_BATCH_SHIFT) + F.col("__n")).alias("seq"),
             F.lit(None).cast("int").alias("topic_partition"), F.lit(None).cast("bigint").alias("msg_offset"))
-        round_winners = jobs.latest_per_question(new_rows)
-        current = versioned.read_latest(spark, table_path, schema)
-        versioned.commit(versioned.merge_latest(current, round_winners, ["question"], jobs.RESULT_ORDER),
-                         table_path, round_no)
+        versioned.upsert(jobs.latest_per_question(new_rows), table_path, round_no, ["question"], jobs.RESULT_ORDER)
 
         requests_next = retry.unionByName(reask)
         requests_next.write.mode("overwrite").parquet(f"{rdir}/next_requests")

@@ -1,12 +1,13 @@
 """A keyed table on plain Parquet that streaming micro-batches can upsert exactly once.
 
 Parquet cannot be overwritten while it is being read, and this library runs
-without a transactional table format. Each committed micro-batch therefore
-writes a complete new version of the table into ``<path>/v=<batch id>``;
-Spark's ``_SUCCESS`` marker makes a version visible, and readers take the
-highest visible version. A batch that is replayed after a failure finds its
-version already committed and changes nothing, which gives exactly-once
-results together with the stream checkpoint.
+without a transactional table format. Rows therefore lie in buckets by the
+hash of their key, and each committed micro-batch writes the buckets it
+touches anew into ``<path>/v=<batch id>``. Spark's ``_SUCCESS`` marker makes a
+version visible, and readers take each bucket from the newest visible version
+that has it. A batch that is replayed after a failure finds its version
+already committed and changes nothing, which gives exactly-once results
+together with the stream checkpoint.
 
 With a catalog that supports ``MERGE INTO`` (Delta Lake, Iceberg) the same
 upsert becomes one ``MERGE`` statement per batch; the merge rule stays the
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 
 _PREFIX = "v="
+_BUCKET = "__bucket"
+BUCKETS = 64  # the same for the whole life of a table
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,20 +52,43 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
-def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The newest committed version, or an empty frame of ``schema``."""
-    versions = committed_versions(spark, path)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(path, versions[-1]))
+def bucket_paths(spark: SparkSession, path: str) -> dict[int, str]:
+    """The newest committed folder of each bucket."""
+    fs, _, jvm = _fs(spark, path)
+    newest = {}
+    for version in committed_versions(spark, path):
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(version_path(path, version))):
+            name = status.getPath().getName()
+            if name.startswith(f"{_BUCKET}="):
+                newest[int(name.partition("=")[2])] = status.getPath().toString()
+    return newest
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, buckets: set[int] | None = None) -> DataFrame:
+    """The newest committed rows, of all or of some ``buckets``; an empty frame of ``schema`` where there are none."""
+    found = [p for k, p in bucket_paths(spark, path).items() if buckets is None or k in buckets]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
-def commit(df: DataFrame, path: str, version: int) -> bool:
-    """Write ``df`` as ``version`` unless that version already committed; True if written."""
-    spark = df.sparkSession
-    if version in committed_versions(spark, path):
+def upsert(updates: DataFrame, path: str, version: int, keys: list[str], order: list[str] | None = None,
+           base: DataFrame | None = None) -> bool:
+    """Write the buckets that ``updates`` touches as ``version``, unless it already committed; True if written.
+
+    With ``order``, the greatest row per key stays (:func:`merge_latest`);
+    otherwise updates replace rows of the same key. ``updates`` holds at most
+    one row per key. ``base`` is the content of a table without versions.
+    """
+    spark = updates.sparkSession
+    versions = committed_versions(spark, path)
+    if version in versions:
         return False
-    df.write.mode("overwrite").parquet(version_path(path, version))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+    if versions or base is None:
+        touched = {r[0] for r in updates.select(bucket).distinct().collect()}  # at most BUCKETS numbers
+        base = read_latest(spark, path, updates.schema, touched)
+    merged = merge_latest(base, updates, keys, order) if order else replace_keys(base, updates, keys)
+    merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(
+        version_path(path, version))
     return True
 
 

@@ -109,12 +109,10 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 def upsert_sink(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler: updated rows replace rows with the same key."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # The batch is read several times (key check, anti join, union): compute it once.
         batch = batch.persist()
         try:
-            current = versioned.read_latest(spark, path, batch.schema)
-            versioned.commit(versioned.replace_keys(current, batch, keys), path, batch_id)
+            versioned.upsert(batch, path, batch_id, keys)
         finally:
             batch.unpersist()
     return handle
@@ -377,20 +375,13 @@ def unnumbered(snapshot: DataFrame) -> DataFrame:
 def persist_handler(paths: StreamPaths, base: DataFrame | None) -> Callable[[DataFrame, int], None]:
     """Upsert the batch's latest row per question into the result table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             write_batch(batch.where(F.col("__reason").isNotNull()).select(
                 "topic_partition", "msg_offset", F.col("__reason").alias("reason"), "payload"),
                 paths.rejects, batch_id)
             used = batch.where(F.col("__reason").isNull())
-            winners = latest_per_question(used)
-            if versioned.committed_versions(spark, paths.table) or base is None:
-                current = versioned.read_latest(spark, paths.table, _schema(spark, RESULT_SCHEMA))
-            else:
-                current = base
-            merged = versioned.merge_latest(current, winners, ["question"], RESULT_ORDER)
-            versioned.commit(merged, paths.table, batch_id)
+            versioned.upsert(latest_per_question(used), paths.table, batch_id, ["question"], RESULT_ORDER, base)
         finally:
             batch.unpersist()
     return handle

@@ -124,3 +124,19 @@ def test_released_retries_keep_both_counters(spark, scratch_dir):
     row = out.select(F.from_json("value", "request_id string, retries int, quality_retries int, "
                                           "max_flink_retries int").alias("m")).first().m
     assert (row.request_id, row.retries, row.quality_retries, row.max_flink_retries) == ("r", 2, 1, 2)
+
+
+def test_an_update_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    path, columns = f"{scratch_dir}/table", "question string, n long"
+    rows = [(f"q{k}", k) for k in range(500)] + [(None, -1)]
+    schema = spark.createDataFrame([], columns).schema
+    assert versioned.upsert(spark.createDataFrame(rows, schema), path, 0, ["question"])
+    before = versioned.bucket_paths(spark, path)
+    assert versioned.upsert(spark.createDataFrame([("q7", 1000)], schema), path, 1, ["question"])
+    assert not versioned.upsert(spark.createDataFrame([("q7", 2000)], schema), path, 1, ["question"])
+    after = versioned.bucket_paths(spark, path)
+    assert sum(before[k] != after[k] for k in before) == 1
+    assert versioned.upsert(spark.createDataFrame([], schema), path, 2, ["question"])
+    want = {**dict(rows), "q7": 1000}
+    got = versioned.read_latest(spark, path, schema).collect()
+    assert len(got) == len(want) and dict(map(tuple, got)) == want
