@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscope.llm.components import components, cut
+from answerscope.llm.row_keys import ROW, with_row_keys
 from answerscope.llm.trie import SetTrie
 from answerscope.llm.words import Words, fold, mix, slices
 from answerscope.sources.tables import read_table
@@ -140,13 +141,16 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8)
 
 
 def keep_one_per_group(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Drop every text that is a near copy of one with a smaller doc_id; columns stay as they are.
+    """Keep the row with the smallest doc_id of each group of near copies; columns stay as they are.
 
-    Texts without words are no copies of each other and stay.
+    Rows that share a doc_id are compared like any others, and so are rows
+    without one, which come last. Texts without words are no copies of each
+    other and stay.
     """
-    groups = near_duplicate_groups(docs, n, similarity)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    groups = near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text"), n, similarity)
+    copies = groups.where("component_id < doc_id").select(F.col("doc_id").alias(ROW))
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -27,8 +27,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from answerscope.llm.components import cut
+from answerscope.llm.row_keys import ROW, with_row_keys
 from answerscope.llm.words import Words, fold, slices
 from answerscope.sources.tables import read_table
 
@@ -171,7 +173,7 @@ def _suffix_tree(window: int):
     return run
 
 
-def _cut_passages(window: int, one_space: bool):
+def _cut_passages(window: int, one_space: bool, carried: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -190,8 +192,8 @@ def _cut_passages(window: int, one_space: bool):
                 removed = np.append(0, np.cumsum(~kept))[words.first]
                 texts = _kept_text(part.column("text"), words, kept, np.diff(removed) > 0, one_space)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(words.first)), pa.array(np.diff(removed)), texts],
-                    ["doc_id", "n_words", "n_removed", "text"])
+                    [part.column("doc_id"), pa.array(np.diff(words.first)), pa.array(np.diff(removed)), texts,
+                     *map(part.column, carried)], ["doc_id", "n_words", "n_removed", "text", *carried])
     return run
 
 
@@ -217,21 +219,24 @@ def _kept_text(texts: pa.Array, words: Words, kept: np.ndarray, changed: np.ndar
     return pa.array(out, pa.string())
 
 
-def cut_repeated_passages(docs: DataFrame, window: int = 13, one_space: bool = False) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, window: int = 13, one_space: bool = False,
+                          carry: str | None = None) -> DataFrame:
     """Remove every word covered by ``window`` words that a smaller doc_id also has in a row.
 
-    Takes ``doc_id`` (long, not null) and ``text``; other columns are ignored.
-    Returns one row per row: ``doc_id``, ``n_words``, ``n_removed`` and
+    Takes ``doc_id`` (long, not null) and ``text``; a column named by ``carry``
+    comes back as it is, others are ignored. Returns one row per row: ``doc_id``, ``n_words``, ``n_removed`` and
     ``text``. Windows are judged on the input. A text that loses nothing comes
     back as it was; with ``one_space``, words are joined by one space in all
     texts. A null text has no words and stays null (``one_space``: empty).
     Rows that repeat a doc_id are judged as that document and don't repeat
     each other; a row with a null doc_id is left out of the comparison.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    carried = [carry] if carry else []
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried)
     # A context has half a window of suffixes on average, each a window long.
     group = max(1, 2 * TREE_WORDS // window ** 2)
-    listed = docs.where("doc_id IS NOT NULL").mapInArrow(_list_contexts(window), "prefix long, context long, doc_id long")
+    listed = (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+              .mapInArrow(_list_contexts(window), "prefix long, context long, doc_id long"))
     of_prefix = Window.partitionBy("prefix").orderBy("context", "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     of_context = Window.partitionBy("prefix", "context").orderBy("doc_id")
@@ -245,33 +250,38 @@ def cut_repeated_passages(docs: DataFrame, window: int = 13, one_space: bool = F
         *[F.collect_list(F.when(F.expr(which), F.col("context"))).alias(name) for name, which in listed_as.items()]))
     n_open, n_crowded = by_doc.agg(F.sum(F.size("open")), F.sum(F.size("crowded"))).first()
 
-    # The texts are shuffled once: both reads of this join use the same exchange.
+    # The texts are shuffled once: all reads of this join take the same columns and so use the same exchange.
     asked = docs.repartition("doc_id").join(by_doc, "doc_id", "left")
-    suffixes = asked.select("doc_id", "text", "open").mapInArrow(
+    suffixes = asked.select(*docs.columns, "open").mapInArrow(
         _open_contexts(window), "prefix long, doc_id long, start long, words binary")
     trees = max(1, -(-(n_open or 0) // group))
     passages = (suffixes.groupBy(F.pmod("prefix", F.lit(trees)).alias("tree"))
                 .applyInArrow(_suffix_tree(window), "doc_id long, start long, end long"))
     if n_crowded:
-        windows = cut(asked.select("doc_id", "text", "crowded")
+        windows = cut(asked.select(*docs.columns, "crowded")
                       .mapInArrow(_crowded_windows(window), "passage long, doc_id long, start long"))
         lowest = windows.groupBy("passage").agg(F.min("doc_id").alias("first"))
         passages = passages.unionByName(windows.join(lowest, "passage").where("doc_id > first").select(
             "doc_id", "start", (F.col("start") + window).alias("end")))
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages"))
-    return (asked.select("doc_id", "text", "covered").join(spans, "doc_id", "left")
-            .mapInArrow(_cut_passages(window, one_space), "doc_id long, n_words long, n_removed long, text string"))
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text string")
+    for name in carried:
+        schema.add(docs.schema[name])
+    return (asked.select(*docs.columns, "covered").join(spans, "doc_id", "left")
+            .mapInArrow(_cut_passages(window, one_space, carried), schema))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """The documents with repeated passages cut out of ``text``; other columns stay as they are.
 
-    ``n_chars``, if present, follows the new text. doc_id must be unique.
+    ``n_chars``, if present, follows the new text. Of rows that share a
+    doc_id, one counts as the earlier document; rows without one come last.
     """
-    cleaned = cut_repeated_passages(docs, window).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    rest = docs.drop("text").join(cleaned, F.col("doc_id").eqNullSafe(F.col("_id")))
-    length = {"n_chars": F.length("_text").cast(dict(docs.dtypes)["n_chars"])} if "n_chars" in docs.columns else {}
-    return rest.withColumns({"text": F.col("_text"), **length}).select(docs.columns)
+    rest = F.struct(*[name for name in docs.columns if name != "text"]).alias("rest")
+    rows = with_row_keys(docs).select(F.col(ROW).alias("doc_id"), "text", rest)
+    cleaned = cut_repeated_passages(rows, window, carry="rest")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return cleaned.select(*[new.get(name, F.col("rest").getField(name)).alias(name) for name in docs.columns])
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

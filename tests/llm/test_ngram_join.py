@@ -76,6 +76,13 @@ def test_empty_table_and_extra_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_copies_that_share_or_lack_a_doc_id_go(spark):
+    rows = [(5, "a b c d e f g")] * 3 + [(None, "a b c d e f g")] * 3 + [(5, "h i j k l m n"), (None, "o p q r s t u"), (None, "o p q r s t u")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [
+        (5, "a b c d e f g"), (5, "h i j k l m n"), (None, "o p q r s t u")]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_documents_equal_all_pairs(spark, folder):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf_dir(folder)}/documents.parquet").select("doc_id", "text").collect()]

@@ -72,5 +72,16 @@ def test_untouched_texts_and_other_columns_stay(spark):
         (1, rows[0][1], 7, len(rows[0][1])), (2, "new  words\nend", 8, 14), (3, "  two\nlines ", None, 12), (4, None, 9, None)]
 
 
+def test_rows_that_share_or_lack_a_doc_id_stay_single(spark):
+    passage = " ".join(f"p{k}" for k in range(20))
+    rows = [(7, f"{name} {passage}", name) for name in "abc"] + [(None, f"{name} {passage}", name) for name in "def"] + [(3, passage, "g")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(4)
+    kept = without_repeated_passages(docs)
+    assert kept.dtypes == docs.dtypes
+    assert sorted((r.source, r.doc_id, r.text.strip()) for r in kept.collect()) == [
+        ("a", 7, "a"), ("b", 7, "b"), ("c", 7, "c"), ("d", None, "d"), ("e", None, "e"), ("f", None, "f"), ("g", 3, passage)]
+
+
 def test_empty_table(spark):
-    assert cut_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert cut_repeated_passages(empty).count() == without_repeated_passages(empty).count() == 0
