@@ -128,8 +128,8 @@ class SkipChain:
                     skips.append((last[key], node))
                 last[key] = node
         out = [[] for _ in texts]
-        if skips:
-            belief = self._beliefs(np.array(unary), np.array(links).reshape(-1, 2), np.array(skips))
+        if free:
+            belief = self._beliefs(np.array(unary), np.array(links, int).reshape(-1, 2), np.array(skips, int).reshape(-1, 2))
             for node, k, a, b in free:
                 kind = int(belief[node].argmax())
                 if kind != NONE and belief[node, kind] > 0.5:

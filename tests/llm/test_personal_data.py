@@ -60,6 +60,15 @@ def test_a_number_is_found_again_in_another_form(spark):
     assert texts[1] == "Ring <phone> now. Again: <phone>. Item 10000042." and texts[3] is None
 
 
+def test_spans_of_a_text_do_not_depend_on_its_neighbours():
+    model = fit([f"pay 4111 1111 1111 1111 or call +1 ({k:03}) 555-{k * 37 % 10000:04}, item 10000{k:03}" for k in range(300)])
+    texts = ["card 4111 1111 1111 1112", "+1 (017) 555-7713, again 017 555-7713", "item 10000042", "no number"]
+    found = [pattern_spans(text) for text in texts]
+    alone = [model.added([text], [spans])[0] for text, spans in zip(texts, found)]
+    assert model.added(texts, found) == alone
+    assert alone[0] == [(2, 5, 24)] and alone[1] == [(3, 25, 37)] and alone[2] == alone[3] == []
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_documents(spark, folder):
     names = ("email", "ip", "card", "phone")
