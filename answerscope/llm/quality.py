@@ -155,11 +155,19 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
+def undecided() -> QualityModel:
+    """A model that gives every text a score of 0.5, for when there is nothing to learn from."""
+    size = 2 * DIMENSIONS + 2
+    network = Network(np.zeros(size), np.ones(size), [np.zeros((size, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)])
+    return QualityModel({name: np.zeros((n, DIMENSIONS), np.float32) for name, n in BUCKETS.items()}, network)
+
+
+def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, need_both: bool = True) -> QualityModel:
     """Learn from up to ``rows`` labelled texts outside the held-out fifth, drawn by a hash of doc_id.
 
-    Null labels and texts above SAMPLE_CHARS are passed over. Raises ValueError
-    when the sample lacks one of the two labels.
+    Null labels and texts above SAMPLE_CHARS are passed over. When the sample
+    lacks one of the two labels, raises ValueError, or without ``need_both``
+    returns the ``undecided`` model.
     """
     known = labels.where("quality IN (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
@@ -167,6 +175,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityM
               .join(drawn, "doc_id").orderBy("doc_id", "text").select("text", "quality").toArrow())
     y = sample.column("quality").to_numpy().astype(float)
     if len(set(y)) < 2:
+        if not need_both:
+            return undecided()
         raise ValueError("the labelled sample must hold both good and poor texts")
     texts = sample.column("text").combine_chunks()
     vectors = word_vectors(texts)
@@ -188,8 +198,8 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """The rows with a score of at least ``least``, as they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    """The rows with a score of at least ``least``, as they are; without labels of both kinds, every score is 0.5."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, need_both=False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,6 +211,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFra
 def document_quality(spark: SparkSession, root: str, least: float = 0.3) -> DataFrame:
     """Quality of all ``documents``; ``predicted`` is 1 from a score of ``least`` on."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    found = score(docs, fit(docs, read_table(spark, root, "labels", ["doc_id", "quality"])))
+    found = score(docs, fit(docs, read_table(spark, root, "labels", ["doc_id", "quality"]), need_both=False))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                         (F.col("score") >= least).cast("int").alias("predicted"))

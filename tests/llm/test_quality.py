@@ -40,3 +40,13 @@ def test_one_label_is_not_enough(spark):
     labels = spark.createDataFrame([(k, 1) for k in range(20)], "doc_id long, quality int")
     with pytest.raises(ValueError, match="good and poor"):
         fit(docs, labels)
+
+
+@pytest.mark.parametrize("n_docs, n_labels", [(0, 0), (0, 20), (20, 0), (20, 20)])
+def test_tables_without_both_labels(spark, scratch_dir, n_docs, n_labels):
+    docs = spark.createDataFrame([(k, "some text") for k in range(n_docs)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 0) for k in range(n_labels)], "doc_id long, quality int")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    assert [r.score for r in document_quality(spark, scratch_dir).collect()] == [0.5] * n_docs
+    assert keep_good(docs, labels).count() == n_docs
