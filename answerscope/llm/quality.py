@@ -1,8 +1,8 @@
 """Text quality scores: random-indexing word vectors and a small calibrated network.
 
 Every word has a fixed sparse random vector. A word's context vector is the
-sum of the random vectors of its neighbours in the labelled texts, so words
-used alike point alike. The same is done for word shapes (case, length and
+sum of the random vectors of its neighbours in all documents, so words used
+alike point alike. The same is done for word shapes (case, length and
 closing marks), which also covers words never seen before. A document is the
 mean of the vectors of all its words, plus its size and its share of different
 words. A network with two layers scores it, and a temperature fitted on rows
@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DIMENSIONS = 32
 BUCKETS = {"word": 1 << 15, "shape": 1 << 12}
 SAMPLE_ROWS = 6000  # labelled texts that a model learns from, at most
-SAMPLE_CHARS = 40_000  # longer texts are scored, but not learned from
+SAMPLE_CHARS = 40_000  # the labels of longer texts are not learned from
 
 
 def _units(words: Words) -> dict[str, np.ndarray]:
@@ -47,28 +47,41 @@ def _units(words: Words) -> dict[str, np.ndarray]:
             "shape": (shape % np.uint64(BUCKETS["shape"])).astype(np.int64)}
 
 
-def _random_vectors(n: int) -> np.ndarray:
-    """A fixed sparse vector of four signs for each of n rows."""
-    out = np.zeros((n, DIMENSIONS), np.float32)
-    for k in range(4):
-        h = mix(np.arange(n, dtype=np.uint64) * np.uint64(4) + np.uint64(k + 1))
-        out[np.arange(n), (h >> np.uint64(8)).astype(np.int64) % DIMENSIONS] += np.where(h & np.uint64(1), 1, -1)
-    return out
+def _random_vectors(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A fixed sparse vector for each of n rows: the places of its four signs, and the signs."""
+    h = mix(np.arange(4 * n, dtype=np.uint64) + np.uint64(1)).reshape(n, 4)
+    return (h >> np.uint64(8)).astype(np.int64) % DIMENSIONS, np.where(h & np.uint64(1), 1.0, -1.0)
 
 
-def word_vectors(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Context vectors of length 1 for all words and shapes of the texts; rows never seen are 0."""
+def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summed neighbours of all words and shapes of a partition; shapes are numbered behind the words."""
     index = {name: _random_vectors(n) for name, n in BUCKETS.items()}
-    tables = {name: np.zeros((n, DIMENSIONS), np.float32) for name, n in BUCKETS.items()}
-    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-        words = Words(part.column("text"))
-        doc = np.searchsorted(words.first, np.arange(len(words.mark)), "right")
-        near = np.flatnonzero(doc[1:] == doc[:-1])
-        for name, unit in _units(words).items():
-            for a, b in ((near, near + 1), (near + 1, near)):
-                for d in range(DIMENSIONS):
-                    tables[name][:, d] += np.bincount(unit[a], weights=index[name][unit[b], d], minlength=BUCKETS[name])
-    return {name: table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9) for name, table in tables.items()}
+    tables = {name: np.zeros(n * DIMENSIONS) for name, n in BUCKETS.items()}
+    for batch in batches:
+        for part in slices(batch, "text"):
+            words = Words(part.column("text"))
+            doc = np.searchsorted(words.first, np.arange(len(words.mark)), "right")
+            near = np.flatnonzero(doc[1:] == doc[:-1])
+            for name, unit in _units(words).items():
+                place, sign = index[name]
+                for a, b in ((unit[near], unit[near + 1]), (unit[near + 1], unit[near])):
+                    for k in range(4):
+                        tables[name] += np.bincount(a * DIMENSIONS + place[b, k], sign[b, k], len(tables[name]))
+    sums = np.concatenate([table.reshape(-1, DIMENSIONS) for table in tables.values()]).astype(np.int64)
+    seen = np.flatnonzero(sums.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, np.ascontiguousarray(sums[seen].T))],
+                                     ["unit", *(f"d{k}" for k in range(DIMENSIONS))])
+
+
+def word_vectors(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Context vectors of length 1 for all words and shapes of all texts; rows never seen are 0."""
+    names = [f"d{k}" for k in range(DIMENSIONS)]
+    parts = docs.select("text").mapInArrow(_context_sums, ", ".join(f"{name} long" for name in ["unit", *names]))
+    sums = parts.groupBy("unit").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+    table = np.zeros((sum(BUCKETS.values()), DIMENSIONS), np.float32)
+    table[sums.column("unit").to_numpy()] = np.stack([sums.column(name).to_numpy() for name in names], axis=1)
+    table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
+    return dict(zip(BUCKETS, np.split(table, np.cumsum(list(BUCKETS.values()))[:-1])))
 
 
 def features(texts: pa.Array, vectors: dict[str, np.ndarray]) -> np.ndarray:
@@ -151,7 +164,7 @@ class QualityModel:
 
 
 def held_out(doc_id: Column) -> Column:
-    """Whether a document belongs to the fifth that no model learns from."""
+    """Whether a document belongs to the fifth whose labels no model learns from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
@@ -165,6 +178,7 @@ def undecided() -> QualityModel:
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, need_both: bool = True) -> QualityModel:
     """Learn from up to ``rows`` labelled texts outside the held-out fifth, drawn by a hash of doc_id.
 
+    The word vectors come from all texts of ``docs``, labelled or not.
     Null labels and texts above SAMPLE_CHARS are passed over. When the sample
     lacks one of the two labels, raises ValueError, or without ``need_both``
     returns the ``undecided`` model.
@@ -179,7 +193,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, need_both:
             return undecided()
         raise ValueError("the labelled sample must hold both good and poor texts")
     texts = sample.column("text").combine_chunks()
-    vectors = word_vectors(texts)
+    vectors = word_vectors(docs)
     parts = [features(texts.slice(k, 200), vectors) for k in range(0, len(texts), 200)]
     return QualityModel(vectors, train(np.concatenate(parts), y))
 

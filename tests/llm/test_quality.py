@@ -50,3 +50,12 @@ def test_tables_without_both_labels(spark, scratch_dir, n_docs, n_labels):
     labels.write.parquet(f"{scratch_dir}/labels.parquet")
     assert [r.score for r in document_quality(spark, scratch_dir).collect()] == [0.5] * n_docs
     assert keep_good(docs, labels).count() == n_docs
+
+
+def test_words_outside_the_labelled_texts_have_vectors(spark):
+    rows = [(k, f"good plain text {k}" if k % 2 else f"BUY now!!! {k}") for k in range(40)]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, quality int")
+    more = [(100, "zebra quagga okapi " * 20_000), (101, "tapir saiga dugong"), (102, None), (103, "")]
+    seen = [fit(spark.createDataFrame(r, "doc_id long, text string").repartition(3), labels).vectors["word"].any(axis=1).sum()
+            for r in (rows, rows + more)]
+    assert seen[1] == seen[0] + 6
