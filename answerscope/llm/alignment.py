@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from answerscope.llm.chunks import chunks
+from answerscope.llm.chunks import Ids, chunks
 from answerscope.llm.components import cut
 from answerscope.llm.perfect_hash import PerfectHash
 from answerscope.llm.ranges import ranges, run_sums
@@ -36,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIRS = 4_000_000  # counted and looked up at once
 PIECE, FAN_IN = 1 << 16, 64  # numbers in one part of a count vector; vectors added at once
-TEXT_AT_ONCE = 16 << 20
+TEXT_AT_ONCE = 8 << 20
 
 # The split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,6 +53,11 @@ def byte_tokens(vocabulary: str) -> dict[bytes, int]:
     return {bytes(map(byte.__getitem__, token)): i for token, i in given["model"]["vocab"].items() if i not in special}
 
 
+def _flat(ids: list[list[int]]) -> Ids:
+    held = pa.array(ids, pa.list_(pa.int64()))
+    return held.flatten().to_numpy(), held.offsets.to_numpy().astype(np.int64)
+
+
 class ByteCoder:
     """Token ids of strings, and the bytes of each id, for a byte-level BPE vocabulary."""
 
@@ -61,9 +66,10 @@ class ByteCoder:
         self.library = tiktoken.Encoding("given", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         spelled = dict(zip(ranks.values(), ranks))
         self.bytes = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.large_binary())
+        self.size = pc.binary_length(self.bytes).to_numpy()
 
-    def __call__(self, strings: list[str]) -> list[list[int]]:
-        return list(map(self.library.encode_ordinary, strings))
+    def __call__(self, strings: list[str]) -> Ids:
+        return _flat(list(map(self.library.encode_ordinary, strings)))
 
 
 class PieceCoder:
@@ -73,14 +79,10 @@ class PieceCoder:
         self.library = library = SentencePieceProcessor(model_proto=model)
         self.bytes = pa.array([bytes([int(piece[1:-1], 16)]) if library.is_byte(i) else piece.replace("▁", " ").encode()
                                for i, piece in enumerate(library.id_to_piece(list(range(len(library)))))], pa.large_binary())
+        self.size = pc.binary_length(self.bytes).to_numpy()
 
-    def __call__(self, strings: list[str]) -> list[list[int]]:
-        return self.library.encode([s[1:] for s in strings], num_threads=1)
-
-
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    held = pa.array(ids, pa.list_(pa.int64()))
-    return held.flatten().to_numpy(), held.offsets.to_numpy().astype(np.int64)
+    def __call__(self, strings: list[str]) -> Ids:
+        return _flat(self.library.encode([s[1:] for s in strings], num_threads=1))
 
 
 class Alignment:
@@ -99,13 +101,12 @@ class Alignment:
         parts, self.first = chunks(texts)
         coded = parts.dictionary_encode()
         self.code, strings = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-        listed = strings.to_pylist()
-        self.tokens = [_flat(coder(listed)) for coder in (a, b)]
+        self.tokens = [coder(strings.to_pylist()) for coder in (a, b)]
         same = np.ones(len(strings), bool)
         for (ids, edges), coder in zip(self.tokens, (a, b)):
             same &= self._spells(strings, coder.bytes.take(pa.array(ids)), edges)
         self.good = (np.diff(self.first) > 0) & (run_sums((~same[self.code]).astype(np.int64), self.first) == 0)
-        self._group(same, [pc.binary_length(c.bytes).to_numpy() for c in (a, b)])
+        self._group(same, [a.size, b.size])
 
     @staticmethod
     def _spells(strings: pa.Array, pieces: pa.Array, edges: np.ndarray) -> np.ndarray:
@@ -183,6 +184,7 @@ def linked_pairs(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
             text = np.repeat(text, found.pairs[code + 1] - found.pairs[code])
             once = np.unique(text * max(1, len(pairs)) + number[at])
             n = np.bincount(once % max(1, len(pairs)), minlength=len(pairs))
+            del found, text, held, code, number, at, once  # before the next texts are aligned
             yield pa.RecordBatch.from_arrays([pa.array(pairs[n > 0]), pa.array(n[n > 0])], ["pair", "n"])
     return docs.select("text").mapInArrow(run, "pair long, n long")
 
@@ -240,8 +242,10 @@ def _look_up(docs: DataFrame, vocabulary: str, model: bytes, counts: PairCounts)
             (_, a), (_, b) = found.tokens
             sums = [np.diff(a), np.diff(b), np.diff(found.groups)]
             sums += [run_sums(v, found.pairs) for v in (found.links, found.links * is_most, found.links * count)]
+            columns = [*(pa.array(found.total(s)) for s in sums), pa.array(found.digests(), pa.string())]
+            del found, a, b, count, is_most, sums  # before the next texts are aligned
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *(pa.array(found.total(s)) for s in sums), pa.array(found.digests(), pa.string())],
+                [part.column("doc_id"), *columns],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
