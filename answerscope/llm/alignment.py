@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from answerscope.llm.byte_letters import as_bytes
 from answerscope.llm.chunks import Ids, chunks
 from answerscope.llm.components import cut
 from answerscope.llm.perfect_hash import PerfectHash
@@ -44,13 +45,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 def byte_tokens(vocabulary: str) -> dict[bytes, int]:
     """Tokens as bytes with their ids, from the text of a byte-level BPE ``.json`` file; no special tokens."""
-    # In such files printable Latin-1 characters stand for their own byte and those from U+0100 on for the others in order.
-    own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
-    rest = [b for b in range(256) if b not in own]
-    byte = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(rest)}
     given = json.loads(vocabulary)
     special = {t["id"] for t in given["added_tokens"]}
-    return {bytes(map(byte.__getitem__, token)): i for token, i in given["model"]["vocab"].items() if i not in special}
+    return {as_bytes(token): i for token, i in given["model"]["vocab"].items() if i not in special}
 
 
 def _flat(ids: list[list[int]]) -> Ids:

@@ -9,6 +9,7 @@ out to the pieces by their rank among pieces of the same length.
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 from collections import defaultdict
@@ -18,18 +19,22 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from answerscope.llm.byte_letters import as_bytes
 from answerscope.llm.chunks import IdMemory, Ids, id_column, text_ids
 from answerscope.llm.components import cut
+from answerscope.llm.ranges import ranges
 from answerscope.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZE = 2048
+_LATIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _LETTER_MARK = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
 
@@ -104,25 +109,63 @@ def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
     return ranked.select(*columns, "_rank").mapInArrow(place, schema)
 
 
+class LetterCoder:
+    """Ids of words of Latin letters in lower case, many in one call.
+
+    ``END`` closes each word in place of the vocabulary's own mark for word
+    ends, so that a faster library can merge them: the ids of a vocabulary of
+    this kind rise in the order of its merges.
+    """
+
+    END = "\x01"
+
+    def __init__(self, vocabulary: dict[str, int]):
+        ranks = {as_bytes(token.removesuffix("</w>")) + self.END.encode() * token.endswith("</w>"): i
+                 for token, i in vocabulary.items()}
+        self.library = tiktoken.Encoding("words", pat_str=rf"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={})
+        self.is_last = np.zeros(max(ranks.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def __call__(self, words: list[str]) -> Ids:
+        ids = np.array(self.library.encode_ordinary(self.END.join([*words, ""])), "<u4")
+        return ids, np.concatenate([[0], np.flatnonzero(self.is_last[ids]) + 1])
+
+
 class WordCoder:
     """Ids of words from a tokenizer that codes words and marks one by one and drops white space.
 
     Many words go to the library as one text, set apart by a mark that has an
-    id of its own.
+    id of its own. Words of Latin letters take a faster way to the same ids.
     """
 
     APART = "~"
 
     def __init__(self, tokenizer: str):
         self.library = Tokenizer.from_str(tokenizer)
+        self.letters = LetterCoder(json.loads(tokenizer)["model"]["vocab"])
         self.apart = self._ids(self.APART)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __call__(self, words: list[str]) -> Ids:
+        texts = pa.array(words, pa.large_string())
+        plain = pc.match_substring_regex(texts, _LATIN).to_numpy(zero_copy_only=False)
+        n = np.zeros(len(words), np.int64)
+        parts = []
+        for some, code in ((np.flatnonzero(plain), self.letters), (np.flatnonzero(~plain), self._others)):
+            held = texts.take(pa.array(some))
+            ids, cuts = code((pc.utf8_lower(held) if code is self.letters else held).to_pylist())
+            n[some] = np.diff(cuts)
+            parts.append((some, ids))
+        order = np.concatenate([some for some, _ in parts])
+        start = np.empty_like(n)
+        start[order] = np.cumsum(n[order]) - n[order]
+        return np.concatenate([ids for _, ids in parts])[ranges(start, start + n)], np.concatenate([[0], np.cumsum(n)])
+
+    def _others(self, words: list[str]) -> Ids:
         alone = [len(self.apart) != 1 or self.APART in w or "<|" in w for w in words]
-        ids, sizes = [], np.zeros(len(words) + 1, np.int64)
+        ids, sizes = [np.zeros(0, "<u4")], np.zeros(len(words) + 1, np.int64)
         for one, run in groupby(range(len(words)), alone.__getitem__):
             run = list(run)
             for k in range(0, len(run), 1 if one else 1000):

@@ -51,7 +51,8 @@ def test_pieces_hold_the_ids_of_the_library(spark):
     library = Tokenizer.from_str(read_tokenizer())
     rng = random.Random(2)
     parts = ["The", " ", "  ", "\n", "É", "é", "Σ", "ΑΣ", "1234", "!!", "'s", "<|endoftext|>", " ", "語", "x" * 30, "\x1c"]
-    texts = [None, "", " ", "word " * 3000, *("".join(rng.choice(parts) for _ in range(rng.randint(1, 12))) for _ in range(400))]
+    some = [t.removesuffix("</w>") for t in sorted(library.get_vocab()) if t.isascii()]
+    texts = [None, "", " ", "word " * 3000, *("".join(rng.choices(some, k=3)) for _ in range(2000)), *("".join(rng.choice(parts) for _ in range(rng.randint(1, 12))) for _ in range(400))]
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)] + [(None, "a", 0)], "doc_id long, text string, start int")
     found = defaultdict(dict)
     for r in token_pieces(docs, read_tokenizer(), 64).collect():
