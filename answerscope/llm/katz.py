@@ -39,8 +39,7 @@ _PAIR = np.uint64(1)  # last bit of the key of a pair; words have 0
 
 ASKED = "share long, block long, keys binary, own binary, docs binary"
 TOLD = "block long, share long, counts binary, docs binary, sums array<long>"
-SCORED = ("share long, block long, docs binary, word array<long>, lost array<double>, seen array<double>, "
-          "back array<long>, row array<int>, times array<int>")
+SCORED = "share long, block long, docs binary, word binary, lost binary, seen binary, back binary, row array<int>, times array<int>"
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -55,6 +54,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in rising order."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
+
+
 def _stored(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -96,7 +104,7 @@ def _ask(shares: int):
                 learned = ~part.column("held_out").to_numpy(zero_copy_only=False)[found.text]
                 own = np.bincount(np.concatenate([found.word[learned], found.pair[learned]]), minlength=len(found.keys))
                 edges = found.edges(shares)
-                rows = [{"share": s, "block": block, "keys": packed(np.diff(found.keys[a:b], prepend=np.uint64(0))), "own": packed(own[a:b])}
+                rows = [{"share": s, "block": block, "keys": _packed_keys(found.keys[a:b]), "own": packed(own[a:b])}
                         for s, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
                 yield from pa.Table.from_pylist(
                     [*rows, {"share": shares + block, "block": block, "docs": _stored(part)}], _schema(ASKED)).to_batches()
@@ -105,8 +113,7 @@ def _ask(shares: int):
 
 
 def _schema(columns: str) -> pa.Schema:
-    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
-             "array<double>": pa.list_(pa.float64()), "array<int>": pa.list_(pa.int32())}
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
 
 
@@ -115,7 +122,7 @@ def _tell(key: tuple, rows: pa.Table) -> pa.Table:
     if rows.column("docs")[0].is_valid:
         return pa.table([rows.column("block"), rows.column("share"), pa.nulls(len(rows), pa.binary()), rows.column("docs"),
                          pa.nulls(len(rows), pa.list_(pa.int64()))], schema=_schema(TOLD))
-    asked = [np.cumsum(unpacked(k.as_py()), dtype=np.uint64) for k in rows.column("keys")]
+    asked = [_unpacked_keys(k.as_py()) for k in rows.column("keys")]
     keys, at = np.unique(np.concatenate(asked), return_inverse=True)
     own = np.concatenate([unpacked(n.as_py()) for n in rows.column("own")]).astype(np.int64)
     total = np.zeros(len(keys), np.int64)
@@ -193,13 +200,13 @@ def _score(shares: int, model: Katz):
         seen = np.bincount(word, alone[found.word[place]], len(found.keys))
         need, times = np.unique(found.before[backs_off] * len(docs) + found.text[backs_off], return_counts=True)
         back, row = need // len(docs), need % len(docs)
-        words, keys, edges, out = np.unique(word), found.keys.view(np.int64), found.edges(shares), []
+        words, keys, edges, out = np.unique(word), found.keys, found.edges(shares), []
         for s, (a, b) in enumerate(zip(edges, edges[1:])):
             some = words[slice(*np.searchsorted(words, [a, b]))]
             part = slice(*np.searchsorted(back, [a, b]))
             if len(some) or part.start < part.stop:
-                out.append({"share": s, "block": key[0].as_py(), "word": keys[some], "lost": lost[some], "seen": seen[some],
-                            "back": keys[back[part]], "row": row[part].astype(np.int32), "times": times[part].astype(np.int32)})
+                out.append({"share": s, "block": key[0].as_py(), "word": _packed_keys(keys[some]), "lost": packed(lost[some]),
+                            "seen": packed(seen[some]), "back": _packed_keys(keys[back[part]]), "row": row[part].astype(np.int32), "times": times[part].astype(np.int32)})
         out.append({"share": shares + key[0].as_py(), "block": key[0].as_py(), "docs": _stored(scored)})
         return pa.Table.from_pylist(out, _schema(SCORED))
     return run
@@ -213,11 +220,14 @@ def _weigh(schema: pa.Schema):
                 found = stream.read_all()
             return found.add_column(0, "block", rows.column("block").take(pa.array(np.zeros(len(found), int)))).cast(schema)
 
+        def joined(name: str, read=_unpacked_keys) -> np.ndarray:
+            return np.concatenate([read(c.as_py()) for c in rows.column(name)])
+
         def flat(name: str) -> np.ndarray:
             return rows.column(name).combine_chunks().flatten().to_numpy()
-        word, at = np.unique(flat("word"), return_inverse=True)
-        lost, seen = np.bincount(at, flat("lost")), np.bincount(at, flat("seen"))
-        need = np.searchsorted(word, flat("back"))
+        word, at = np.unique(joined("word"), return_inverse=True)
+        lost, seen = (np.bincount(at, joined(name, unpacked).view(float)) for name in ("lost", "seen"))
+        need = np.searchsorted(word, joined("back"))
         blocks, block = np.unique(rows.column("block").to_numpy(), return_inverse=True)
         block = np.repeat(block, pc.list_value_length(rows.column("row")).to_numpy())
         text, of = np.unique(block << 32 | flat("row"), return_inverse=True)
