@@ -51,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--format", default="parquet")
     run.add_argument("--overwrite", action="store_true")
     run.add_argument("--model-host", help="chat server for the model-calling jobs")
+    run.add_argument("--prefix", default="", help="text to put before each question for the model")
+    run.add_argument("--kafka", help="bootstrap servers for the messages that the job sends; needs the spark-sql-kafka package")
+    run.add_argument("--work", help="shared folder for what the job sends and remembers")
     run.add_argument("--stopword-file", help="plain stopword file for the vocabulary rankings that accept one")
     export = sub.add_parser("export", help="write corpora, word rankings, checked records and rejected messages")
     export.add_argument("--root", required=True, help="folder holding the input tables")
@@ -65,6 +68,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--root", help="table folder: stopwords for word counts, stored answers to seed, last seq to number from")
     stream.add_argument("--results", help="work folder of persist_validated: its results skip admission")
     stream.add_argument("--model-host", help="chat server for answer_requests")
+    stream.add_argument("--prefix", default="", help="text to put before each question for the model")
     stream.add_argument("--trigger", default="1 minute", help="micro-batch interval")
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
@@ -92,10 +96,15 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"{args.job} calls a model: pass --model-host")
         from answerscope.operators.inference import chat_client_factory
         extra["client_factory"] = chat_client_factory(args.model_host)
-    if args.stopword_file:
-        if "stopword_file" not in inspect.signature(registry[args.job]).parameters:
-            parser.error(f"{args.job} does not take a stopword file")
-        extra["stopword_file"] = args.stopword_file
+    given = {"stopword_file": args.stopword_file, "work": args.work, "prefix": args.prefix}
+    if args.kafka:
+        from answerscope.sources.topic_io import to_kafka
+        given["send"] = to_kafka(args.kafka)
+    for name, value in given.items():
+        if value:
+            if name not in inspect.signature(registry[args.job]).parameters:
+                parser.error(f"{args.job} takes no {name.replace('_', ' ')}")
+            extra[name] = value
     df = registry[args.job](spark, args.root, **extra)
     df.write.mode("overwrite" if args.overwrite else "errorifexists").format(args.format).save(args.out)
 
@@ -139,8 +148,8 @@ def _run_stream(args, parser) -> None:
     if args.root and job == "validate_answers":
         more["last_seq"] = streams.last_seq(tables.topic(spark, args.root, "validated_topic"))
     if job == "answer_requests":
-        from answerscope.operators.inference import chat_client_factory
-        more["client_factory"] = chat_client_factory(args.model_host)
+        from answerscope.operators.inference import chat_client_factory, with_prefix
+        more["client_factory"] = with_prefix(chat_client_factory(args.model_host), args.prefix)
     if job == "admit_questions":
         results = stream_jobs.StreamPaths(args.results)
         more |= {"read_results": lambda s: stream_jobs.result_table(s, results), "run_id": uuid.uuid4().hex}

@@ -24,15 +24,32 @@ def _path(key: str) -> str:
     return f"$.{key}"
 
 
-def parse(payload: Column | str) -> Column:
-    """VARIANT of a payload that is a JSON object, else SQL null."""
+def _objects(payload: Column | str) -> Column:
+    """An array with the one VARIANT of a payload, null unless it is a JSON object."""
     p = F.col(payload) if isinstance(payload, str) else payload
     # As the only element of an array: text behind the object then fails to parse or counts as another one.
-    parsed = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
-    v = F.try_variant_get(parsed, "$[0]", "variant")
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))))
     whole = p.rlike("^[ \\t\\n\\r]*[{]") & p.rlike("[}][ \\t\\n\\r]*$")
-    whole = whole & F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(whole & F.schema_of_variant(v).startswith("OBJECT"), v)
+
+    def object_in(v: Column) -> Column:
+        first = F.try_variant_get(v, "$[0]", "variant")
+        alone = F.try_variant_get(v, "$[1]", "variant").isNull()
+        return F.when(whole & alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+    return F.transform(parsed, object_in)
+
+
+def parse(payload: Column | str) -> Column:
+    """VARIANT of a payload that is a JSON object, else SQL null."""
+    return F.get(_objects(payload), F.lit(0))
+
+
+def parsed(payload: Column | str) -> Column:
+    """The same as a column of a ``select``, parsed once for each row.
+
+    Filters on fields of the payload would make Spark copy ``parse`` into
+    every condition. It doesn't copy what a generator gives, so this is one.
+    """
+    return F.explode(_objects(payload))
 
 
 def field(v: Column, key: str) -> Column:

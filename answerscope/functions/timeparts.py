@@ -21,6 +21,12 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(_HOUR_US)) * F.lit(_HOUR_US))
 
 
+def hour_number(ts: Column | str) -> Column:
+    """Whole UTC hours since 1970, a number to file rows by."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(c) / F.lit(_HOUR_US)).cast("long")
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, microseconds as fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

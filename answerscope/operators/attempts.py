@@ -36,7 +36,7 @@ def newest_attempts(requests: DataFrame, errors: DataFrame, answers: DataFrame,
         if as_of is not None:
             topic = topic.where(F.col("created_at") <= F.lit(as_of))
         nothing = F.lit(None).cast("int")
-        return topic.select(*msg.RECORD_COLUMNS, pl.parse("payload").alias("v")).select(
+        return topic.select(*msg.RECORD_COLUMNS, pl.parsed("payload").alias("v")).select(
             pl.json_string(v, "request_id").alias("request_id"),
             F.struct("created_at", F.lit(kind == ERROR).alias("failed"), *msg.RECORD_KEY, F.lit(kind).alias("kind"),
                      pl.int_or(v, "retries", 0).alias("retries"),

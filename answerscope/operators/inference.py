@@ -55,8 +55,19 @@ def chat_client_factory(host: str) -> ClientFactory:
     return lambda model: ChatClient(host, model)
 
 
+def with_prefix(client_factory: ClientFactory, prefix: str) -> ClientFactory:
+    """Clients that put ``prefix``, such as instructions on style, before each prompt."""
+    if not prefix:
+        return client_factory
+
+    def factory(model: str) -> Client:
+        client = client_factory(model)
+        return lambda prompt: client(prefix + prompt)
+    return factory
+
+
 def generate_answers(df: DataFrame, client_factory: ClientFactory, question_col: str = "question",
-                     prefix: str = "", model: str = DEFAULT_MODEL, concurrency: int | None = None,
+                     model: str = DEFAULT_MODEL, concurrency: int | None = None,
                      in_flight: int = 8) -> DataFrame:
     """Add ``answer`` (stripped reply, or null) and ``error`` (null on success) to every row.
 
@@ -75,7 +86,7 @@ def generate_answers(df: DataFrame, client_factory: ClientFactory, question_col:
             if question is None:
                 return None, NO_QUESTION
             try:
-                return str(client(prefix + question)).strip(), None
+                return str(client(question)).strip(), None
             except Exception:
                 return None, CONNECTION_FAILED
 

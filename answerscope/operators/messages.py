@@ -49,7 +49,7 @@ def decoded(df: DataFrame, fields: dict[str, Column], keep: list[str] | None = N
     rows are narrow.
     """
     keep = list(RECORD_COLUMNS if keep is None else keep)
-    parsed = df.select(*keep, pl.parse("payload").alias("__v")).where(F.col("__v").isNotNull())
+    parsed = df.select(*keep, pl.parsed("payload").alias("__v")).where(F.col("__v").isNotNull())
     rows = parsed.select(*keep, *[c.alias(n) for n, c in fields.items()])
     return unique_records(rows) if dedupe else rows
 
@@ -174,7 +174,7 @@ def rejects(df: DataFrame, topic_name: str) -> DataFrame:
     only the (few) rejected rows are shuffled to remove copies, which carry
     the same payload and so the same reason.
     """
-    parsed = df.select("topic_partition", "msg_offset", "payload", pl.parse("payload").alias("__v"))
+    parsed = df.select("topic_partition", "msg_offset", "payload", pl.parsed("payload").alias("__v"))
     classified = parsed.select(
         F.lit(topic_name).alias("topic"), "topic_partition", "msg_offset",
         reject_reason(F.col("__v"), REQUIRED_KEYS[topic_name]).alias("reason"), "payload",

@@ -9,6 +9,7 @@ the stored answers over time.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ from answerscope.operators.questions import to_requests
 from answerscope.operators.reuse import materialize
 from answerscope.plans import duckdb_json as dj
 from answerscope.plans.questions import send_requests
-from answerscope.session import new_work_dir
+from answerscope.session import checkpoint_root, new_work_dir
 from answerscope.sources import tables
 from answerscope.sources.topic_io import Send
 from answerscope.streaming import jobs
@@ -69,24 +70,27 @@ FROM open o JOIN counters c USING (request_id) LEFT JOIN qa_records q ON q.recor
 """
 
 
-def release_open_retries(spark: SparkSession, root: str, work: str | None = None, run: int = 0,
+def release_open_retries(spark: SparkSession, root: str, work: str | None = None, run: int | None = None,
                          send: Send | None = None, now: datetime | None = None) -> DataFrame:
     """Send failed requests that are still open back to the model; return all open ones.
 
     A request is open when its newest record is an error within the retry
     budget. Those whose delay has passed by ``now`` (default: the current
     time) go out as request messages through ``send``. ``work`` remembers
-    what went out: a later ``run`` (a larger number) sends only what no
-    earlier one did, and a repeated number sends the same rows again after a
-    failure. Errors that are no JSON object or have no string ``request_id``
+    what went out; by default it is a lasting folder for these tables under
+    ``spark.checkpoint.dir``. A later ``run`` (a larger number, by default the
+    time) sends only what no earlier one did, and a repeated number sends the
+    same rows again after a failure. Errors that are no JSON object or have no string ``request_id``
     are kept in ``<work>/rejects``.
     """
-    paths = jobs.StreamPaths(work or new_work_dir(spark, "release_open_retries"))
+    tables_key = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    paths = jobs.StreamPaths(work or f"{checkpoint_root(spark)}/answerscope/release_open_retries/{tables_key}")
+    run = jobs.run_number() if run is None else run
     errors = tables.topic(spark, root, "error_topic")
     qa = tables.qa_records(spark, root).select("record_no", "best_answer_text")
-    jobs.write_batch(open_retries(_newest(spark, root), errors, qa), paths.pending, run)
-    no_request = pl.json_string(pl.parse("payload"), "request_id").isNull()
-    jobs.write_batch(errors.where(no_request).distinct(), paths.rejects, run)
+    jobs.file_pending(open_retries(_newest(spark, root), errors, qa), paths, run)
+    no_request = errors.select("*", pl.parsed("payload").alias("v")).where(pl.json_string(F.col("v"), "request_id").isNull())
+    jobs.write_batch(no_request.drop("v").distinct(), paths.rejects, run)
     jobs.release_due_retries(spark, paths, now or datetime.now(timezone.utc), run, send)
     return jobs.read_batch(spark, paths.pending, run).select(*REQUEST_COLUMNS)
 
@@ -127,12 +131,14 @@ WHERE s.score IS NULL OR isnan(s.score) OR s.score < 0.5 OR s.llm_response IS NU
 
 
 def reask_weak_results(spark: SparkSession, root: str, run_id: str | None = None,
-                       send: Send | None = None, threshold: float = routing.QUALITY_THRESHOLD) -> DataFrame:
+                       send: Send | None = None, threshold: float = routing.QUALITY_THRESHOLD,
+                       work: str | None = None) -> DataFrame:
     """Ask stored questions with a poor, unscored or missing answer again, and return them with their old score.
 
     Only questions with a usable expected answer in the export are sent,
     since without one every new answer would score 0; the first such record
-    counts.
+    counts. ``work`` is a new folder for the requests, where they also go as
+    messages without ``send``.
     """
     score = F.col("score")
     weak = tables.answered_snapshot(spark, root).where(
@@ -143,7 +149,7 @@ def reask_weak_results(spark: SparkSession, root: str, run_id: str | None = None
     first = usable.groupBy(F.col("question_text").alias("question")).agg(F.min("record_no").alias("id"))
     expected = usable.select(F.col("record_no").alias("id"), F.col("best_answer_text").alias("expected"))
     requests = to_requests(weak.join(first, "question").join(expected, "id"), run_id, keep=["old_score"])
-    return send_requests(requests, new_work_dir(spark, "reask_weak_results"), send, unsent=["old_score"])
+    return send_requests(requests, work or new_work_dir(spark, "reask_weak_results"), send, unsent=["old_score"])
 
 
 RESCORE_STORED_ANSWERS_BY_DAY_SQL = f"""
@@ -199,8 +205,8 @@ def answer_latency_daily(spark: SparkSession, root: str) -> DataFrame:
     for, so no task ever holds the waits of a day.
     """
     def times(name: str, column: str) -> DataFrame:
-        found = tables.topic(spark, root, name).select(
-            pl.json_string(pl.parse("payload"), "request_id").alias("request_id"), F.col("created_at").alias(column))
+        found = tables.topic(spark, root, name).select(pl.parsed("payload").alias("v"), "created_at").select(
+            pl.json_string(F.col("v"), "request_id").alias("request_id"), F.col("created_at").alias(column))
         return found.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(F.min(column).alias(column))
 
     both = times("request_topic", "asked").join(times("answer_topic", "answered"), "request_id")

@@ -21,7 +21,7 @@ from answerscope.functions import payload as pl
 from answerscope.operators import attempts
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
-from answerscope.operators.inference import NO_QUESTION, ClientFactory, generate_answers
+from answerscope.operators.inference import NO_QUESTION, ClientFactory, generate_answers, with_prefix
 from answerscope.operators.numbering import number_rows
 from answerscope.operators.questions import require_questions, skip_answered, to_requests
 from answerscope.operators.reuse import materialize
@@ -29,7 +29,7 @@ from answerscope.session import new_work_dir
 from answerscope.sources import tables, versioned
 from answerscope.streaming import jobs
 
-REQUEST_COLUMNS = ["request_id", "id", "question", "expected", "retries", "quality_retries"]
+REQUEST_COLUMNS = ["request_id", "id", "question", "expected", "retries", "quality_retries", "max_flink_retries"]
 
 
 def _listed(spark: SparkSession, root: str) -> DataFrame:
@@ -39,8 +39,12 @@ def _listed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_answers_batch(spark: SparkSession, root: str, client_factory: ClientFactory,
-                           concurrency: int | None = None) -> DataFrame:
-    """Ask the model each unanswered question text once; every record that lists it gets the reply or the failure."""
+                           concurrency: int | None = None, prefix: str = "") -> DataFrame:
+    """Ask the model each unanswered question text once; every record that lists it gets the reply or the failure.
+
+    ``prefix`` stands before each question in what the model is asked.
+    """
+    client_factory = with_prefix(client_factory, prefix)
     pending = skip_answered(_listed(spark, root), tables.answered_snapshot(spark, root))
     texts = pending.where(F.col("question").isNotNull()).select("question").distinct()
     replies = materialize(generate_answers(texts, client_factory, concurrency=concurrency))
@@ -67,7 +71,8 @@ def _open_work(spark: SparkSession, root: str, validated_at: DataFrame,
     retries = attempts.open_retries(newest, errors, tables.qa_records(spark, root), max_retries)
 
     current = newest.where(F.col("kind") == attempts.ANSWER).select(*msg.RECORD_KEY, F.lit(True).alias("current"))
-    given = msg.decode_answers(answers).join(current, msg.RECORD_KEY, "left").where("current OR request_id IS NULL")
+    fields = msg.answer_fields() | {"max_flink_retries": msg.request_fields()["max_flink_retries"]}
+    given = msg.decoded(answers, fields).join(current, msg.RECORD_KEY, "left").where("current OR request_id IS NULL")
     given = given.join(validated_at, "question", "left").where("validated_at IS NULL OR created_at > validated_at")
     return (waiting.select(*REQUEST_COLUMNS).unionByName(retries.select(*REQUEST_COLUMNS)),
             given.select(*REQUEST_COLUMNS, "answer", F.col("created_at").alias("answered_at")))
@@ -76,13 +81,18 @@ def _open_work(spark: SparkSession, root: str, validated_at: DataFrame,
 def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
                 threshold: float = routing.QUALITY_THRESHOLD, budget: int = routing.QUALITY_BUDGET,
                 max_retries: int = routing.MAX_RETRIES, run_id: str | None = None,
-                work_dir: str | None = None) -> DataFrame:
+                work_dir: str | None = None, prefix: str = "") -> DataFrame:
     """Run the closed loop to the end and return the final result table.
 
+    A poor answer is asked for again within the ``max_flink_retries`` that its
+    request carries; new requests get ``budget``. ``prefix`` stands before
+    each question in what the model is asked.
+
     Pending work found in the topic exports joins the first round: requests
     without an outcome, open errors within their retry budget, answers not
     yet validated, and validated answers not yet stored.
     """
+    client_factory = with_prefix(client_factory, prefix)
     work = work_dir or new_work_dir(spark, "answer_loop")
     table_path = f"{work}/results"
     schema = spark.createDataFrame([], jobs.RESULT_SCHEMA).schema
@@ -95,7 +105,7 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
 
     open_requests, pending_answers = _open_work(spark, root, validated_at, max_retries)
     admitted = skip_answered(_listed(spark, root), versioned.read_latest(spark, table_path, schema))
-    requests = tables.spread(to_requests(admitted, run_id).select(*REQUEST_COLUMNS).unionByName(open_requests))
+    requests = tables.spread(to_requests(admitted, run_id, budget).select(*REQUEST_COLUMNS).unionByName(open_requests))
 
     # Counters below 0 would only add rounds: they start at 0.
     requests = requests.withColumns({c: F.greatest(F.col(c), F.lit(0)) for c in ("retries", "quality_retries")})
@@ -112,12 +122,12 @@ def answer_loop(spark: SparkSession, root: str, client_factory: ClientFactory,
             *REQUEST_COLUMNS, "answer", F.lit(None).cast("timestamp").alias("answered_at"))
         if round_no == 1:
             got = got.unionByName(pending_answers)
-        gated = jobs.gate_answers(got, threshold, budget)
+        gated = jobs.gate_answers(got, threshold, F.col("max_flink_retries"))
         gated.write.mode("overwrite").parquet(f"{rdir}/gated")
         gated = tables.spread(spark.read.parquet(f"{rdir}/gated"))
         reask = gated.where(F.col("route") == routing.REASK).select(
             "request_id", "id", "question", "expected", "retries",
-            F.col("next_quality_retries").alias("quality_retries"))
+            F.col("next_quality_retries").alias("quality_retries"), "max_flink_retries")
         accepted = gated.where(F.col("route") == routing.ACCEPT)
         # Answers found in the topic come before the new ones, the oldest first.
         numbered = number_rows(accepted, [F.col("answered_at").asc_nulls_last(),

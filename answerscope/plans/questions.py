@@ -112,9 +112,11 @@ def send_requests(requests: DataFrame, work: str, send: Send | None = None, unse
 
 
 def admit_unanswered_questions(spark: SparkSession, root: str, run_id: str | None = None,
-                               send: Send | None = None) -> DataFrame:
+                               send: Send | None = None, work: str | None = None) -> DataFrame:
     """Send a first-try request for every listed question not already stored, and return the requests.
 
+    ``work`` is a new folder for the requests, where they also go as messages without ``send``.
+
     The result table is read when the job is built, so each run sees the
     table as it stands at its start.
     """
@@ -122,7 +124,7 @@ def admit_unanswered_questions(spark: SparkSession, root: str, run_id: str | Non
         F.col("record_no").alias("id"), F.col("question_text").alias("question"),
         F.col("best_answer_text").alias("expected"))
     pending = skip_answered(qa, tables.answered_snapshot(spark, root))
-    return send_requests(to_requests(pending, run_id), new_work_dir(spark, "admit_unanswered_questions"), send)
+    return send_requests(to_requests(pending, run_id), work or new_work_dir(spark, "admit_unanswered_questions"), send)
 
 
 UNREQUESTED_QUESTIONS_SQL = f"""
@@ -140,7 +142,7 @@ def unrequested_questions(spark: SparkSession, root: str) -> DataFrame:
     qa = tables.qa_records(spark, root).select("record_no", "question_text", "best_answer_text")
     requested = (
         tables.topic(spark, root, "request_topic")
-        .select(pl.json_id(pl.parse("payload")).alias("rid"))
+        .select(pl.parsed("payload").alias("v")).select(pl.json_id(F.col("v")).alias("rid"))
         .where(F.col("rid").isNotNull()).distinct()
     )
     not_requested = qa.join(requested, qa["record_no"] == requested["rid"], "left_anti")

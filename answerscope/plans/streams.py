@@ -9,15 +9,18 @@ queries over Kafka or a landing folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscope.functions import payload as pl
 from answerscope.operators import vocabulary as voc
+from answerscope.operators.inference import with_prefix
 from answerscope.plans import duckdb_json as dj
 from answerscope.session import new_work_dir
 from answerscope.sources import tables, versioned
-from answerscope.sources.topic_io import file_stream
+from answerscope.sources.topic_io import Send, file_stream
 from answerscope.streaming import jobs
 
 HOURLY_ERRORS_SCHEMA = "hour_start timestamp, error string, n_errors bigint, n_dead bigint"
@@ -105,10 +108,17 @@ def llm_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
     return _report(spark, paths, WORD_COUNTS_SCHEMA)
 
 
-def route_errors_for_retry(spark: SparkSession, root: str) -> DataFrame:
-    """Every error record routed to a delayed retry or to the dead letters."""
-    paths = _paths(spark, "route_errors_for_retry")
+def route_errors_for_retry(spark: SparkSession, root: str, work: str | None = None,
+                           send: Send | None = None, now: datetime | None = None) -> DataFrame:
+    """Every error record routed to a delayed retry or to the dead letters; retries due by ``now`` are sent.
+
+    With the same ``work`` folder a later run takes up only new records, and
+    sends only what has fallen due since.
+    """
+    paths = jobs.StreamPaths(work) if work else _paths(spark, "route_errors_for_retry")
     jobs.retry_stream(_topic_stream(spark, root, "error_topic"), paths)
+    now = now or datetime.now(timezone.utc)
+    jobs.release_due_retries(spark, paths, now, jobs.run_number(), send)
     routed = jobs.read_batches(spark, paths.routed, jobs.ROUTED_SCHEMA)
     return routed.select(
         "topic_partition", "msg_offset", "request_id", "id", "question", "expected", "error", "retries",
@@ -117,8 +127,8 @@ def route_errors_for_retry(spark: SparkSession, root: str) -> DataFrame:
 
 def last_seq(validated: DataFrame) -> int:
     """The largest ``seq`` among records of the validated topic, or 0."""
-    seq = pl.json_int(pl.parse("payload"), "seq", "bigint")
-    return validated.select(F.coalesce(F.max(seq), F.lit(0))).first()[0]
+    seq = pl.json_int(F.col("v"), "seq", "bigint")
+    return validated.select(pl.parsed("payload").alias("v")).select(F.coalesce(F.max(seq), F.lit(0))).first()[0]
 
 
 def validate_answers(spark: SparkSession, root: str) -> DataFrame:
@@ -176,13 +186,14 @@ FROM routed
 """
 
 
-def answer_requests_with_model(spark: SparkSession, root: str, client_factory) -> DataFrame:
+def answer_requests_with_model(spark: SparkSession, root: str, client_factory, prefix: str = "") -> DataFrame:
     """Stream the request topic through the model; every attempt's outcome, written once.
 
     Each request is screened by the keyword rules first; the rest are sent
     to the model. Answers and errors are published from the written
-    outcomes, so no request is sent twice within a batch.
+    outcomes, so no request is sent twice within a batch. ``prefix`` stands
+    before each question in what the model is asked.
     """
     paths = _paths(spark, "answer_requests_with_model")
-    jobs.answer_stream(_topic_stream(spark, root, "request_topic"), client_factory, paths)
+    jobs.answer_stream(_topic_stream(spark, root, "request_topic"), with_prefix(client_factory, prefix), paths)
     return spark.read.parquet(paths.outcomes).drop("batch")

@@ -36,7 +36,7 @@ def _topic(spark: SparkSession, root: str, name: str) -> DataFrame:
 def _parsed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``topic_partition, msg_offset, created_at, v`` for JSON-object payloads (copies kept)."""
     df = _topic(spark, root, name)
-    return df.select(*msg.RECORD_COLUMNS, pl.parse("payload").alias("v")).where(F.col("v").isNotNull())
+    return df.select(*msg.RECORD_COLUMNS, pl.parsed("payload").alias("v")).where(F.col("v").isNotNull())
 
 
 def _fields(spark: SparkSession, root: str, name: str, **fields) -> DataFrame:

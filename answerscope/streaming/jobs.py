@@ -16,6 +16,7 @@ counts in its own hour however late it arrives.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from answerscope.functions import payload as pl
 from answerscope.functions.scoring import with_score
 from answerscope.functions.text import candidate_words
-from answerscope.functions.timeparts import utc_hour
+from answerscope.functions.timeparts import hour_number, utc_hour
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
 from answerscope.operators.numbering import number_rows
@@ -82,6 +83,11 @@ def unique_stream(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(msg.RECORD_KEY)
 
 
+def run_number() -> int:
+    """A number for this run of a batch job that is larger than those of earlier runs: the time in milliseconds."""
+    return time.time_ns() // 1_000_000
+
+
 def _batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch={batch_id:012d}"
 
@@ -122,7 +128,7 @@ def upsert_sink(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
 
 def hourly_error_counts(errors: DataFrame) -> DataFrame:
     """Streaming aggregate: errors and dead letters per UTC hour and error text."""
-    rows = unique_stream(errors).select("created_at", pl.parse("payload").alias("v")).where(
+    rows = unique_stream(errors).select("created_at", pl.parsed("payload").alias("v")).where(
         F.col("v").isNotNull())
     rows = rows.select(
         utc_hour("created_at").alias("hour_start"),
@@ -137,7 +143,7 @@ def hourly_error_counts(errors: DataFrame) -> DataFrame:
 
 def hourly_request_counts(requests: DataFrame) -> DataFrame:
     """Streaming aggregate: requests per UTC hour by kind (first try, retry, re-ask, undecodable)."""
-    rows = unique_stream(requests).select("created_at", pl.parse("payload").alias("v"))
+    rows = unique_stream(requests).select("created_at", pl.parsed("payload").alias("v"))
     v = F.col("v")
     retries, quality = pl.int_or(v, "retries", 0), pl.int_or(v, "quality_retries", 0)
     obj = v.isNotNull()
@@ -158,7 +164,8 @@ def hourly_request_counts(requests: DataFrame) -> DataFrame:
 
 def answer_word_counts(answers: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Streaming aggregate: running count of cleaned, stopword-free words in model answers."""
-    rows = unique_stream(answers).select(pl.json_string(pl.parse("payload"), "answer").alias("text"))
+    rows = unique_stream(answers).select(pl.parsed("payload").alias("v")).select(
+        pl.json_string(F.col("v"), "answer").alias("text"))
     words = rows.select(F.explode(candidate_words("text")).alias("word"))
     kept = words.join(stopwords.select("word"), "word", "left_anti")
     return kept.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -191,7 +198,7 @@ def route_errors(errors: DataFrame, seed: int = 17, max_retries: int = routing.M
     non-object payloads keep ``route`` = ``reject``.
     """
     v = F.col("v")
-    rows = errors.select(*msg.RECORD_COLUMNS, "payload", pl.parse("payload").alias("v"))
+    rows = errors.select(*msg.RECORD_COLUMNS, "payload", pl.parsed("payload").alias("v"))
     retries = pl.int_or(v, "retries", 0)
     error = pl.string_or(v, "error", msg.DEFAULT_ERROR)
     decoded = rows.select(
@@ -212,6 +219,12 @@ def route_errors(errors: DataFrame, seed: int = 17, max_retries: int = routing.M
     ).drop("__obj")
 
 
+def file_pending(retries: DataFrame, paths: StreamPaths, batch_id: int) -> None:
+    """Store retries in ``paths.pending`` by the hour in which they fall due; a repeated batch replaces its own."""
+    filed = retries.withColumn("due_hour", hour_number("not_before")).hint("rebalance", "due_hour")
+    filed.write.mode("overwrite").partitionBy("due_hour").parquet(_batch_path(paths.pending, batch_id))
+
+
 def retry_handler(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
     """Write routed rows, pending retries, dead letters and rejects for one batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -219,7 +232,7 @@ def retry_handler(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
         try:
             good = batch.where(F.col("route") != "reject").drop("payload")
             write_batch(good, paths.routed, batch_id)
-            write_batch(good.where(F.col("route") == routing.RETRY), paths.pending, batch_id)
+            file_pending(good.where(F.col("route") == routing.RETRY), paths, batch_id)
             write_batch(good.where(F.col("route") == routing.DEAD), paths.dead_letters, batch_id)
             write_batch(batch.where(F.col("route") == "reject").select(
                 "topic_partition", "msg_offset", "payload"), paths.rejects, batch_id)
@@ -242,11 +255,13 @@ def release_due_retries(spark: SparkSession, paths: StreamPaths, as_of, release_
 
     What is due is stored in ``paths.released`` before it is sent, so each
     retry goes out under one ``release_id`` only; repeating that release
-    sends the same rows again. Returns the released request rows.
+    sends the same rows again. Only hours that have begun by ``as_of`` are
+    read. Returns the released request rows.
     """
     if not versioned.is_committed(spark, _batch_path(paths.released, release_id)):
-        pending = read_batches(spark, paths.pending, ROUTED_SCHEMA).where(
-            F.col("not_before") <= F.lit(as_of).cast("timestamp"))
+        until = F.lit(as_of).cast("timestamp")
+        pending = read_batches(spark, paths.pending, f"{ROUTED_SCHEMA}, due_hour long").where(
+            (F.col("due_hour") <= hour_number(until)) & (F.col("not_before") <= until))
         released = read_batches(spark, paths.released, "topic_partition int, msg_offset bigint")
         due = pending.join(released, msg.RECORD_KEY, "left_anti").select(*msg.RECORD_KEY, *RELEASED_COLUMNS)
         # The same failure can be pending from several runs.
@@ -329,7 +344,7 @@ def _keep_rejects(batch: DataFrame, paths: StreamPaths, batch_id: int) -> DataFr
 def _typed_stream(records: DataFrame, fields: dict[str, Column]) -> DataFrame:
     """Distinct records with typed fields, the re-ask budget, and the payload where it can't be decoded."""
     v = F.col("__v")
-    rows = unique_stream(records).select(*msg.RECORD_COLUMNS, "payload", pl.parse("payload").alias("__v"))
+    rows = unique_stream(records).select(*msg.RECORD_COLUMNS, "payload", pl.parsed("payload").alias("__v"))
     return rows.select(
         *msg.RECORD_COLUMNS, *[c.alias(n) for n, c in fields.items() if n != "max_flink_retries"], _budget(v),
         F.when(v.isNull(), F.coalesce("payload", F.lit(""))).alias("undecodable"))
@@ -394,7 +409,7 @@ def _schema(spark: SparkSession, ddl: str):
 def validated_for_persist(validated: DataFrame) -> DataFrame:
     """Validated topic records with result-table columns and a reject reason (null when usable)."""
     v = F.col("__v")
-    rows = validated.select(*msg.RECORD_COLUMNS, "payload", pl.parse("payload").alias("__v"))
+    rows = validated.select(*msg.RECORD_COLUMNS, "payload", pl.parsed("payload").alias("__v"))
     f = msg.validated_fields()
     usable = (f["seq"].isNotNull() & f["question"].isNotNull() & f["score"].isNotNull()
               & f["retries"].isNotNull())

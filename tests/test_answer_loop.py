@@ -100,3 +100,20 @@ def test_accepted_answers_are_numbered_above_the_topic_and_budgets_travel(spark,
     assert [(r.request_id, r.quality_retries, r.max_flink_retries) for r in sent["request_topic"]] == [("poor", 3, 4)]
     assert [r.request_id for r in spark.read.parquet(paths.dead_letters).collect()] == ["bad"]
     assert [r.msg_offset for r in spark.read.parquet(paths.rejects).collect()] == [4]
+
+
+def test_each_request_is_asked_again_within_its_own_budget(spark, scratch_dir):
+    # Made-up requests; the stub never gives the expected words, so every answer is poor.
+    _tables(spark, f"{scratch_dir}/in", [
+        ("request_topic", 1, {"request_id": name, "id": 1, "question": name, "expected": "other words", "max_flink_retries": budget})
+        for name, budget in (("none", 0), ("three", 3))], [(1, "listed", "listed")], [("listed", 1.0, "listed", 0)])
+    work = f"{scratch_dir}/loop"
+    pipeline.answer_loop(spark, f"{scratch_dir}/in", counting_factory(), work_dir=work)
+    asked = [r.request_id for r in spark.read.parquet(f"{work}/round=*/outcomes").collect()]
+    assert sorted(asked) == ["none"] + 4 * ["three"]
+
+
+def test_the_model_gets_the_prefix(spark, scratch_dir):
+    _tables(spark, f"{scratch_dir}/in", [], [(1, "why", "x")])
+    rows = pipeline.generate_answers_batch(spark, f"{scratch_dir}/in", counting_factory(), prefix="Briefly: ").collect()
+    assert [r.answer for r in rows] == ["Briefly: why"]

@@ -73,3 +73,12 @@ def test_equal_texts_are_judged_alike_and_a_lone_corpus_not_at_all(spark):
     assert len(judged) == len(rows) and len({r.p_llm for r in judged if r.text == "same words"}) == 1
     alone = authorship.judge_texts(spark.createDataFrame(rows[:8], "corpus string, text string")).collect()
     assert {(r.p_llm, r.predicted) for r in alone} == {(0.5, "llm")}
+
+
+def test_a_plain_second_run_sends_nothing_again(spark, scratch_dir):
+    root, sent = f"{scratch_dir}/tables", []
+    for name in ("request_topic", "error_topic", "answer_topic", "qa_records"):
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    for _ in range(2):
+        followups.release_open_retries(spark, root, send=lambda topic, rows, batch: sent.append(rows.count()))
+    assert sent[0] > 0 and sent[1] == 0

@@ -67,3 +67,15 @@ def test_the_command_line_lists_the_jobs():
     done = subprocess.run([sys.executable, "-m", "answerscope", "list"], cwd=repo, capture_output=True, text=True)
     assert done.returncode == 0, done.stderr
     assert "top_words_by_corpus" in done.stdout.split()
+
+
+def test_each_message_is_parsed_once(spark):
+    """Filters on payload fields must not copy the parser: one parse for each scan of a topic."""
+    root = sf_dir("sf0.001")
+    for job in (topics.score_histogram, topics.daily_score_trend, topics.score_vs_retries, topics.approx_score_quantiles_daily,
+                topics.score_by_question, topics.results_snapshot_diff, topics.repeated_first_requests,
+                topics.question_failure_rate, topics.latest_answer_per_question, topics.approx_distinct_questions_daily,
+                questions.unrequested_questions, topics.dedupe_requests, topics.attempt_gaps, topics.request_lifecycle,
+                topics.requests_without_outcome, topics.dead_letter_report, topics.reject_bad_messages):
+        plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.count("parseJson") <= plan.count("Generate explode(transform("), job.__name__

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+import os
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +98,32 @@ def test_routed_errors(spark):
         assert abs(lag - r.delay_s) < 1e-5
 
 
+def test_routed_errors_are_sent_when_due_and_only_once(spark, scratch_dir):
+    root, work, sent = sf_dir("sf0.001"), f"{scratch_dir}/job", []
+
+    def send(topic, rows, batch):
+        sent.append([r.request_id for r in rows.collect()])
+    early = datetime(2026, 3, 10, tzinfo=timezone.utc)
+    routed = streams.route_errors_for_retry(spark, root, work, send, early)
+    streams.route_errors_for_retry(spark, root, work, send)
+    streams.route_errors_for_retry(spark, root, work, send)
+    retries = routed.where("route = 'retry'")
+    assert len(sent[0]) == retries.where(F.col("not_before") <= F.lit(early)).count() > 0
+    assert len(sent[0]) + len(sent[1]) == retries.count() and sent[2] == []
+
+
+def test_a_release_reads_no_later_hours(spark, scratch_dir):
+    paths = jobs.StreamPaths(f"{scratch_dir}/job")
+    jobs.retry_stream(file_stream(spark, tables.table_path(sf_dir("sf0.001"), "error_topic")), paths)
+    cut = datetime(2026, 3, 10, tzinfo=timezone.utc)
+    late = [f for f in glob.glob(f"{paths.pending}/*/*/*.parquet")
+            if int(os.path.dirname(f).rpartition("=")[2]) > cut.timestamp() // 3600]
+    for name in late:  # deliberately no Parquet any more: reading one would fail
+        with open(name, "w") as damaged:
+            damaged.write("not a table")
+    assert late and jobs.release_due_retries(spark, paths, cut, 1).count() > 0
+
+
 def test_retries_are_released_once_due(spark, scratch_dir):
     root = sf_dir("sf0.01")
     paths = jobs.StreamPaths(f"{scratch_dir}/job")
