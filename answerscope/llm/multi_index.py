@@ -119,15 +119,21 @@ def _visit(indexes: dict[int, MultiIndex]):
     return run
 
 
-def _compare(cosine: float):
+def _compare(cosine: float, indexes: dict[int, MultiIndex]):
+    """Links between those that visit a cell and those stored in it, as ``a``, ``b`` and how many ids ``a`` gains."""
     def run(asked: pa.Table, stored: pa.Table) -> pa.Table:
         out = []
         if len(asked) and len(stored):
             ids, other = asked.column("id").to_numpy(), stored.column("id").to_numpy()
             x, y, copies = _matrix(asked.column("vector")), _matrix(stored.column("vector")), stored.column("copies").to_numpy()
             group = np.arange(len(other))
+            index, weight = indexes[x.shape[1]], asked.column("copies").to_numpy()
+            own, visits = index.cells(x), index.bounds(y) <= index.limit
             for a in range(0, len(ids), 500):
                 near = (x[a:a + 500] @ y.T >= cosine) & (ids[a:a + 500, None] != other)
+                # Who is found by a vector but doesn't visit its cell counts the link here.
+                for k, other_one in zip(*np.nonzero(near & ~visits[:, own[a:a + 500]].T)):
+                    out.append((other[other_one], ids[a + k], weight[a + k]))
                 for k in np.flatnonzero(near.any(axis=1)):
                     links = np.flatnonzero(near[k])
                     # One link to each group of stored vectors; the groups it joins are one from then on.
@@ -174,11 +180,11 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float, recall: float = 1.0)
     asked = asked.withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "slots").cast("int"))
     stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
     by = [*place, "slot", "part"]
-    asked = asked.join(vectors, "id").select("id", "vector", *by)
+    asked = asked.join(vectors, "id").select("id", "vector", "copies", *by)
     # New column identities, as both sides come from the same table.
     stored = stored.join(vectors, "id").select(*[F.col(c).alias(c) for c in ("id", "vector", "copies", *by)])
     found = cut(asked.groupBy(*by).cogroup(stored.groupBy(*by))
-                .applyInArrow(_compare(cosine), "a long, b long, n long"))
+                .applyInArrow(_compare(cosine, indexes), "a long, b long, n long"))
 
     copies = (sound.join(classes.select("label", "vector", F.col("id").alias("first"), "copies"), ["label", "vector"])
               .select("id", "first", "copies"))

@@ -51,6 +51,24 @@ def test_equals_all_pairs(spark, monkeypatch, slot):
     assert near_duplicate_vectors(df.limit(0), 0.93).count() == 0
 
 
+@pytest.mark.parametrize("recall", [0.9, 0.9999])
+def test_both_ends_of_a_link_count_it(spark, recall):
+    """Pairs just above the threshold: some are found from one side only, or at a low recall from none."""
+    rng = np.random.default_rng(8)
+    x, noise = rng.normal(size=(2, 3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    noise -= (noise * x).sum(axis=1, keepdims=True) * x
+    y = 0.9301 * x + np.sqrt(1 - 0.9301 ** 2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(np.concatenate([x, y, y[:100]]))]  # the last hundred are copies
+    found = {r.id: r.n_links for r in near_duplicate_vectors(spark.createDataFrame(rows, "id long, vector array<double>, label long"),
+                                                             0.93, recall).collect()}
+    ends = [(found[k], found[3000 + k]) for k in range(3000)]
+    assert all(a == b for a, b in ends[100:]) and all((a, b) in ((2, 2), (0, 1)) for a, b in ends[:100])
+    share = sum(a > 0 for a, _ in ends) / len(ends)
+    print(f"recall {share:.4f}")
+    assert share >= recall - 0.002
+
+
 def test_a_lower_recall_visits_fewer_cells():
     x = np.random.default_rng(4).normal(size=(2000, 32))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
