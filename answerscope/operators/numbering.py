@@ -65,6 +65,24 @@ def number_rows(df: DataFrame, order: list[Column], group_cols: list[str] | None
     ).drop(_PID, _LOCAL, "__first", "__offset", "__o_pid", *[f"__o_{c}" for c in group_cols])
 
 
+def number_in_place(stored: DataFrame, name: str = "row_no") -> DataFrame:
+    """Add ``name`` = 1, 2, 3 ... to rows read from files, in the order in which they lie there.
+
+    Nothing is sorted or shuffled: the rows of each input partition are
+    counted, and each partition starts after those before it. ``stored`` must
+    be a plain read of files that no longer change, so that every pass meets
+    the same partitions.
+    """
+    part = F.spark_partition_id()
+    placed = stored.withColumn(_PID, part).withColumn(
+        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
+    sizes = placed.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col(_PID).alias("__o_pid"), F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    joined = placed.join(F.broadcast(offsets), F.col(_PID) == F.col("__o_pid"))  # one row for each partition
+    return joined.withColumn(name, F.col("__offset") + F.col(_LOCAL) + 1).drop(_PID, _LOCAL, "__o_pid", "__offset")
+
+
 def number_by_numeric_key(df: DataFrame, key: str, name: str = "row_no",
                           num_buckets: int | None = None, relative_error: float | None = None) -> DataFrame:
     """Add ``name`` = 1..N in ascending order of a unique numeric ``key``.

@@ -76,16 +76,16 @@ def sample_questions(spark: SparkSession, root: str, n: int = 1000, seed: int =
 
     Draw ``d`` picks ``id = 1 + floor(u(seed, d) * N)`` with ``u`` a hash of
     the seed and the draw number, so the sample does not depend on the
-    cluster layout. The draws are joined to the
-    numbered export.
+    cluster layout. Only record numbers are ranked to find what was drawn;
+    the ``n`` results then pick their texts where these are read.
     """
     qa = tables.qa_records(spark, root).select("record_no", "question_text", "best_answer_text")
-    listed = numbered_questions(qa)
+    listed = number_by_numeric_key(qa.select("record_no"), "record_no", name="id")
     total = qa.select(F.count(F.lit(1))).scalar()
     draws = spark.range(n).select(F.col("id").alias("draw"))
     draws = draws.select("draw", uniform_index(seed, total, F.col("draw")).alias("id"))
-    picked = listed.join(draws, "id")
-    return picked.select(
+    picked = listed.join(F.broadcast(draws), "id")
+    return qa.join(F.broadcast(picked), "record_no").select(
         "draw", "id", F.col("question_text").alias("question"), F.col("best_answer_text").alias("expected"))
 
 

@@ -31,7 +31,7 @@ from answerscope.functions.text import candidate_words
 from answerscope.functions.timeparts import hour_number, utc_hour
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
-from answerscope.operators.numbering import number_rows
+from answerscope.operators.numbering import number_in_place
 from answerscope.operators.questions import skip_answered, to_requests
 from answerscope.sources import versioned
 from answerscope.sources.topic_io import Send, to_folders
@@ -318,9 +318,9 @@ def validate_handler(paths: StreamPaths, last_seq: int = 0,
         try:
             rows = _keep_rejects(batch, paths, batch_id)
             write_batch(rows.select(*VALIDATED_ROWS_SCHEMA_COLUMNS), paths.validated_rows, batch_id)
-            accepted = rows.where(F.col("route") == routing.ACCEPT)
-            numbered = number_rows(accepted, [F.col("topic_partition").asc(), F.col("msg_offset").asc()],
-                                   name="__n")
+            write_batch(rows.where(F.col("route") == routing.ACCEPT).select(
+                "id", "question", "answer", "score", "retries"), paths.accepted, batch_id)
+            numbered = number_in_place(read_batch(batch.sparkSession, paths.accepted, batch_id), "__n")
             start = _first_seq(batch.sparkSession, paths, last_seq) + batch_id * SEQ_BATCH_SHIFT
             send("validated_topic", numbered.select(
                 (F.lit(start) + F.col("__n")).alias("seq"),
@@ -511,15 +511,24 @@ def admit_handler(paths: StreamPaths, read_results: Callable[[SparkSession], Dat
                   run_id: str, send: Send | None = None) -> Callable[[DataFrame, int], None]:
     """Publish first-try requests for the batch's questions not yet stored.
 
+    The batch's texts first pick their rows of the result table, which is read
+    but not shuffled for a small batch; only those rows are subtracted.
+
     The result table is read again for every micro-batch, so answers stored
     while the stream runs stop later copies of their question.
     """
     send = send or to_folders(paths.root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        results = read_results(batch.sparkSession)
-        pending = skip_answered(batch.select("id", "question", "expected"), results)
-        send("request_topic", to_requests(pending, f"{run_id}-{batch_id}"), batch_id)
+        batch = batch.select("id", "question", "expected").persist()
+        asked = batch.select("question").distinct().persist()
+        try:
+            asked.count()  # its size tells Spark whether to broadcast it
+            results = read_results(batch.sparkSession).join(asked, "question", "left_semi")
+            send("request_topic", to_requests(skip_answered(batch, results), f"{run_id}-{batch_id}"), batch_id)
+        finally:
+            asked.unpersist()
+            batch.unpersist()
     return handle
 
 

@@ -9,6 +9,7 @@ import subprocess
 import sys
 
 from answerscope.plans import questions, topics, vocabulary
+from answerscope.streaming import jobs
 from table_compare import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
@@ -69,6 +70,32 @@ def test_the_command_line_lists_the_jobs():
     assert "top_words_by_corpus" in done.stdout.split()
 
 
+def test_a_sample_moves_only_the_texts_it_draws(spark):
+    plan = plan_text(questions.sample_questions(spark, sf_dir("sf0.01")), "simple")
+    texts = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
+    assert texts and not any("question_text" in line for line in texts)
+    # The scan with the texts meets the drawn records before any shuffle by key.
+    assert "BroadcastHashJoin [record_no" in plan
+
+
+def test_admission_reads_the_result_table_without_a_shuffle(spark, scratch_dir):
+    stored = spark.read.parquet(f"{sf_dir('sf0.01')}/answered_snapshot.parquet").select("question")
+    known = stored.first().question
+    batch = spark.createDataFrame([(1, known, "x"), (2, "never asked before", "y"), (3, None, "z")],
+                                  "id long, question string, expected string")
+    sent = []
+
+    def send(topic, rows, batch_id):
+        sent.append((plan_text(rows, "simple"), sorted(r.id for r in rows.collect())))
+    jobs.admit_handler(jobs.StreamPaths(scratch_dir), lambda s: stored, "run", send)(batch, 0)
+    (plan, ids), = sent
+    assert ids == [2, 3]
+    lines = plan.splitlines()
+    scan = next(k for k, line in enumerate(lines) if "answered_snapshot" in line)
+    join = max(k for k, line in enumerate(lines[:scan]) if "LeftSemi" in line)
+    assert "BroadcastHashJoin" in lines[join] and not any("Exchange" in line for line in lines[join:scan])
+
+
 def test_each_message_is_parsed_once(spark):
     """Filters on payload fields must not copy the parser: one parse for each scan of a topic."""
     root = sf_dir("sf0.001")

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from answerscope.operators.numbering import number_rows
+from answerscope.operators.numbering import number_in_place, number_rows
 from answerscope.operators.ordered_scan import offset_gaps, prior_max
 
 
@@ -81,3 +81,12 @@ def test_number_by_numeric_key(spark, buckets):
     df = spark.createDataFrame([(k, f"v{k}") for k in keys], "k long, v string").repartition(9)
     out = number_by_numeric_key(df, "k", name="n", num_buckets=buckets).collect()
     assert sorted((r.n, r.k) for r in out) == list(enumerate(sorted(keys), start=1))
+
+
+def test_rows_are_numbered_where_they_lie(spark, scratch_dir):
+    spark.range(1000).repartition(7).write.parquet(f"{scratch_dir}/rows")
+    stored = spark.read.parquet(f"{scratch_dir}/rows")
+    numbered = number_in_place(stored, "n")
+    assert sorted(r.n for r in numbered.collect()) == list(range(1, 1001))
+    assert "rangepartitioning" not in numbered._jdf.queryExecution().toString()
+    assert number_in_place(stored.where("id < 0"), "n").count() == 0
