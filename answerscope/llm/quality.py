@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from answerscope.llm.words import Words, fold, mix, slices
@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DIMENSIONS = 32
 BUCKETS = {"word": 1 << 15, "shape": 1 << 12}
 SAMPLE_ROWS = 6000  # labelled texts that a model learns from, at most
-SAMPLE_CHARS = 40_000  # the labels of longer texts are not learned from
+SAMPLE_BYTES = 32 << 20  # of all texts that a model learns from; the last one drawn of each label may go beyond
 
 
 def _units(words: Words) -> dict[str, np.ndarray]:
@@ -179,14 +179,19 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, need_both:
     """Learn from up to ``rows`` labelled texts outside the held-out fifth, drawn by a hash of doc_id.
 
     The word vectors come from all texts of ``docs``, labelled or not.
-    Null labels and texts above SAMPLE_CHARS are passed over. When the sample
+    Half of SAMPLE_BYTES goes to each label; null labels are passed over. When the sample
     lacks one of the two labels, raises ValueError, or without ``need_both``
     returns the ``undecided`` model.
     """
     known = labels.where("quality IN (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    sample = (docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS)
-              .join(drawn, "doc_id").orderBy("doc_id", "text").select("text", "quality").toArrow())
+    # A doc_id may stand on many rows, so the rows are counted once more.
+    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
+    before = F.sum(F.octet_length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    sample = (docs.select("doc_id", "text").join(drawn, "doc_id")
+              .withColumns({"before": F.coalesce(before, F.lit(0)), "place": F.row_number().over(order)})
+              .where((F.col("before") < SAMPLE_BYTES // 2) & (F.col("place") <= rows))
+              .orderBy("doc_id", "text").select("text", "quality").toArrow())
     y = sample.column("quality").to_numpy().astype(float)
     if len(set(y)) < 2:
         if not need_both:

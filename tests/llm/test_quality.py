@@ -59,3 +59,12 @@ def test_words_outside_the_labelled_texts_have_vectors(spark):
     seen = [fit(spark.createDataFrame(r, "doc_id long, text string").repartition(3), labels).vectors["word"].any(axis=1).sum()
             for r in (rows, rows + more)]
     assert seen[1] == seen[0] + 6
+
+
+def test_long_texts_alone_can_be_learned_from(spark):
+    """All labelled texts have above 40,000 characters; made up for the test."""
+    rows = [(k, (f"good plain text {k} " if k % 2 else f"BUY now!!! {k} ") * 4000) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score(docs, fit(docs, labels)).collect()}
+    assert min(s for k, s in scores.items() if k % 2) > 0.5 > max(s for k, s in scores.items() if k % 2 == 0)
