@@ -31,7 +31,7 @@ from answerscope.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK, SHARE = 8 << 20, 16 << 20  # bytes of text in a block, and for each share of the keys
+BLOCK, SHARE = 8 << 20, 6 << 20  # bytes of text in a block, and for each share of the keys
 SMALL = 5  # counts up to this one are discounted
 SPARE = 0.01  # of a count, kept for what was never seen even where no small count is discounted
 END = np.uint64(0x2545F4914F6CDD1C)  # stands behind each text, and so before the first word of the next
