@@ -253,6 +253,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shares = max(1, -(-size // SHARE))
     told = cut(docs.mapInArrow(_ask(shares), ASKED).groupBy("share").applyInArrow(_tell, TOLD))
+    # Spark removes the files of a shuffle once the driver has dropped what refers to it; these are the largest here.
+    docs.sparkSession.sparkContext._jvm.System.gc()
     sums = dict(told.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect())
     model = Katz([sums.get(k, 0) for k in range(2 * SMALL + 4)])
 
