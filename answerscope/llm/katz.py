@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from answerscope.llm.components import cut
 from answerscope.llm.ranges import run_sums
 from answerscope.llm.words import Words, fold, slices
+from answerscope.session import new_work_dir
 from answerscope.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -252,15 +252,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shares = max(1, -(-size // SHARE))
-    told = cut(docs.mapInArrow(_ask(shares), ASKED).groupBy("share").applyInArrow(_tell, TOLD))
+    spark, stored = docs.sparkSession, new_work_dir(docs.sparkSession, "word_counts")
+    docs.mapInArrow(_ask(shares), ASKED).groupBy("share").applyInArrow(_tell, TOLD).write.parquet(stored)
     # Spark removes the files of a shuffle once the driver has dropped what refers to it; these are the largest here.
-    docs.sparkSession.sparkContext._jvm.System.gc()
+    spark.sparkContext._jvm.System.gc()
+    told = spark.read.parquet(stored)
     sums = dict(told.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect())
     model = Katz([sums.get(k, 0) for k in range(2 * SMALL + 4)])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"block long, row int, doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    empty = docs.sparkSession.createDataFrame([], columns)
+    empty = spark.createDataFrame([], columns)
     scored = told.where("block IS NOT NULL").groupBy("block").applyInArrow(_score(shares, model), SCORED)
     parts = scored.groupBy("share").applyInArrow(_weigh(to_arrow_schema(empty.schema)), columns)
     kept = [F.first(c, ignorenulls=True).alias(c) for c in ("doc_id", "held_out", "n_tokens", "n_known")]
