@@ -34,7 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK, SHARE = 8 << 20, 6 << 20  # bytes of text in a block, and for each share of the keys
 SMALL = 5  # counts up to this one are discounted
 SPARE = 0.01  # of a count, kept for what was never seen even where no small count is discounted
-END = np.uint64(0x2545F4914F6CDD1C)  # stands behind each text, and so before the first word of the next
+BITS = 56  # of the key of a word or pair
+END = np.uint64(0x2545F4914F6CDD)  # stands behind each text, and so before the first word of the next
 _PAIR = np.uint64(1)  # last bit of the key of a pair; words have 0
 
 ASKED = "share long, block long, keys binary, own binary, docs binary"
@@ -65,7 +66,7 @@ def _unpacked_keys(data: bytes) -> np.ndarray:
 
 def _stored(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as out:
         out.write_batch(rows)
     return sink.getvalue().to_pybytes()
 
@@ -81,16 +82,17 @@ class Tokens:
     def __init__(self, texts: pa.Array):
         found = Words(texts, lower=True)
         self.first = found.first + np.arange(len(found.first))
-        token = np.insert(found.mark & ~_PAIR, found.first[1:], END)
+        spare = np.uint64(64 - BITS)
+        token = np.insert(found.mark >> spare, found.first[1:], END) & ~_PAIR
         before = np.roll(token, 1)
         n = len(token)
-        self.keys, at = np.unique(np.concatenate([token, fold([before, token]) | _PAIR]), return_inverse=True)
+        self.keys, at = np.unique(np.concatenate([token, fold([before, token]) >> spare | _PAIR]), return_inverse=True)
         self.word, self.pair, self.before = at[:n], at[n:], np.roll(at[:n], 1)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
 
     def edges(self, shares: int) -> np.ndarray:
         """Where the keys of each share begin and end."""
-        low = np.array([(s << 64) // shares for s in range(1, shares)], np.uint64)
+        low = np.array([(s << BITS) // shares for s in range(1, shares)], np.uint64)
         return np.concatenate([[0], np.searchsorted(self.keys, low), [len(self.keys)]])
 
 
@@ -254,8 +256,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     shares = max(1, -(-size // SHARE))
     spark, stored = docs.sparkSession, new_work_dir(docs.sparkSession, "word_counts")
     docs.mapInArrow(_ask(shares), ASKED).groupBy("share").applyInArrow(_tell, TOLD).write.parquet(stored)
-    # Spark removes the files of a shuffle once the driver has dropped what refers to it; these are the largest here.
-    spark.sparkContext._jvm.System.gc()
     told = spark.read.parquet(stored)
     sums = dict(told.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect())
     model = Katz([sums.get(k, 0) for k in range(2 * SMALL + 4)])
