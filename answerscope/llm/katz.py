@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -240,6 +241,18 @@ def _weigh(schema: pa.Schema):
     return run
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete the shuffle files of each query run inside as soon as its result is stored."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """The log10 probability of each text under a model of word pairs learned from the others.
 
@@ -255,7 +268,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shares = max(1, -(-size // SHARE))
     spark, stored = docs.sparkSession, new_work_dir(docs.sparkSession, "word_counts")
-    docs.mapInArrow(_ask(shares), ASKED).groupBy("share").applyInArrow(_tell, TOLD).write.parquet(stored)
+    with shuffles_removed(spark):
+        docs.mapInArrow(_ask(shares), ASKED).groupBy("share").applyInArrow(_tell, TOLD).write.parquet(stored)
     told = spark.read.parquet(stored)
     sums = dict(told.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect())
     model = Katz([sums.get(k, 0) for k in range(2 * SMALL + 4)])
