@@ -20,10 +20,10 @@ import argparse
 import inspect
 import uuid
 
-from answerscope.plans import authorship, exports, followups, pipeline, questions, streams, topics, vocabulary
+from answerscope.plans import authorship, exports, followups, history, pipeline, questions, streams, topics, vocabulary
 
-_MODULES = (vocabulary, questions, topics, streams, followups, authorship, pipeline)
-_MODEL_JOBS = {"generate_answers_batch", "answer_loop", "answer_requests_with_model"}
+_MODULES = (vocabulary, questions, topics, streams, followups, history, authorship, pipeline)
+_MODEL_JOBS = {"generate_answers_batch", "answer_loop", "answer_requests_with_model", "compare_prompt_styles"}
 
 
 def jobs() -> dict:

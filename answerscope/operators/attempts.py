@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerscope.functions import payload as pl
+from answerscope.functions.scoring import with_score
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
 
@@ -84,6 +85,48 @@ def open_retries(newest: DataFrame, errors: DataFrame, qa: DataFrame,
         after(F.col("created_at"), delay).alias("not_before"), *msg.RECORD_COLUMNS)
 
 
+def open_reasks(requests: DataFrame, errors: DataFrame, answers: DataFrame,
+                threshold: float = routing.QUALITY_THRESHOLD) -> DataFrame:
+    """Requests whose last answer was poor and has no later request or error, with the re-ask counter raised.
+
+    Only requests within their own quality budget are returned, as request
+    fields with the columns of the answer record. Texts are fetched and scored
+    for those alone.
+    """
+    v = F.col("v")
+
+    def part(topic: DataFrame, kind: str) -> DataFrame:
+        newest = F.struct(*(F.col(c) for c in ("created_at", *msg.RECORD_KEY)),
+                          pl.int_or(v, "quality_retries", 0).alias("quality_retries"))
+        return topic.select(*msg.RECORD_COLUMNS, pl.parsed("payload").alias("v")).select(
+            pl.json_string(v, "request_id").alias("request_id"),
+            F.when(F.lit(kind == ANSWER), newest).alias("answered"),
+            F.when(F.lit(kind != ANSWER), F.col("created_at")).alias("followed_at"),
+            F.when(F.lit(kind == REQUEST), pl.json_int(v, "max_flink_retries")).alias("budget"),
+        ).where(F.col("request_id").isNotNull())
+
+    rows = reduce(DataFrame.unionByName, [part(requests, REQUEST), part(errors, ERROR), part(answers, ANSWER)])
+    last = rows.groupBy("request_id").agg(
+        F.max("answered").alias("answered"), F.max("followed_at").alias("followed_at"),
+        F.coalesce(F.max("budget"), F.lit(msg.DEFAULT_QUALITY_BUDGET)).alias("max_flink_retries"),
+    ).select("request_id", "answered.*", "followed_at", "max_flink_retries")
+    waiting = last.where((F.col("quality_retries") < F.col("max_flink_retries"))
+                         & (F.col("followed_at").isNull() | (F.col("followed_at") <= F.col("created_at"))))
+    fields = msg.answer_fields()
+    given = with_texts(waiting.drop("followed_at"), answers,
+                       {name: fields[name] for name in ("id", "question", "expected", "answer", "retries")})
+    return with_score(given, "expected", "answer").where(F.col("score") < threshold).select(
+        "request_id", "id", "question", "expected", "retries", (F.col("quality_retries") + 1).alias("quality_retries"),
+        "max_flink_retries", *msg.RECORD_COLUMNS)
+
+
+def first_times(topic: DataFrame, name: str) -> DataFrame:
+    """``request_id`` and, as ``name``, when its first record in ``topic`` was written."""
+    found = topic.select("created_at", pl.parsed("payload").alias("v")).select(
+        pl.json_string(F.col("v"), "request_id").alias("request_id"), F.col("created_at").alias(name))
+    return found.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(F.min(name).alias(name))
+
+
 def after(time: Column, seconds: Column) -> Column:
     """The time ``seconds`` later, to the microsecond."""
     return F.timestamp_micros(F.unix_micros(time) + (seconds * 1_000_000).cast("long"))

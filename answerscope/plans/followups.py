@@ -21,7 +21,7 @@ from answerscope.functions.text import is_blank
 from answerscope.functions.timeparts import utc_day, utc_hour
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
-from answerscope.operators.attempts import after, newest_attempts, open_retries, retryable
+from answerscope.operators.attempts import after, first_times, newest_attempts, open_reasks, open_retries, retryable
 from answerscope.operators.questions import to_requests
 from answerscope.operators.reuse import materialize
 from answerscope.plans import duckdb_json as dj
@@ -83,8 +83,7 @@ def release_open_retries(spark: SparkSession, root: str, work: str | None = None
     same rows again after a failure. Errors that are no JSON object or have no string ``request_id``
     are kept in ``<work>/rejects``.
     """
-    tables_key = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-    paths = jobs.StreamPaths(work or f"{checkpoint_root(spark)}/answerscope/release_open_retries/{tables_key}")
+    paths = jobs.StreamPaths(work or _lasting_folder(spark, root, "release_open_retries"))
     run = jobs.run_number() if run is None else run
     errors = tables.topic(spark, root, "error_topic")
     qa = tables.qa_records(spark, root).select("record_no", "best_answer_text")
@@ -95,6 +94,53 @@ def release_open_retries(spark: SparkSession, root: str, work: str | None = None
     return jobs.read_batch(spark, paths.pending, run).select(*REQUEST_COLUMNS)
 
 
+def _lasting_folder(spark: SparkSession, root: str, job: str) -> str:
+    """Where ``job`` remembers between its runs what it sent for the tables under ``root``."""
+    return f"{checkpoint_root(spark)}/answerscope/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+RELEASE_OPEN_REASKS_SQL = f"""
+WITH requests AS (
+  SELECT {dj.jstr('request_id')} AS request_id, created_at, {dj.jint('max_flink_retries')} AS budget
+  FROM {dj.records('request_topic')} WHERE is_obj
+), errors AS (
+  SELECT {dj.jstr('request_id')} AS request_id, created_at FROM {dj.records('error_topic')} WHERE is_obj
+), answers AS (
+  SELECT {dj.jstr('request_id')} AS request_id, created_at, {dj.jid()} AS id, {dj.jstr('question')} AS question,
+         {dj.jstr('expected')} AS a, {dj.jstr('answer')} AS b, coalesce({dj.jint('retries')}, 0) AS retries,
+         coalesce({dj.jint('quality_retries')}, 0) AS quality_retries
+  FROM {dj.records('answer_topic')} WHERE is_obj AND {dj.jstr('request_id')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {dj.jstr('request_id')}
+                             ORDER BY created_at DESC, topic_partition DESC, msg_offset DESC) = 1
+),
+{dj.score_ctes('answers', ['request_id'])}
+SELECT l.request_id, l.id, l.question, l.a AS expected, l.retries, l.quality_retries + 1 AS quality_retries,
+       coalesce(b.budget, 2) AS max_flink_retries
+FROM answers l JOIN scored s USING (request_id)
+LEFT JOIN (SELECT request_id, max(budget) AS budget FROM requests GROUP BY 1) b USING (request_id)
+WHERE s.score < 0.5 AND l.quality_retries < coalesce(b.budget, 2)
+  AND NOT EXISTS (SELECT 1 FROM requests r WHERE r.request_id = l.request_id AND r.created_at > l.created_at)
+  AND NOT EXISTS (SELECT 1 FROM errors e WHERE e.request_id = l.request_id AND e.created_at > l.created_at)
+"""
+
+
+def release_open_reasks(spark: SparkSession, root: str, work: str | None = None, run: int | None = None,
+                        send: Send | None = None) -> DataFrame:
+    """Send requests whose last answer was poor and never followed up back to the model; return all of them.
+
+    ``work``, ``run`` and ``send`` are as for :func:`release_open_retries`:
+    each answer leads to one message, however often the job runs.
+    """
+    paths = jobs.StreamPaths(work or _lasting_folder(spark, root, "release_open_reasks"))
+    run = jobs.run_number() if run is None else run
+    found = open_reasks(*(tables.topic(spark, root, t) for t in ("request_topic", "error_topic", "answer_topic")))
+    # A re-ask needs no delay: it is due since its answer came.
+    jobs.file_pending(found.withColumn("not_before", F.col("created_at")), paths, run)
+    as_of = jobs.read_batch(spark, paths.pending, run).agg(F.max("not_before")).first()[0]
+    jobs.release_due_retries(spark, paths, as_of or datetime.now(timezone.utc), run, send)
+    return jobs.read_batch(spark, paths.pending, run).select(*REQUEST_COLUMNS)
+
+
 RETRY_DELAY_BACKLOG_SQL = _newest_sql("created_at <= TIMESTAMPTZ '2026-03-29 00:00:00+00'") + f""", due AS (
   SELECT CASE WHEN contains(error, 'OVERLOAD') THEN 'overload' WHEN contains(error, 'QUOTA_LIMIT') THEN 'quota'
               ELSE 'other' END AS error_class, retries, created_at
@@ -204,12 +250,8 @@ def answer_latency_daily(spark: SparkSession, root: str) -> DataFrame:
     totals over whole seconds and within each second find the waits asked
     for, so no task ever holds the waits of a day.
     """
-    def times(name: str, column: str) -> DataFrame:
-        found = tables.topic(spark, root, name).select(pl.parsed("payload").alias("v"), "created_at").select(
-            pl.json_string(F.col("v"), "request_id").alias("request_id"), F.col("created_at").alias(column))
-        return found.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(F.min(column).alias(column))
-
-    both = times("request_topic", "asked").join(times("answer_topic", "answered"), "request_id")
+    both = first_times(tables.topic(spark, root, "request_topic"), "asked").join(
+        first_times(tables.topic(spark, root, "answer_topic"), "answered"), "request_id")
     wait = F.unix_micros("answered") - F.unix_micros("asked")
     counts = materialize(both.groupBy(utc_day("asked").alias("day"), wait.alias("wait")).agg(F.count(F.lit(1)).alias("n")))
 

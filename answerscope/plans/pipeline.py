@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerscope.functions import payload as pl
+from answerscope.functions.scoring import with_score
+from answerscope.functions.text import is_blank
 from answerscope.operators import attempts
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
+from answerscope.operators.call_groups import call_in_groups
 from answerscope.operators.inference import NO_QUESTION, ClientFactory, generate_answers, with_prefix
 from answerscope.operators.numbering import number_rows
 from answerscope.operators.questions import require_questions, skip_answered, to_requests
@@ -39,21 +42,58 @@ def _listed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_answers_batch(spark: SparkSession, root: str, client_factory: ClientFactory,
-                           concurrency: int | None = None, prefix: str = "") -> DataFrame:
+                           concurrency: int | None = None, prefix: str = "", work: str | None = None) -> DataFrame:
     """Ask the model each unanswered question text once; every record that lists it gets the reply or the failure.
 
-    ``prefix`` stands before each question in what the model is asked.
+    ``prefix`` stands before each question in what the model is asked. A run
+    that is given the ``work`` folder of a failed one goes on where that stopped.
     """
     client_factory = with_prefix(client_factory, prefix)
     pending = skip_answered(_listed(spark, root), tables.answered_snapshot(spark, root))
     texts = pending.where(F.col("question").isNotNull()).select("question").distinct()
-    replies = materialize(generate_answers(texts, client_factory, concurrency=concurrency))
+    work = work or new_work_dir(spark, "generate_answers")
+    replies = call_in_groups(texts, lambda part: generate_answers(part, client_factory, concurrency=concurrency),
+                             f"{work}/asked", f"{work}/replies")
     # A null question finds no reply.
     return pending.join(replies, "question", "left").select(
         "id", "question", "expected", "answer",
         F.when(F.col("question").isNull(), F.lit(NO_QUESTION)).otherwise(F.col("error")).alias("error"))
 
 
+BRIEF = "Responde esta pregunta de forma breve y clara:"
+
+
+def compare_prompt_styles(spark: SparkSession, root: str, client_factory: ClientFactory, instruction: str = BRIEF,
+                          concurrency: int | None = None, work: str | None = None) -> DataFrame:
+    """Ask every listed question with and without ``instruction`` and score both replies against the human answer.
+
+    Only records with a question and an answer are used, and each different
+    prompt is sent once. Returns ``id, style, prompt, answer, error, score``
+    with the styles ``plain`` and ``brief``; :func:`style_report` is stored in
+    ``<work>/report``. A run that is given the ``work`` folder of a failed one
+    goes on where that stopped.
+    """
+    work = work or new_work_dir(spark, "compare_prompt_styles")
+    listed = _listed(spark, root).where(~is_blank("question") & ~is_blank("expected"))
+    brief = F.concat(F.lit(instruction + "\n"), F.col("question"))
+    styles = F.array(*[F.struct(F.lit(style).alias("style"), prompt.alias("prompt"))
+                       for style, prompt in (("plain", F.col("question")), ("brief", brief))])
+    prompts = listed.select("id", "expected", F.inline(styles))
+    replies = call_in_groups(
+        prompts.select("prompt").distinct(),
+        lambda part: generate_answers(part, client_factory, question_col="prompt", concurrency=concurrency),
+        f"{work}/asked", f"{work}/replies")
+    scored = with_score(prompts.join(replies, "prompt"), "expected", "answer").select(
+        "id", "style", "prompt", "answer", "error", "score")
+    style_report(scored).write.mode("overwrite").parquet(f"{work}/report")
+    return scored
+
+
+def style_report(scored: DataFrame) -> DataFrame:
+    """Mean score and number of failed calls for each prompt style."""
+    return scored.groupBy("style").agg(F.avg("score").alias("mean_score"), F.count("error").alias("n_failed"))
+
+
 def _open_work(spark: SparkSession, root: str, validated_at: DataFrame,
                max_retries: int) -> tuple[DataFrame, DataFrame]:
     """What the topics leave to do: requests to ask the model, and answers to put through the quality gate.

@@ -196,4 +196,4 @@ def answer_requests_with_model(spark: SparkSession, root: str, client_factory, p
     """
     paths = _paths(spark, "answer_requests_with_model")
     jobs.answer_stream(_topic_stream(spark, root, "request_topic"), with_prefix(client_factory, prefix), paths)
-    return spark.read.parquet(paths.outcomes).drop("batch")
+    return spark.read.parquet(paths.outcomes).drop("batch", "call_group")

@@ -7,9 +7,10 @@ DuckDB SQL over views named like the tables; the test suite compares both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from answerscope.functions.draws import chance_missed
 from answerscope.functions.text import split_ws
 from answerscope.operators import vocabulary as voc
 from answerscope.operators.reuse import materialize
@@ -483,3 +484,38 @@ def top_words_documents_by_lang(spark: SparkSession, root: str) -> DataFrame:
     stop = voc.stopword_words(tables.stopword_lines(spark, root))
     counts = voc.word_counts(voc.tokens(docs, stop, keep=["lang"]), ["lang"])
     return voc.top_k(counts, voc.TOP_K, ["lang"]).select("lang", "word", "count", "rank")
+
+
+VOCABULARY_RICHNESS_SQL = VOCABULARY_TOKENS_SQL_CTE + r""",
+sizes AS (
+  SELECT c.corpus, CAST(coalesce(sum(count), 0) AS BIGINT) AS n_tokens, count(word) AS n_words,
+         count(word) FILTER (WHERE count = 1) AS n_once
+  FROM (SELECT 'human' AS corpus UNION ALL SELECT 'llm') c LEFT JOIN counts USING (corpus) GROUP BY c.corpus
+),
+drawn AS (SELECT *, min(n_tokens) OVER () AS n FROM sizes)
+SELECT corpus, n_tokens, n_words, n_once, coalesce(sum(CASE
+    WHEN n = 0 THEN 0 WHEN n_tokens - count < n THEN 1
+    ELSE 1 - exp(lgamma(n_tokens - count + 1) - lgamma(n_tokens - count - n + 1) - lgamma(n_tokens + 1) + lgamma(n_tokens - n + 1))
+  END), 0) AS expected_words
+FROM drawn LEFT JOIN counts USING (corpus) GROUP BY ALL
+"""
+
+
+def vocabulary_richness(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct words of each corpus, also as expected in as many tokens as the smaller corpus has.
+
+    Longer texts always show more words, so ``expected_words`` compares equal
+    amounts: the mean number of distinct words over all draws of that many
+    tokens, computed exactly from how many words occur how often.
+    """
+    counts = voc.word_counts(_corpus_tokens(spark, root), ["corpus"])
+    alike = materialize(counts.groupBy("corpus", "count").agg(F.count(F.lit(1)).alias("words")))
+    corpora = spark.createDataFrame([(voc.HUMAN,), (voc.LLM,)], "corpus string")
+    words = F.coalesce("words", F.lit(0))
+    sizes = corpora.join(alike, "corpus", "left").groupBy("corpus").agg(
+        F.sum(words * F.coalesce("count", F.lit(0))).alias("n_tokens"), F.sum(words).alias("n_words"),
+        F.coalesce(F.sum(F.when(F.col("count") == 1, F.col("words"))), F.lit(0)).alias("n_once"))
+    sizes = sizes.withColumn("drawn", F.min("n_tokens").over(Window.partitionBy(F.lit(0))))  # two rows
+    found = 1 - chance_missed(F.col("n_tokens"), F.col("drawn"), F.col("count"))
+    return sizes.join(alike, "corpus", "left").groupBy("corpus", "n_tokens", "n_words", "n_once").agg(
+        F.coalesce(F.sum(F.col("words") * found), F.lit(0.0)).alias("expected_words"))

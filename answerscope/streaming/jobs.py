@@ -31,6 +31,7 @@ from answerscope.functions.text import candidate_words
 from answerscope.functions.timeparts import hour_number, utc_hour
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
+from answerscope.operators.call_groups import call_in_groups
 from answerscope.operators.numbering import number_in_place
 from answerscope.operators.questions import skip_answered, to_requests
 from answerscope.sources import versioned
@@ -479,20 +480,23 @@ def to_error_messages(outcomes: DataFrame) -> DataFrame:
 
 def answer_handler(paths: StreamPaths, client_factory, rules=routing.TRIAGE_RULES,
                    concurrency: int | None = None, send: Send | None = None) -> Callable[[DataFrame, int], None]:
-    """Call the model once per request and batch, then publish answers and errors; keep undecodable records."""
+    """Call the model once per request and batch, then publish answers and errors; keep undecodable records.
+
+    Outcomes are stored in groups, so a batch repeated after a failure calls the model only for what is left.
+    """
     send = send or to_folders(paths.root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        out_dir = _batch_path(paths.outcomes, batch_id)
-        if not versioned.is_committed(spark, out_dir):
-            batch = batch.persist()
-            try:
-                requests = _keep_rejects(batch, paths, batch_id)
-                answer_outcomes(requests, client_factory, rules, concurrency).write.mode("overwrite").parquet(out_dir)
-            finally:
-                batch.unpersist()
-        outcomes = spark.read.parquet(out_dir)
+        asked = _batch_path(paths.asked, batch_id)
+        batch = batch.persist()
+        try:
+            is_new = not versioned.is_committed(batch.sparkSession, asked)
+            outcomes = call_in_groups(
+                _keep_rejects(batch, paths, batch_id) if is_new else batch,
+                lambda part: answer_outcomes(part, client_factory, rules, concurrency),
+                asked, _batch_path(paths.outcomes, batch_id))
+        finally:
+            batch.unpersist()
         send("answer_topic", to_answer_messages(outcomes), batch_id)
         send("error_topic", to_error_messages(outcomes), batch_id)
     return handle
