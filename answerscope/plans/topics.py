@@ -556,15 +556,22 @@ WHERE NOT list_contains(seen, m)
 
 
 def attempt_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Requests whose retry attempts skip a number."""
-    req = _requests_by_request_id(spark, root, "retries", "quality_retries").where(F.col("quality_retries") == 0)
-    per = req.groupBy("request_id").agg(
-        F.collect_set("retries").alias("seen"), F.max("retries").alias("max_retries"))
-    expected = F.when(F.col("max_retries") >= 0, F.sequence(F.lit(0), F.col("max_retries"))).otherwise(
-        F.array().cast("array<int>"))
-    return per.select(
-        "request_id", F.explode(F.array_except(expected, F.col("seen"))).alias("missing_retries"), "max_retries"
-    ).select("request_id", F.col("missing_retries").cast("int"), F.col("max_retries").cast("int"))
+    """Requests whose retry attempts skip a number, one row for each number skipped.
+
+    Each attempt is compared with the one before it, and a gap is listed in
+    blocks, so a message with an absurd counter can't fill up a row.
+    """
+    attempts = _requests_by_request_id(spark, root, "retries", "quality_retries").where(
+        (F.col("quality_retries") == 0) & (F.col("retries") >= 0)).select("request_id", F.col("retries").cast("long")).distinct()
+    request = Window.partitionBy("request_id")
+    gaps = attempts.select(
+        "request_id", F.max("retries").over(request).alias("max_retries"), (F.col("retries") - 1).alias("last"),
+        F.coalesce(F.lag("retries").over(request.orderBy("retries")) + 1, F.lit(0)).alias("first")).where("first <= last")
+    block = 1 << 16
+    blocks = gaps.select("*", F.explode(F.sequence("first", "last", F.lit(block).cast("long"))).alias("start"))
+    missing = F.sequence("start", F.least(F.col("start") + (block - 1), F.col("last")))
+    return blocks.select("request_id", F.explode(missing.cast("array<int>")).alias("missing_retries"),
+                         F.col("max_retries").cast("int").alias("max_retries"))
 
 
 LATEST_ANSWER_PER_QUESTION_SQL = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,12 @@ def test_scoring_job_matches_sql(spark, sf, job, sql):
 def test_answer_error_share_hourly_matches_sql(spark, sf):
     root = sf_dir(sf)
     assert_same(plans.answer_error_share_hourly(spark, root), root, plans.ANSWER_ERROR_SHARE_HOURLY_SQL)
+
+
+def test_a_message_with_an_absurd_counter_is_listed_in_full(spark, scratch_dir):
+    # Made-up messages for the test.
+    rows = [(0, i, datetime(2026, 3, 1), f'{{"request_id": "r", "retries": {n}}}') for i, n in enumerate((0, 2, 2, 200_000))]
+    spark.createDataFrame(rows, "topic_partition int, msg_offset long, created_at timestamp, payload string").write.parquet(
+        f"{scratch_dir}/request_topic.parquet")
+    found = plans.attempt_gaps(spark, scratch_dir)
+    assert {r.missing_retries for r in found.collect()} == {1, *range(3, 200_000)} and found.count() == 199_998
