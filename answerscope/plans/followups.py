@@ -19,7 +19,6 @@ from answerscope.functions import payload as pl
 from answerscope.functions.scoring import with_score
 from answerscope.functions.text import is_blank
 from answerscope.functions.timeparts import utc_day, utc_hour
-from answerscope.operators import messages as msg
 from answerscope.operators import routing
 from answerscope.operators.attempts import after, first_times, newest_attempts, open_reasks, open_retries, retryable
 from answerscope.operators.questions import to_requests
