@@ -18,6 +18,7 @@ from answerscope.functions import payload as pl
 from answerscope.functions.scoring import with_score
 from answerscope.operators import messages as msg
 from answerscope.operators import routing
+from answerscope.sources.tables import shuffled
 
 REQUEST, ERROR, ANSWER = "request", "error", "answer"
 
@@ -63,7 +64,7 @@ def with_texts(attempts: DataFrame, topic: DataFrame, fields: dict[str, Column])
     """Add payload ``fields`` of the records that ``attempts`` point to in ``topic``."""
     texts = msg.decoded(topic, fields, keep=msg.RECORD_KEY, dedupe=False)
     # The join has brought the copies of a record together, so removing them needs no other shuffle.
-    return attempts.join(texts, msg.RECORD_KEY).distinct()
+    return attempts.join(shuffled(texts), msg.RECORD_KEY).distinct()
 
 
 def open_retries(newest: DataFrame, errors: DataFrame, qa: DataFrame,
@@ -80,7 +81,7 @@ def open_retries(newest: DataFrame, errors: DataFrame, qa: DataFrame,
         "error": pl.string_or(v, "error", msg.DEFAULT_ERROR)})
     expected = qa.select(F.col("record_no").alias("id"), F.col("best_answer_text").alias("expected"))
     delay = routing.retry_delay_s(F.col("error"), F.col("retries"), seed, *map(F.col, msg.RECORD_KEY))
-    return failed.join(expected, "id", "left").select(
+    return failed.join(shuffled(expected), "id", "left").select(
         "request_id", "id", "question", "expected", "retries", "quality_retries", "max_flink_retries", "error",
         after(F.col("created_at"), delay).alias("not_before"), *msg.RECORD_COLUMNS)
 

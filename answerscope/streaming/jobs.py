@@ -35,6 +35,7 @@ from answerscope.operators.call_groups import call_in_groups
 from answerscope.operators.numbering import number_in_place
 from answerscope.operators.questions import skip_answered, to_requests
 from answerscope.sources import versioned
+from answerscope.sources.tables import shuffled
 from answerscope.sources.topic_io import Send, to_folders
 
 SEQ_BATCH_SHIFT = 1 << 40
@@ -264,7 +265,7 @@ def release_due_retries(spark: SparkSession, paths: StreamPaths, as_of, release_
         pending = read_batches(spark, paths.pending, f"{ROUTED_SCHEMA}, due_hour long").where(
             (F.col("due_hour") <= hour_number(until)) & (F.col("not_before") <= until))
         released = read_batches(spark, paths.released, "topic_partition int, msg_offset bigint")
-        due = pending.join(released, msg.RECORD_KEY, "left_anti").select(*msg.RECORD_KEY, *RELEASED_COLUMNS)
+        due = pending.join(shuffled(released), msg.RECORD_KEY, "left_anti").select(*msg.RECORD_KEY, *RELEASED_COLUMNS)
         # The same failure can be pending from several runs.
         write_batch(due.dropDuplicates(msg.RECORD_KEY), paths.released, release_id)
     rows = read_batch(spark, paths.released, release_id).select(*RELEASED_COLUMNS)

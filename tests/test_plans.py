@@ -8,6 +8,7 @@ import os
 import subprocess
 import sys
 
+from answerscope.operators.attempts import newest_attempts, open_reasks, open_retries
 from answerscope.plans import questions, topics, vocabulary
 from answerscope.streaming import jobs
 from table_compare import sf_dir
@@ -96,6 +97,19 @@ def test_admission_reads_the_result_table_without_a_shuffle(spark, scratch_dir):
     assert "BroadcastHashJoin" in lines[join] and not any("Exchange" in line for line in lines[join:scan])
 
 
+def test_texts_of_a_topic_are_never_sent_whole_to_the_driver(spark, scratch_dir):
+    # Made-up messages whose repeated texts take little room in files.
+    spark.range(200).selectExpr(
+        "0 AS topic_partition", "id AS msg_offset", "timestamp'2026-03-02 00:00:00' AS created_at",
+        "to_json(named_struct('request_id', string(id), 'id', id, 'question', 'q', 'expected', repeat('x y ', 200), "
+        "'answer', 'no')) AS payload").write.parquet(f"{scratch_dir}/topic")
+    topic = spark.read.parquet(f"{scratch_dir}/topic")
+    qa = topic.selectExpr("msg_offset AS record_no", "payload AS best_answer_text")
+    for found in (open_reasks(topic, topic.limit(0), topic), open_retries(newest_attempts(topic, topic, topic), topic, qa)):
+        assert "Broadcast" not in plan_text(found, "simple")
+        assert found.count() == 200
+
+
 def test_each_message_is_parsed_once(spark):
     """Filters on payload fields must not copy the parser: one parse for each scan of a topic."""
     root = sf_dir("sf0.001")
