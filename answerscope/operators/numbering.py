@@ -56,6 +56,8 @@ def number_rows(df: DataFrame, order: list[Column], group_cols: list[str] | None
     )
     small = offsets.select(
         F.col(_PID).alias("__o_pid"), *[F.col(c).alias(f"__o_{c}") for c in group_cols], "__first", "__offset")
+    if not group_cols:  # one row for each range; the numbered rows themselves must not be broadcast
+        small = F.broadcast(small)
     cond = F.col(_PID) == F.col("__o_pid")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"__o_{c}"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answerscope.operators.routing import QUALITY_BUDGET
+from answerscope.sources.tables import shuffled
 
 
 class EmptyQuestionList(RuntimeError):
@@ -28,7 +29,7 @@ def skip_answered(questions: DataFrame, results: DataFrame, question_col: str =
     Both sides of the join are plain exchanges, which adaptive execution can
     split where one question holds many rows. Null questions stay out of it.
     """
-    stored = results.select(F.col("question").alias("__stored"))
+    stored = shuffled(results.select(F.col("question").alias("__stored")))
     asked = questions.where(F.col(question_col).isNotNull())
     open_questions = asked.join(stored, asked[question_col] == stored["__stored"], "left_anti")
     return open_questions.unionByName(questions.where(F.col(question_col).isNull()))

@@ -112,8 +112,9 @@ def _open_work(spark: SparkSession, root: str, validated_at: DataFrame,
 
     current = newest.where(F.col("kind") == attempts.ANSWER).select(*msg.RECORD_KEY, F.lit(True).alias("current"))
     fields = msg.answer_fields() | {"max_flink_retries": msg.request_fields()["max_flink_retries"]}
-    given = msg.decoded(answers, fields).join(current, msg.RECORD_KEY, "left").where("current OR request_id IS NULL")
-    given = given.join(validated_at, "question", "left").where("validated_at IS NULL OR created_at > validated_at")
+    given = msg.decoded(answers, fields).join(tables.shuffled(current), msg.RECORD_KEY, "left").where("current OR request_id IS NULL")
+    given = given.join(tables.shuffled(validated_at), "question", "left").where(
+        "validated_at IS NULL OR created_at > validated_at")
     return (waiting.select(*REQUEST_COLUMNS).unionByName(retries.select(*REQUEST_COLUMNS)),
             given.select(*REQUEST_COLUMNS, "answer", F.col("created_at").alias("answered_at")))
 

@@ -9,6 +9,8 @@ import subprocess
 import sys
 
 from answerscope.operators.attempts import newest_attempts, open_reasks, open_retries
+from answerscope.operators.numbering import number_rows
+from answerscope.operators.questions import skip_answered
 from answerscope.plans import questions, topics, vocabulary
 from answerscope.streaming import jobs
 from table_compare import sf_dir
@@ -110,6 +112,18 @@ def test_texts_of_a_topic_are_never_sent_whole_to_the_driver(spark, scratch_dir)
         assert found.count() == 200
 
 
+def test_questions_and_numbered_rows_are_not_broadcast(spark, scratch_dir):
+    spark.range(200).selectExpr("id", "concat(repeat('why ', 200), id) AS question").write.parquet(f"{scratch_dir}/listed")
+    listed = spark.read.parquet(f"{scratch_dir}/listed")
+    rest = skip_answered(listed, listed.where("id < 150"))
+    assert "Broadcast" not in plan_text(rest, "simple") and rest.count() == 50
+    numbered = number_rows(listed, [listed["id"].asc()])
+    lines = plan_text(numbered, "simple").splitlines()
+    sent = next(k for k, line in enumerate(lines) if "BroadcastExchange" in line)
+    assert "Window" in "".join(lines[sent:sent + 4])  # the start of each range, not the rows
+    assert all(r.row_no == r.id + 1 for r in numbered.collect())
+
+
 def test_each_message_is_parsed_once(spark):
     """Filters on payload fields must not copy the parser: one parse for each scan of a topic."""
     root = sf_dir("sf0.001")
