@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from answerscope.sources.tables import gathered
 
 _PREFIX = "v="
 _BUCKET = "__bucket"
@@ -87,7 +88,7 @@ def upsert(updates: DataFrame, path: str, version: int, keys: list[str], order:
         touched = {r[0] for r in updates.select(bucket).distinct().collect()}  # at most BUCKETS numbers
         base = read_latest(spark, path, updates.schema, touched)
     merged = merge_latest(base, updates, keys, order) if order else replace_keys(base, updates, keys)
-    merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(
+    gathered(merged.withColumn(_BUCKET, bucket), _BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(
         version_path(path, version))
     return True
 

@@ -35,7 +35,7 @@ from answerscope.operators.call_groups import call_in_groups
 from answerscope.operators.numbering import number_in_place
 from answerscope.operators.questions import skip_answered, to_requests
 from answerscope.sources import versioned
-from answerscope.sources.tables import shuffled
+from answerscope.sources.tables import gathered, shuffled
 from answerscope.sources.topic_io import Send, to_folders
 
 SEQ_BATCH_SHIFT = 1 << 40
@@ -223,7 +223,7 @@ def route_errors(errors: DataFrame, seed: int = 17, max_retries: int = routing.M
 
 def file_pending(retries: DataFrame, paths: StreamPaths, batch_id: int) -> None:
     """Store retries in ``paths.pending`` by the hour in which they fall due; a repeated batch replaces its own."""
-    filed = retries.withColumn("due_hour", hour_number("not_before")).hint("rebalance", "due_hour")
+    filed = gathered(retries.withColumn("due_hour", hour_number("not_before")), "due_hour", "not_before")
     filed.write.mode("overwrite").partitionBy("due_hour").parquet(_batch_path(paths.pending, batch_id))
 
 

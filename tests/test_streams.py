@@ -216,3 +216,14 @@ def test_command_line_stream_job(spark, scratch_dir):
     table = versioned.read_latest(spark, f"{work}/table",
                                   spark.createDataFrame([], streams.HOURLY_ERRORS_SCHEMA).schema)
     assert_same(table.select("hour_start", "error", "n_errors", "n_dead"), root, streams.ERROR_KINDS_HOURLY_SQL)
+
+
+def test_retries_of_an_hour_lie_in_few_files(spark, scratch_dir):
+    # Made-up errors, spread over 40 hours.
+    spark.range(2000).selectExpr(
+        "0 AS topic_partition", "id AS msg_offset", "timestamp_seconds(1772409600 + 72 * id) AS created_at",
+        "to_json(named_struct('request_id', string(id), 'retries', 1)) AS payload").write.parquet(f"{scratch_dir}/in/error_topic.parquet")
+    rows = streams.route_errors_for_retry(spark, f"{scratch_dir}/in", f"{scratch_dir}/work")
+    pending = spark.read.parquet(f"{scratch_dir}/work/pending")
+    assert rows.count() == pending.count() == 2000
+    assert len(pending.inputFiles()) <= 41 + int(spark.conf.get("spark.sql.shuffle.partitions"))
