@@ -71,10 +71,11 @@ class IdMemory:
         return self.ids[take], ends[first]
 
 
-def text_ids(batches: Iterator[pa.RecordBatch], memory: IdMemory) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches with the ids of their ``text``; a null text has none."""
+def text_ids(batches: Iterator[pa.RecordBatch], memory: IdMemory,
+             size: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches, of about ``size`` bytes of text, with the ids of their ``text``; a null text has none."""
     for batch in batches:
-        for part in slices(batch, "text", 4 << 20):
+        for part in slices(batch, "text", size):
             yield part, *memory(*chunks(part.column("text")))
 
 

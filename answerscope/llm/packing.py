@@ -29,11 +29,14 @@ from answerscope.llm.byte_letters import as_bytes
 from answerscope.llm.chunks import IdMemory, Ids, id_column, text_ids
 from answerscope.llm.components import cut
 from answerscope.llm.ranges import ranges
-from answerscope.sources.tables import read_table
+from answerscope.session import new_work_dir
+from answerscope.sources.tables import read_table, shuffled
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZE = 2048
+# Characters of the strings and words whose ids a task remembers; each worker holds them in memory.
+STRINGS_KEPT, WORDS_KEPT = 4_000_000, 1_000_000
 _LATIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _LETTER_MARK = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
@@ -74,14 +77,15 @@ def _places(patterns: list[tuple[list[int], int]]) -> dict[int, np.ndarray]:
     return {length: np.array(rows).T for length, rows in places.items()}
 
 
-def pack(pieces: DataFrame, size: int = SIZE) -> DataFrame:
+def pack(pieces: DataFrame, size: int = SIZE, number: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` (long, 1 to ``size``).
 
     Every piece gets one place; the pieces of a sequence lie end to end from
     offset 0. The pieces are stored before they are counted, so keep their
-    columns narrow and join wide ones afterwards.
+    columns narrow and join wide ones afterwards. ``number`` names a column that
+    numbers them, if there is one; then the same numbers get the same places.
     """
-    pieces = cut(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    pieces = cut(pieces.withColumn("_row", F.col(number) if number else F.monotonically_increasing_id()))
     salts = max(1, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pieces = pieces.withColumn("_part", F.pmod(F.xxhash64("_row"), F.lit(salts)))
     parts = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
@@ -183,7 +187,7 @@ class WordCoder:
 
 def word_memory(tokenizer: str) -> IdMemory:
     """Ids of texts: cut at white space and between a letter and a mark, each distinct word tokenized once."""
-    words = IdMemory(WordCoder(tokenizer))
+    words = IdMemory(WordCoder(tokenizer), WORDS_KEPT)
 
     def code(strings: list[str]) -> Ids:
         texts = pa.array(strings, pa.large_string())
@@ -192,7 +196,7 @@ def word_memory(tokenizer: str) -> IdMemory:
         apart = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.replace_substring_regex(lower, _LETTER_MARK, r"\1 \2"))
         found = pc.ascii_split_whitespace(apart)
         return words(found.flatten(), found.offsets.to_numpy())
-    return IdMemory(code)
+    return IdMemory(code, STRINGS_KEPT)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end_id: int = 1) -> DataFrame:
@@ -205,7 +209,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end_id: int
     treated one by one, also those that repeat a doc_id or have none.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, ids, cuts in text_ids(batches, word_memory(tokenizer)):
+        for part, ids, cuts in text_ids(batches, word_memory(tokenizer), 2 << 20):
             ids, cuts = np.insert(ids, cuts[1:], end_id), cuts + np.arange(len(cuts))
             tokens = np.diff(cuts)
             n = -(-tokens // size)
@@ -227,11 +231,23 @@ def read_tokenizer(folder: str | None = None) -> str:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = SIZE) -> DataFrame:
-    """Places of all pieces of the documents in sequences of at most ``size`` tokens, with a checksum of their ids."""
-    pieces = token_pieces(docs, tokenizer, size)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), size)
+    """All pieces of the documents with their token ids and their places in sequences of at most ``size`` tokens.
+
+    The columns are those of :func:`token_pieces`, ``ids_crc32``,
+    ``sequence_id`` and ``offset``. The pieces are stored once in a work
+    folder, so that only their lengths are packed and ids are read where
+    they are asked for.
+    """
+    spark = docs.sparkSession
+    work = new_work_dir(spark, "packing")
+    token_pieces(docs, tokenizer, size).select(
+        F.monotonically_increasing_id().alias("piece"), "*", F.crc32("ids").alias("ids_crc32")).write.parquet(work)
+    pieces = spark.read.parquet(work)
+    places = pack(pieces.select("piece", "length"), size, "piece").drop("length")
+    return pieces.join(shuffled(places), "piece").drop("piece")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all ``documents`` into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, root, "documents", ["doc_id", "text"]), read_tokenizer())
+    """Where the pieces of all ``documents`` lie in sequences of 2048 tokens, with a checksum of their ids."""
+    packed = pack_documents(read_table(spark, root, "documents", ["doc_id", "text"]), read_tokenizer())
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -36,8 +36,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place the token ids of all documents in training sequences."""
-    return packing.pack_documents(docs, packing.read_tokenizer())
+    """Put the token ids of all documents into training sequences, whose pieces follow each other in the files."""
+    packed = packing.pack_documents(docs, packing.read_tokenizer())
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

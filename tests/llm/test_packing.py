@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from answerscope.llm.packing import pack, pack_lengths, packed_documents, read_tokenizer, token_pieces
+from answerscope.llm.packing import pack, pack_documents, pack_lengths, packed_documents, read_tokenizer, token_pieces
 from table_compare import sf_dir
 
 
@@ -78,5 +78,19 @@ def test_documents(spark, folder, padding):
             assert (i, at, len(piece), zlib.crc32(piece.tobytes()), len(ids)) in have
 
 
+def test_packed_pieces_hold_every_token_once(spark):
+    library = Tokenizer.from_str(read_tokenizer())
+    texts = [None, "", *(f"word {k} " * k for k in range(1, 60))]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "no id"), (None, "no id")], "doc_id long, text string")
+    rows, found = pack_documents(docs, read_tokenizer(), 64).collect(), defaultdict(list)
+    check_sequences(rows, 64)
+    for r in sorted(rows, key=lambda r: r.start):
+        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32
+        found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    for k, text in enumerate(texts):
+        assert found[k] == [*library.encode(text or "", add_special_tokens=False).ids, 1]
+    assert found[None] == 2 * [*library.encode("no id", add_special_tokens=False).ids, 1]
+
+
 def test_empty_table(spark):
     assert pack(token_pieces(spark.createDataFrame([], "doc_id long, text string"), read_tokenizer()).drop("ids")).count() == 0

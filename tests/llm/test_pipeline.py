@@ -25,3 +25,4 @@ def test_stages_pass_documents_on(spark, scratch_dir):
     assert counts[0] > counts[1] > counts[2] == counts[3] == counts[4]
     assert docs.select("doc_id").distinct().count() == counts[4]
     assert docs.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+    assert docs.where("ids IS NULL OR octet_length(ids) <> 4 * length").count() == 0
