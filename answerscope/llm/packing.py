@@ -241,7 +241,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SIZE) -> DataFra
     spark = docs.sparkSession
     work = new_work_dir(spark, "packing")
     token_pieces(docs, tokenizer, size).select(
-        F.monotonically_increasing_id().alias("piece"), "*", F.crc32("ids").alias("ids_crc32")).write.parquet(work)
+        F.monotonically_increasing_id().alias("piece"), "*", F.crc32("ids").alias("ids_crc32")).write.parquet(work, compression="zstd")
     pieces = spark.read.parquet(work)
     places = pack(pieces.select("piece", "length"), size, "piece").drop("length")
     return pieces.join(shuffled(places), "piece").drop("piece")
