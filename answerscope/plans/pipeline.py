compare_prompt_styles: score each reply once

Symptom: Comparing prompt styles took about twice the CPU time that its scores need.
Evidence: The style report and the returned rows each ran the join and the scoring again; over 94,338 replies these two stages took 28 and 25 of about 54 JVM CPU seconds.
Fix: The scored replies are stored in the work folder, and both the report and the caller read them from there.
Effect: at 1 GB of input CPU 1830 -> 1361 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.43 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7088 -> 5233 s, shuffle 4.08 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.56 GB, longest task 75 -> 82 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1744 -> 1335 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.43 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -85,6 +85,8 @@ def compare_prompt_styles(spark: SparkSession, root: str, client_factory: Client
         f"{work}/asked", f"{work}/replies")
     scored = with_score(prompts.join(replies, "prompt"), "expected", "answer").select(
         "id", "style", "prompt", "answer", "error", "score")
+    scored.write.mode("overwrite").parquet(f"{work}/scored")  # the report and the caller both read the scores
+    scored = spark.read.parquet(f"{work}/scored")
     style_report(scored).write.mode("overwrite").parquet(f"{work}/report")
     return scored
 

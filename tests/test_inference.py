@@ -128,3 +128,22 @@ def test_closed_loop_fates(spark, scratch_dir):
     assert [(r.quality_retries, r.route) for r in short] == [(0, "reask"), (1, "reask"), (2, "dead")]
     dead = spark.read.parquet(*[f"{r}/dead_errors" for r in rounds]).collect()
     assert [(r.question, r.error, r.retries) for r in dead] == [("any quota left?", "QUOTA_LIMIT", 5)]
+
+
+def test_prompt_styles_are_scored_once_for_rows_and_report(spark, scratch_dir):
+    # Made-up export for the test, with a repeated record and records that hold no question or no answer.
+    qa = spark.createDataFrame([
+        (1, "q1", "echo me back", "t", "echo me back"), (1, "q1", "echo me back", "t", "echo me back"),
+        (2, "q2", None, "t", "an answer"), (3, "q3", "  ", "t", "an answer"), (4, "q4", "no answer?", "t", None),
+    ], "record_no long, question_id string, question_text string, question_title string, best_answer_text string")
+    qa.write.parquet(f"{scratch_dir}/in/qa_records.parquet")
+    work = f"{scratch_dir}/styles"
+    scored = pipeline.compare_prompt_styles(spark, f"{scratch_dir}/in", echo_factory(), "Briefly:", work=work)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "regexp" not in plan  # the scores are read, not worked out again
+    rows = scored.collect()
+    assert sorted((r.id, r.style, r.prompt, r.answer, r.error) for r in rows) == 2 * [
+        (1, "brief", "Briefly:\necho me back", "Briefly:\necho me back", None)] + 2 * [
+        (1, "plain", "echo me back", "echo me back", None)]
+    means = {r.style: (r.mean_score, r.n_failed) for r in spark.read.parquet(f"{work}/report").collect()}
+    assert means == {r.style: (r.score, 0) for r in rows} and means["plain"] == (1.0, 0)
