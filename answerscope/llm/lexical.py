Ranked word search: count terms in the pass that finds them

Symptom: op11_ranked_lexical_search spent three quarters of its CPU time before the search began.
Evidence: One stage read all documents only to count their terms with a regular expression: 182 JVM CPU seconds over 0.51 GB. The next stage read and split the same texts again in 25 s of task time.
Fix: One pass now stores each document's length and term counts; the averages come from that table, and impacts are worked out where a block is searched.
Effect: at 0.6 GB of input CPU 881 -> 227 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 63 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7302 -> 595 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.04 GB, longest task 163 -> 14 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 380 -> 220 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -28,7 +28,6 @@ from answerscope.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # letters and digits, and all that is not ASCII
 SIEVE_BITS = 1 << 23  # 1 MB, whatever the number of questions
 POSTINGS, QUESTIONS = 2_000_000, 1_000  # of one block
 FIRST_READ = 32  # places of each list that are read at first; later reads double
@@ -40,7 +39,7 @@ _PLAIN = np.where(_is_letter, _code + 32, np.where(_in_term, _code, 32)).astype(
 
 
 def terms(texts: pa.Array) -> Words:
-    """The terms of each text, with A-Z in lower case."""
+    """The terms of each text, with A-Z in lower case: runs of letters, digits and all that is not ASCII."""
     data, offsets = text_bytes(texts)
     return Words(pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(_PLAIN[data])]))
 
@@ -76,33 +75,44 @@ def _sieve(asked: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def impacts(docs: DataFrame, sieve: np.ndarray, n_docs: int, n_terms: int) -> DataFrame:
-    """Each document's terms that pass the sieve, with their impacts; documents without any are left out."""
+def term_counts(docs: DataFrame, sieve: np.ndarray) -> DataFrame:
+    """How many terms each document has, and how often it holds each of those that pass the sieve.
+
+    Documents without any term are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
                 found = terms(part.column("text"))
                 bit = (found.mark % np.uint64(SIEVE_BITS)).astype(np.int64)
                 text, term, n = _counted(found, (sieve[bit >> 3] >> (bit & 7) & 1).astype(bool))
-                size = np.diff(found.first)[text]
-                weight = 1000 * n + 12 * (75 + 25 * size * n_docs // n_terms)
-                rows, first = np.unique(text, return_index=True)
-                cuts = pa.array(np.append(first, len(text)).astype(np.int32))
+                size = np.diff(found.first)
+                rows = np.flatnonzero(size)
+                cuts = pa.array(np.append(np.searchsorted(text, rows), len(text)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id").take(pa.array(rows)), pa.ListArray.from_arrays(cuts, pa.array(term.view(np.int64))),
-                    pa.ListArray.from_arrays(cuts, pa.array((1_000_000_000 * n // weight).astype(np.int32)))],
-                    ["doc_id", "terms", "impacts"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, terms array<long>, impacts array<int>")
+                    part.column("doc_id").take(pa.array(rows)), pa.array(size[rows]),
+                    pa.ListArray.from_arrays(cuts, pa.array(term.view(np.int64))),
+                    pa.ListArray.from_arrays(cuts, pa.array(n.astype(np.int32)))], ["doc_id", "size", "terms", "counts"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, size long, terms array<long>, counts array<int>")
+
+
+def impacts(docs: pa.Table, n_docs: int, n_terms: int) -> np.ndarray:
+    """The impact of each term of each document; long documents need more occurrences for the same impact."""
+    counts = docs.column("counts").combine_chunks()
+    n = counts.flatten().to_numpy().astype(np.int64)
+    length = 12 * (75 + 25 * docs.column("size").to_numpy() * n_docs // n_terms)
+    return 1_000_000_000 * n // (1000 * n + np.repeat(length, np.diff(counts.offsets.to_numpy())))
 
 
 class ImpactLists:
     """A block of documents: per term a list of documents by falling impact, and per document its terms."""
 
-    def __init__(self, docs: pa.Table):
+    def __init__(self, docs: pa.Table, n_docs: int, n_terms: int):
         held = docs.column("terms").combine_chunks()
         self.first = held.offsets.to_numpy().astype(np.int64) - held.offsets[0].as_py()
         self.terms, self.term = np.unique(held.flatten().to_numpy(), return_inverse=True)
-        self.impact = docs.column("impacts").combine_chunks().flatten().to_numpy().astype(np.int64)
+        self.impact = impacts(docs, n_docs, n_terms)
         order = np.lexsort((-self.impact, self.term))
         self.doc = np.repeat(np.arange(len(docs)), np.diff(self.first))[order]
         self.high = self.impact[order]
@@ -144,11 +154,11 @@ class ImpactLists:
         return docs[scores > 0], scores[scores > 0]
 
 
-def _search(k: int):
+def _search(k: int, n_docs: int, n_terms: int):
     def run(key: tuple, questions: pa.Table, docs: pa.Table) -> pa.Table:
         items, found, scores = [], [], []
         if len(questions) and len(docs):
-            lists = ImpactLists(docs)
+            lists = ImpactLists(docs, n_docs, n_terms)
             questions = questions.sort_by("item_id")
             item, term, weight = (questions.column(c).to_numpy() for c in ("item_id", "term", "weight"))
             edges = np.flatnonzero(np.diff(item, prepend=item[0] - 1, append=item[-1] + 1))
@@ -173,16 +183,16 @@ def rank_documents(docs: DataFrame, questions: DataFrame, k: int = 20) -> DataFr
     without an id ask nothing; different texts under one item_id are one
     question. Null and empty texts have no terms.
     """
-    size = F.regexp_count("text", F.lit(TERM)).cast("long")
-    n_docs, n_terms = docs.select(size.alias("n")).where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     asked = cut(question_terms(questions))
-    held = cut(impacts(docs, _sieve(asked), n_docs, n_terms))
+    counted = cut(term_counts(docs, _sieve(asked)))
+    n_docs, n_terms, postings = counted.agg(
+        F.count("*"), *[F.coalesce(F.sum(n), F.lit(0)) for n in ("size", F.size("terms"))]).first()
+    held = counted.where(F.size("terms") > 0)
 
     holders = held.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
     weight = F.floor(1000 * F.log((2 * F.lit(float(n_docs)) + 2) / (2 * F.col("df") + 1)))
     weighted = asked.join(holders, "term").select("item_id", "term", (F.col("n") * weight).alias("weight")).where("weight > 0")
 
-    postings = held.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()[0]
     n_blocks = max(1, -(-postings // POSTINGS))
     n_groups = max(1, -(-asked.select("item_id").distinct().count() // QUESTIONS))
 
@@ -191,7 +201,7 @@ def rank_documents(docs: DataFrame, questions: DataFrame, k: int = 20) -> DataFr
     by = ["block", "group"]
     here = held.withColumn("block", F.pmod(F.monotonically_increasing_id(), F.lit(n_blocks)).cast("int")).withColumn("group", every(n_groups))
     there = weighted.withColumn("group", F.pmod(F.xxhash64("item_id"), F.lit(n_groups)).cast("int")).withColumn("block", every(n_blocks))
-    found = there.groupBy(*by).cogroup(here.groupBy(*by)).applyInArrow(_search(k), "item_id long, doc_id long, score long")
+    found = there.groupBy(*by).cogroup(here.groupBy(*by)).applyInArrow(_search(k, n_docs, n_terms), "item_id long, doc_id long, score long")
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("item_id", "rank", "doc_id", "score")

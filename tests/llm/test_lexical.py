@@ -61,6 +61,21 @@ def test_equals_all_scores(spark, monkeypatch, block):
     assert rows(rank_documents(df, asked, 10)) == expected(docs, items, 10)
 
 
+def test_documents_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    docs = [(1, "a b"), (1, "a b"), (2, None), (3, "..."), (None, "a"), (4, "c")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    asked = [(1, "a"), (2, None)]
+    found = rank_documents(df.mapInArrow(noted, df.schema), spark.createDataFrame(asked, "item_id long, text string"))
+    assert rows(found) == expected(docs, asked, 20)
+    assert read.value == len(docs)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
