stored_answer_history: number the keys, not the answers

Symptom: stored_answer_history wrote about eight times its 15 MB of input to shuffles.
Evidence: Every answer text moved with its row four times after the read: to drop replayed records, to be sorted, to get its number and to meet the next version. Each time that was 20 to 23 MB.
Fix: The rows are stored once with a row number. Only question, seq and row number are compared, sorted and joined; the answers move once, at the end.
Effect: at 1 GB of input CPU 497 -> 508 s, shuffle 0.94 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.15 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 70 -> 71 MB; at 6 GB of input CPU 952 -> 919 s, shuffle 5.50 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.91 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 174 -> 143 MB; with hot keys, at 1 GB of input CPU 459 -> 503 s, shuffle 0.94 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.15 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 70 -> 71 MB.

@@ -9,6 +9,7 @@ from answerscope.operators import messages as msg
 from answerscope.operators.attempts import first_times
 from answerscope.operators.intervals import open_by_hour
 from answerscope.operators.numbering import number_rows
+from answerscope.operators.reuse import materialize
 from answerscope.plans import duckdb_json as dj
 from answerscope.sources import tables
 from answerscope.streaming import jobs
@@ -37,16 +38,21 @@ def stored_answer_history(spark: SparkSession, root: str) -> DataFrame:
     The stored table is version 1 of its questions; validated answers follow
     by ``seq``. Of two records with the same question and ``seq`` the one
     furthest on in the topic counts, so replayed records change nothing. The
-    versions of one question are numbered by many tasks.
+    versions of one question are numbered by many tasks. Only their keys are
+    compared and numbered; the answers join them at the end.
     """
     answer = ["score", "llm_response", "retries"]
     records = jobs.validated_for_persist(tables.topic(spark, root, "validated_topic")).where(F.col("__reason").isNull())
-    newest = records.groupBy("question", "seq").agg(
-        F.max_by(F.struct(*answer), F.struct(*msg.RECORD_KEY)).alias("a")).select("question", "seq", "a.*")
     stored = tables.answered_snapshot(spark, root).select("question", F.lit(None).cast("long").alias("seq"), *answer)
-    versions = number_rows(stored.unionByName(newest), [F.col("seq").asc_nulls_first()], ["question"], "version")
+    given = stored.unionByName(records.select("question", "seq", *answer, *msg.RECORD_KEY), allowMissingColumns=True)
+    given = materialize(given.withColumn("row", F.monotonically_increasing_id()))
+    newest = given.where("seq IS NOT NULL").groupBy("question", "seq").agg(
+        F.max_by("row", F.struct(*msg.RECORD_KEY)).alias("row"))
+    keys = given.where("seq IS NULL").select("question", "seq", "row").unionByName(newest)
+    versions = number_rows(keys, [F.col("seq").asc_nulls_first()], ["question"], "version")
     following = versions.select("question", (F.col("version") - 1).alias("version"), F.col("seq").alias("valid_to"))
-    return versions.join(following, ["question", "version"], "left").select(
+    spans = versions.join(following, ["question", "version"], "left").select("row", "version", "valid_to")
+    return tables.shuffled(given).join(spans, "row").select(
         "question", "version", F.col("seq").alias("valid_from"), "valid_to", *answer)
 
 

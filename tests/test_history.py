@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from datetime import datetime
 from math import comb
 
@@ -12,6 +14,7 @@ from answerscope.functions.draws import chance_missed
 from answerscope.operators.intervals import open_by_hour
 from answerscope.plans import followups, history, vocabulary
 from table_compare import assert_same, sf_dir
+from test_plans import plan_text
 
 CASES = [
     (history.stored_answer_history, history.STORED_ANSWER_HISTORY_SQL),
@@ -28,6 +31,32 @@ def test_job_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+def test_versions_of_odd_records_move_each_answer_once(spark, scratch_dir):
+    # Made-up answers for the test: copies, a later record with the same seq, and questions that are null or stored twice.
+    def record(offset, question, seq, answer):
+        payload = {"question": question, "seq": seq, "score": 0.5, "retries": 0, "answer": answer}
+        return 0, offset, datetime(2026, 3, 1), json.dumps(payload)
+    records = [record(1, "q", 7, "late"), record(2, "q", 3, "old"), record(2, "q", 3, "old"), record(3, "q", 3, None),
+               record(4, None, 1, "lost"), record(5, "new", 5, "first"), record(6, "new", None, "lost")]
+    stored = [("q", 0.1, "stored", 1), (None, 0.2, "x", 1), ("twice", 0.3, "y", None), ("twice", 0.3, "y", None)]
+    spark.createDataFrame(records, "topic_partition int, msg_offset long, created_at timestamp, payload string").write.parquet(
+        f"{scratch_dir}/validated_topic.parquet")
+    spark.createDataFrame(stored, "question string, score double, llm_response string, retries int").write.parquet(
+        f"{scratch_dir}/answered_snapshot.parquet")
+    found = history.stored_answer_history(spark, scratch_dir)
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(found))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert sum("llm_response" in columns for columns in moved) == 1
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        ("q", 1, None, 3, 0.1, "stored", 1), ("q", 2, 3, 7, 0.5, None, 0), ("q", 3, 7, None, 0.5, "late", 0),
+        ("new", 1, 5, None, 0.5, "first", 0), (None, 1, None, None, 0.2, "x", 1),
+        ("twice", 1, None, None, 0.3, "y", None), ("twice", 2, None, None, 0.3, "y", None)], key=repr)
+
+
 def test_open_spans_are_counted_at_each_instant(spark):
     def at(hour, minute=0):
         return datetime(2026, 3, 1, hour, minute)
